@@ -84,6 +84,7 @@ def scan_topic(
     topic: Topic,
     starting: Offsets = None,
     ending: Offsets = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Bounded read of a topic.
 
@@ -91,9 +92,16 @@ def scan_topic(
     inclusive, the end exclusive, as in the Kafka source. When either is a
     mapping, partitions it does not name are left out. ``None`` reads from the
     earliest or to the latest offset.
+
+    Parsing messages is the costly step, so the read is spread over at least
+    ``min_partitions`` tasks (default: the cluster's parallelism): the Kafka
+    source splits offset ranges, and record files that yield fewer input
+    splits are redistributed round-robin. Large inputs already have many
+    more splits than that and are left as read.
     """
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
     if topic.is_kafka:
-        reader = spark.read.format("kafka").options(**topic.options)
+        reader = spark.read.format("kafka").options(**topic.options).option("minPartitions", str(wanted))
         named = [set(o) for o in (starting, ending) if isinstance(o, Mapping)]
         if named:
             parts = sorted(set.intersection(*named))
@@ -102,6 +110,7 @@ def scan_topic(
                 spark.read.format("kafka")
                 .options(**opts)
                 .option("assign", json.dumps({topic.name: parts}))
+                .option("minPartitions", str(wanted))
             )
         return (
             reader.option("startingOffsets", _kafka_offsets(topic, starting, "earliest"))
@@ -110,7 +119,16 @@ def scan_topic(
         )
     records = spark.read.format(topic.format).options(**topic.options).load(topic.path)
     cond = _offset_range(starting, ending)
-    return records if cond is None else records.where(cond)
+    records = records if cond is None else records.where(cond)
+    return spread(records, wanted)
+
+
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """``df`` redistributed round-robin when it has fewer than
+    ``min_partitions`` partitions; otherwise unchanged (no shuffle)."""
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
 
 
 def _offset_range(starting: Offsets, ending: Offsets) -> Column | None:
