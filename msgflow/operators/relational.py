@@ -27,6 +27,23 @@ from pyspark.sql import types as T
 NULL_KEY_BUCKETS = 4096
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Name positional columns after ``schema`` and cast them to its types.
+
+    Casts that cannot be made give NULL rather than failing the job.
+    """
+    cols = [
+        F.col(f"`{src}`").try_cast(field.dataType).alias(field.name)
+        for src, field in zip(df.columns, schema.fields)
+    ]
+    return df.select(*cols)
+
+
+def fill_missing(df: DataFrame, columns: Sequence[str], text: str = "null") -> DataFrame:
+    """Replace NULL in the given text columns by ``text``."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(text)).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
 def exclude_value(df: DataFrame, column: str, value: str) -> DataFrame:
     """Rows whose ``column`` is present and differs from ``value``."""
     return df.where(F.col(column) != F.lit(value))

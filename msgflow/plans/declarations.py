@@ -232,10 +232,14 @@ def validate_declarations_with_quantities(
     """The flagship checks plus ``res_4``, the quantity comparison.
 
     The units feed both the quantity totals and the row-level checks, so they
-    are checkpointed once to the shared folder instead of being parsed twice.
+    are written once as a Parquet table in the shared folder and read back,
+    instead of parsing every message twice. The table also cuts the lineage:
+    a lost executor re-reads it rather than re-parsing the topic.
     """
     cat = _catalog(spark, folder, catalog)
-    units = units_of(_records(spark, folder, catalog)).checkpoint(eager=True)
+    staged = f"{new_run_dir(spark, 'declared_units')}/units"
+    units_of(_records(spark, folder, catalog)).write.parquet(staged)
+    units = spark.read.parquet(staged)
     certificates = cat.table(CERTIFICATES)
     quantities = checks.check_quantities(units, certificates)
     with_res4 = checks.with_quantity_check(units, quantities)

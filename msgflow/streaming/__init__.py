@@ -2,10 +2,11 @@
 
 from msgflow.streaming.runner import (
     BatchOutputs,
+    batch_sql,
     drain,
     read_outputs,
     start_batches,
     start_stream,
 )
 
-__all__ = ["BatchOutputs", "drain", "read_outputs", "start_batches", "start_stream"]
+__all__ = ["BatchOutputs", "batch_sql", "drain", "read_outputs", "start_batches", "start_stream"]

@@ -91,6 +91,21 @@ class BatchOutputs:
         df.write.format(self.format).mode("overwrite").save(target)
 
 
+def batch_sql(view: str, statement: str, outputs: BatchOutputs, name: str) -> Callable[[DataFrame, int], None]:
+    """A batch function that runs SQL over each micro-batch alone.
+
+    The batch is visible to ``statement`` as the view ``view`` of the batch's
+    own session; nothing carries over from earlier batches. Pass the result
+    to :func:`start_batches`.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.createOrReplaceTempView(view)
+        outputs.write(name, batch.sparkSession.sql(statement), batch_id)
+
+    return process
+
+
 def read_outputs(spark: SparkSession, path: str, columns: list[str], format: str = "parquet") -> DataFrame:
     """The union of all micro-batch outputs written at ``path``.
 

@@ -239,3 +239,52 @@ def test_quantity_check(spark):
     certs = certs.withColumn("TTL_WT", F.col("TTL_WT").cast("decimal(18,2)"))
     got = {r["ctnNo"]: r["res_4"] for r in checks.check_quantities(units, certs).collect()}
     assert got == {"C1": "Y", "C2": "N"}
+
+
+def test_run_sql_chains_named_steps(spark):
+    from msgflow.operators.sql import run_sql
+
+    base = table(spark, [("a", 1), ("b", 2), ("b", 3)], "k string, v int")
+    out = run_sql(
+        spark,
+        [("totals", "SELECT k, sum(v) AS s FROM base GROUP BY k"), ("big", "SELECT k FROM totals WHERE s > 2")],
+        {"base": base},
+    )
+    assert [r["k"] for r in out.collect()] == ["b"]
+
+
+def test_conform_and_fill(spark):
+    from msgflow.operators.relational import conform, fill_missing
+    from pyspark.sql import types as T
+
+    raw = table(spark, [("ann", "31"), ("bo", "x")], "_1 string, _2 string")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
+    people = conform(raw, schema).collect()
+    assert [(r["name"], r["age"]) for r in people] == [("ann", 31), ("bo", None)]
+    filled = fill_missing(table(spark, [(None, None)], "a string, b string"), ["a"]).first()
+    assert (filled["a"], filled["b"]) == ("null", None)
+
+
+def test_json_files(spark, tmp_path):
+    from msgflow.sources.files import scan_json_documents, scan_json_lines
+
+    lines = tmp_path / "lines.json"
+    lines.write_text('{"username":"u1","actionInfo":{"id":1}}\n{"username":"u2","actionInfo":{"id":2}}\n')
+    doc = tmp_path / "doc.json"
+    doc.write_text('{\n  "VesselVoyageInformation": {\n    "RecId1": "9"\n  }\n}\n')
+    assert scan_json_lines(spark, str(lines)).count() == 2
+    row = scan_json_documents(spark, str(doc)).first()
+    assert row["VesselVoyageInformation"]["RecId1"] == "9"
+
+
+def test_topic_offset_range(spark, data_root):
+    from msgflow.sources.topics import Topic, scan_topic
+
+    topic = Topic.files(f"{data_root}/sf0.001/declaration_msgs.parquet")
+    got = scan_topic(spark, topic, starting={0: 2, 1: 0}, ending={0: 5, 1: 1}).collect()
+    assert {r["partition"] for r in got} <= {0, 1}
+    assert all(2 <= r["offset"] < 5 for r in got if r["partition"] == 0)
+    assert all(r["offset"] < 1 for r in got if r["partition"] == 1)
+    everything = scan_topic(spark, topic).count()
+    assert everything == spark.read.parquet(topic.path).count()
+    assert scan_topic(spark, topic, starting={0: 5}, ending={0: 5}).count() == 0
