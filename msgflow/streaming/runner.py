@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from msgflow.sources.topics import spread
+
 DEFAULT_TRIGGER = "5 seconds"
 BATCH_COLUMN = "batch_id"
 
@@ -50,10 +52,21 @@ def start_batches(
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
+    min_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Call ``process(batch, batch_id)`` for every micro-batch."""
+    """Call ``process(batch, batch_id)`` for every micro-batch.
+
+    A batch read from few input splits is first spread over at least
+    ``min_partitions`` tasks (default: the cluster's parallelism), so that
+    parsing a large batch is not left to one task.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        wanted = min_partitions or batch.sparkSession.sparkContext.defaultParallelism
+        process(spread(batch, wanted), batch_id)
+
     return (
-        df.writeStream.foreachBatch(process)
+        df.writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)
         .start()
