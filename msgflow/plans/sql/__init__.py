@@ -8,5 +8,17 @@ from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    """The SQL text of ``<name>.sql`` in this folder."""
-    return files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL text of ``<name>.sql`` in this folder.
+
+    A line ``{{other}}`` is replaced by the statement ``other``, so a result
+    built on another one names it instead of repeating it.
+    """
+    text = files(__package__).joinpath(f"{name}.sql").read_text()
+    lines = []
+    for line in text.splitlines():
+        stripped = line.strip()
+        if stripped.startswith("{{") and stripped.endswith("}}"):
+            lines.append(statement(stripped[2:-2].strip()).rstrip().rstrip(";"))
+        else:
+            lines.append(line)
+    return "\n".join(lines) + "\n"
