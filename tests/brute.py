@@ -418,3 +418,154 @@ def rank_receipts(receipts):
             )
             out.append((r["ORG_MSG_NO"], r["AA_RCP_NO"], r["RCP_DESC"], r["CREATE_TIME"], r["FILE_CREATE_TIME"], 1 + later))
     return out
+
+
+# -- further declaration and receipt outputs ---------------------------------------
+
+ENVELOPE = ["msgId", "bizId", "msgType", "bizUniqueId", "destination", "parseData"]
+
+
+def envelope_fields(records):
+    out = []
+    for r in records:
+        msg = parse_object(text_of(r["value"])) or {}
+        out.append((r["partition"], r["offset"]) + tuple(leaf(msg.get(k)) for k in ENVELOPE))
+    return out
+
+
+def parse_data_elements(records):
+    out = []
+    for r in records:
+        msg = parse_object(text_of(r["value"]))
+        if msg is None:
+            continue
+        for pos, element in enumerate(parse_data(msg) or []):
+            out.append((r["partition"], r["offset"], leaf(msg.get("msgId")), pos, leaf(element)))
+    return out
+
+
+def head_paths(records):
+    out = []
+    for r in records:
+        msg = parse_object(text_of(r["value"])) or {}
+        pd = msg.get("parseData")
+        first = pd[0] if isinstance(pd, list) and pd else None
+        bills = get(first, "BillOfLadingInformation")
+        bill = bills[0] if isinstance(bills, list) and bills else None
+        out.append((
+            r["partition"], r["offset"], leaf(msg.get("msgId")), leaf(msg.get("bizId")),
+            leaf(get(get(first, "HeadRecord"), "FileCreateTime")),
+            leaf(get(get(first, "VesselAndVoyageInformation"), "VslName")),
+            leaf(get(get(first, "VesselAndVoyageInformation"), "VslImoNo")),
+            leaf(get(bill, "VslVoyageBlNo")),
+        ))
+    return out
+
+
+def file_times(records):
+    out = []
+    for r in records:
+        msg = parse_object(text_of(r["value"]))
+        if msg is None or not routed(msg) or declaration_units_of(msg) is None:
+            continue
+        for p in parse_data(msg):
+            text = leaf(p["HeadRecord"].get("FileCreateTime"))
+            when = None
+            if text is not None and re.fullmatch(r"\d{12}", text):
+                try:
+                    when = datetime.strptime(text, "%Y%m%d%H%M")
+                except ValueError:
+                    when = None
+            epoch = int(when.replace(tzinfo=timezone.utc).timestamp()) if when else None
+            day = when.date() if when else None
+            start = datetime(day.year, day.month, day.day) if day else None
+            out.append((leaf(msg.get("msgId")), text, epoch, day, start))
+    return out
+
+
+def bracket_parts(lines):
+    out = []
+    for r in lines:
+        msg = parse_object(r["value"])
+        parts = get(get(msg, "actionInfo"), "partList")
+        if not isinstance(parts, list) or not parts:
+            continue
+        members = []
+        for p in parts:
+            item = {}
+            for k in ("code", "uname"):
+                v = leaf(get(p, k))
+                if v is not None:
+                    item[k] = v
+            members.append(item)
+        text = json.dumps(members, separators=(",", ":"), ensure_ascii=False)
+        out.append((leaf(msg.get("username")), tuple(re.split(r"(?<=\}),(?=\{)", text[1:-1]))))
+    return out
+
+
+def receipt_file_time_matches(records, receipts):
+    """Full receipt rows (RecId8, MsgType, RecId1) per matching receipt record."""
+    units = [(row[12], row[1], row[2]) for row in flatten_receipts(records, "receipts")]
+    return [u for u, _ in left_match(units, lambda u: (u[0],), receipts, lambda t: (t["FILE_CREATE_TIME"],))]
+
+
+def grouped_receipts(records, receipts):
+    groups = defaultdict(list)
+    for rec8, msg_type, rec1 in receipt_file_time_matches(records, receipts):
+        groups[rec8].append(json.dumps({"RecId1": rec1, "MsgType": msg_type}, separators=(",", ":"), ensure_ascii=False))
+    return [(k, tuple(sorted(v))) for k, v in groups.items()]
+
+
+def matched_bills(bills, records):
+    named = [b for b in bills if b["VSL_IMO_NO"] is not None and b["VSL_IMO_NO"] != "N/A"]
+    vessels = Counter(row[0] for row in receipt_documents(records) if row[0] is not None)
+    return [
+        (b["VSL_IMO_NO"], b["VSL_NAME"], b["BL_NO"], b["VSL_IMO_NO"])
+        for b in named
+        for _ in range(vessels.get(b["VSL_IMO_NO"], 0))
+    ]
+
+
+def _dec(text):
+    from decimal import Decimal, InvalidOperation
+
+    if text is None:
+        return None
+    try:
+        value = Decimal(text.strip())
+    except InvalidOperation:
+        return None
+    return value.quantize(Decimal("0.01")) if value.is_finite() else None
+
+
+def quantities(units, certs):
+    col = {c: i for i, c in enumerate(UNIT_COLUMNS)}
+    keys = ["vslName", "voyage", "VslImoNo", "billNo", "ctnNo"]
+    declared = defaultdict(lambda: {"p": [], "w": [], "t": set()})
+    for u in units:
+        g = declared[tuple(u[col[k]] for k in keys)]
+        g["p"].append(_dec(u[col["PkgQtyInCtnr"]]))
+        g["w"].append(_dec(u[col["CtnrGrossWt"]]))
+        if u[col["CtnrSizeType"]] is not None:
+            g["t"].add(u[col["CtnrSizeType"]])
+    cert_groups = defaultdict(lambda: {"p": [], "w": [], "t": set()})
+    for c in certs:
+        g = cert_groups[(c["VSL_NAME"], c["VOYAGE"], c["VSL_IMO_NO"], c["BL_NO"], c["CTNR_NO"])]
+        g["p"].append(c["PKG_TTL_NBR"])
+        g["w"].append(c["TTL_WT"])
+        if c["CTNR_SIZE_TYPE"] is not None:
+            g["t"].add(c["CTNR_SIZE_TYPE"])
+
+    def total(values):
+        present = [v for v in values if v is not None]
+        return sum(present) if present else None
+
+    out = []
+    for k, g in declared.items():
+        dp, dw = total(g["p"]), total(g["w"])
+        c = cert_groups.get(k) if None not in k else None
+        cp, cw = (total(c["p"]), total(c["w"])) if c else (None, None)
+        types = g["t"] | (c["t"] if c else set())
+        ok = c is not None and None not in (dp, dw, cp, cw) and dp == cp and dw == cw and len(types) == 1
+        out.append(k + (dp, dw, cp, cw, "Y" if ok else "N"))
+    return out

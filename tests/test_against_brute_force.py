@@ -90,3 +90,47 @@ def test_users_and_people(spark, folder):
 def test_rank_receipts(spark, folder):
     expected = brute.rank_receipts(brute.load(folder, "danack_receipts"))
     same(rows(declarations.rank_receipts_by_recency(spark, folder)), expected)
+
+
+def test_envelope_and_paths(spark, folder):
+    records = brute.load(folder, "declaration_msgs")
+    same(rows(declarations.extract_envelope_fields(spark, folder)), brute.envelope_fields(records))
+    same(rows(declarations.declaration_head_paths(spark, folder)), brute.head_paths(records))
+    same(rows(declarations.explode_parse_data(spark, folder)), brute.parse_data_elements(records))
+
+
+def test_file_times(spark, folder):
+    expected = brute.file_times(brute.load(folder, "declaration_msgs"))
+    same(rows(declarations.declaration_file_times(spark, folder)), expected)
+
+
+def test_bracket_parts(spark, folder):
+    actual = [(r[0], tuple(r[1])) for r in rows(users.split_bracketed_parts(spark, folder))]
+    assert brute.Counter(actual) == brute.Counter(brute.bracket_parts(brute.load(folder, "action_lines")))
+
+
+def test_receipt_matches(spark, folder):
+    records, table = brute.load(folder, "receipt_msgs"), brute.load(folder, "danack_receipts")
+    same(rows(receipts.match_receipt_file_times(spark, folder)), brute.receipt_file_time_matches(records, table))
+    grouped = [(r[0], tuple(r[1])) for r in rows(receipts.group_receipts(spark, folder))]
+    assert brute.Counter(grouped) == brute.Counter(brute.grouped_receipts(records, table))
+
+
+def test_match_bills(spark, folder):
+    actual = [r[:3] + (r[4],) for r in rows(receipts.match_bills(spark, folder))]
+    expected = brute.matched_bills(brute.load(folder, "bl_status"), brute.load(folder, "receipt_msgs"))
+    same(actual, expected)
+
+
+def test_check_quantities(spark, folder):
+    units = brute.flatten_declarations(brute.load(folder, "declaration_msgs"))
+    expected = brute.quantities(units, brute.load(folder, "packing_certs"))
+    same(rows(declarations.check_quantities(spark, folder)), expected)
+
+
+def test_json_renderings(spark, folder):
+    units = brute.flatten_declarations(brute.load(folder, "declaration_msgs"))
+    packed = [
+        (brute.json.dumps({k: v for k, v in zip(brute.UNIT_COLUMNS, u) if v is not None}),) for u in units
+    ]
+    same(rows(declarations.pack_units_json(spark, folder)), packed)
