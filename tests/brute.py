@@ -569,3 +569,27 @@ def quantities(units, certs):
         ok = c is not None and None not in (dp, dw, cp, cw) and dp == cp and dw == cw and len(types) == 1
         out.append(k + (dp, dw, cp, cw, "Y" if ok else "N"))
     return out
+
+
+def report(records):
+    """Units of declarations whose bizId is a string other than 'EDSCLR3',
+    with SQL unnesting rules."""
+    out = []
+    for r in records:
+        msg = parse_object(text_of(r["value"]))
+        if msg is None or msg.get("bizId") is None or msg.get("bizId") == "EDSCLR3":
+            continue
+        for p in parse_data(msg) or []:
+            head, vessel = get(p, "HeadRecord"), get(p, "VesselAndVoyageInformation")
+            for b in _items(get(p, "BillOfLadingInformation")):
+                for c in _items(get(b, "DangerousCargoInformation")):
+                    for u in _items(get(c, "UnitInformation")):
+                        out.append(tuple(leaf(x) for x in (
+                            msg.get("msgId"), msg.get("bizId"), msg.get("msgType"), msg.get("bizUniqueId"),
+                            msg.get("destination"), get(head, "FileFun"), get(head, "SenderCode"),
+                            get(head, "RecipientCode"), get(head, "FileCreateTime"), get(head, "MsgType"),
+                            get(head, "FileDesp"), get(vessel, "VslName"), get(vessel, "Voyage"),
+                            get(c, "MsaDeclAudtNo"), get(u, "UnitIdNo"), get(u, "UnitType"),
+                            get(u, "CertCtnrztnNo"), get(u, "CtnrGrossWt"), get(u, "PkgQtyInCtnr"),
+                        )))
+    return out

@@ -134,3 +134,8 @@ def test_json_renderings(spark, folder):
         (brute.json.dumps({k: v for k, v in zip(brute.UNIT_COLUMNS, u) if v is not None}),) for u in units
     ]
     same(rows(declarations.pack_units_json(spark, folder)), packed)
+
+
+def test_declaration_report(spark, folder):
+    expected = brute.report(brute.load(folder, "declaration_msgs"))
+    same(rows(declarations.declaration_report(spark, folder)), expected)
