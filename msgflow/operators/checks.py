@@ -23,6 +23,7 @@ from msgflow.operators.relational import (
     latest_per_key,
     lookup_value,
     rank_by_recency,
+    reduce_and,
     with_lookup_keys,
 )
 
@@ -104,11 +105,27 @@ def check_approval(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     return expand_flag(counted, "appr", "res_3")
 
 
+def narrowed(table: DataFrame, table_keys: list[str], rows: DataFrame, row_keys: list[str]) -> DataFrame:
+    """The rows of ``table`` whose keys occur in ``rows`` (a semi-join against
+    the distinct non-NULL keys of ``rows``).
+
+    For a small batch of units against large reference tables this keeps
+    the aggregation of the reference side to the keys the batch can match.
+    """
+    keys = (
+        rows.select(*[F.col(r).alias(t) for r, t in zip(row_keys, table_keys)])
+        .where(reduce_and([F.col(t).isNotNull() for t in table_keys]))
+        .distinct()
+    )
+    return table.join(keys, on=table_keys, how="left_semi")
+
+
 def validate_declarations(
     units: DataFrame,
     certificates: DataFrame,
     schedule: DataFrame,
     receipts: DataFrame,
+    narrow: bool = False,
 ) -> DataFrame:
     """The flagship checks on every declared unit.
 
@@ -120,17 +137,25 @@ def validate_declarations(
 
     The certificate and clearance lookups use the same unit keys, so the
     units are shuffled once for both; the repetitions of all lookups are
-    replayed in one final step.
+    replayed in one final step. With ``narrow`` (for micro-batches) each
+    reference table is first cut down to the keys the units can match.
     """
     extra = [c for c in units.columns if c not in UNIT_COLUMNS]
+    if narrow:
+        certificates = narrowed(certificates, CERTIFICATE_KEYS, units, UNIT_KEYS)
+        schedule = narrowed(schedule, ["CONTAIN_CERT", "CTN_NO"], units, UNIT_KEYS)
     keyed, lookup = with_lookup_keys(units, UNIT_KEYS, "unit")
     counted = attach_flag_counts(
         keyed, UNIT_KEYS, certificates, CERTIFICATE_KEYS, has_filed_document(), "cert", lookup
     )
     counted = attach_flag_counts(counted, UNIT_KEYS, schedule, SCHEDULE_KEYS, clearance_passed(), "clear", lookup)
     counted = counted.drop(*lookup)
-    resolved = resolve_cargo_declaration(counted, receipts)
-    approved = attach_counts(resolved, ["ORG_MSG_NO"], latest_decision_counts(receipts), "appr")
+    by_number = narrowed(receipts, ["AA_RCP_NO"], units, ["vesselDeclarationPreNo"]) if narrow else receipts
+    resolved = resolve_cargo_declaration(counted, by_number)
+    # Narrowed by declaration number, not receipt number, so that the newest
+    # decided receipt is chosen among all receipts of that declaration.
+    by_declaration = narrowed(receipts, ["ORG_MSG_NO"], by_number, ["ORG_MSG_NO"]) if narrow else receipts
+    approved = attach_counts(resolved, ["ORG_MSG_NO"], latest_decision_counts(by_declaration), "appr")
     out = expand_flag(expand_flag(expand_flag(approved, "cert", "res_1"), "clear", "res_2"), "appr", "res_3")
     return out.select(*UNIT_COLUMNS, *CHECK_COLUMNS, *extra)
 

@@ -350,7 +350,7 @@ def validate_declarations_stream(
         try:
             units = unnest(parsed.where(F.col(STATUS) == OK), DECLARATION_UNITS)
             checked = checks.validate_declarations(
-                units, cat.table(CERTIFICATES), cat.table(SCHEDULE), cat.table(RECEIPTS)
+                units, cat.table(CERTIFICATES), cat.table(SCHEDULE), cat.table(RECEIPTS), narrow=True
             )
             outputs.write("rows", checked, batch_id)
             outputs.write("quarantine", rejected(parsed).select(*RECORD_COLUMNS), batch_id)
@@ -384,7 +384,7 @@ def publish_validations(
     def process(batch: DataFrame, batch_id: int) -> None:
         units = units_of(batch)
         checked = checks.validate_declarations(
-            units, cat.table(CERTIFICATES), cat.table(SCHEDULE), cat.table(RECEIPTS)
+            units, cat.table(CERTIFICATES), cat.table(SCHEDULE), cat.table(RECEIPTS), narrow=True
         )
         messages = messages_of_rows(checked)
         if target.is_kafka:

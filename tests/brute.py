@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 
+
 def load(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

@@ -139,3 +139,21 @@ def test_json_renderings(spark, folder):
 def test_declaration_report(spark, folder):
     expected = brute.report(brute.load(folder, "declaration_msgs"))
     same(rows(declarations.declaration_report(spark, folder)), expected)
+
+
+def test_narrowed_validation_matches(spark, folder):
+    from msgflow.operators import checks
+    from msgflow.sources.tables import Catalog
+
+    cat = Catalog(spark, folder)
+    units = declarations.units_of(spark.read.parquet(f"{folder}/declaration_msgs.parquet"))
+    narrowed = checks.validate_declarations(
+        units, cat.table("packing_certs"), cat.table("cert_schedule"), cat.table("danack_receipts"), narrow=True
+    )
+    expected = brute.validate(
+        brute.flatten_declarations(brute.load(folder, "declaration_msgs")),
+        brute.load(folder, "packing_certs"),
+        brute.load(folder, "cert_schedule"),
+        brute.load(folder, "danack_receipts"),
+    )
+    same(rows(narrowed), expected)
