@@ -50,6 +50,16 @@ def _is_json_object(text: Column) -> Column:
     return F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{")
 
 
+def ends_as_object(text: Column) -> Column:
+    """True when the text ends with the closing brace of an object.
+
+    Spark's JSON readers stop after the first complete value and ignore what
+    follows; this cheap check rejects ``{...} trailing text``, which is not
+    valid JSON.
+    """
+    return F.coalesce(text.rlike(r"\}\s*$"), F.lit(False))
+
+
 def parse_messages(
     records: DataFrame,
     layout: Layout,
@@ -86,7 +96,8 @@ def parse_messages(
         staged = staged.select(*others, F.inline(F.array(F.struct(msg.alias(MESSAGE)))))
 
     msg = F.col(MESSAGE)
-    is_object = msg.isNotNull() & (msg[CORRUPT].isNull() | _is_json_object(F.col(TEXT)))
+    text_col = F.col(TEXT)
+    is_object = msg.isNotNull() & ends_as_object(text_col) & (msg[CORRUPT].isNull() | _is_json_object(text_col))
     routed = route.condition(msg) if route else F.lit(True)
     usable = _valid(msg, layout.tree(), set(layout.required)) if layout.strict else F.lit(True)
     status = (

@@ -17,7 +17,17 @@ from pyspark.sql import types as T
 from msgflow.functions.json import extract_json_paths, pack_json, row_json_with_defaults
 from msgflow.functions.time import epoch_seconds, parse_date, start_of_day
 from msgflow.operators import checks
-from msgflow.operators.flatten import OK, STATUS, TEXT, flatten, parse_messages, quarantine, rejected, unnest
+from msgflow.operators.flatten import (
+    OK,
+    STATUS,
+    TEXT,
+    ends_as_object,
+    flatten,
+    parse_messages,
+    quarantine,
+    rejected,
+    unnest,
+)
 from msgflow.operators.layout import Layout, Leaf
 from msgflow.operators.relational import partition_totals
 from msgflow.operators.layouts import (
@@ -27,7 +37,7 @@ from msgflow.operators.layouts import (
     OTHER_DECLARATIONS_ROUTE,
 )
 from msgflow.session import new_run_dir
-from msgflow.sinks.topics import messages_of_rows, publish_keyed, publish_stream
+from msgflow.sinks.topics import messages_of_rows, publish_keyed, publish_stream, write_messages
 from msgflow.sources.tables import Catalog
 from msgflow.sources.topics import Topic, decode_records, scan_topic, stream_topic, topic_table
 from msgflow.streaming.runner import BatchOutputs, drain, read_outputs, start_batches
@@ -100,7 +110,8 @@ def route_declarations(spark: SparkSession, folder: str, catalog: Catalog | None
 def extract_envelope_fields(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """The envelope's top-level keys as text, the payload left as JSON text."""
     records = _records(spark, folder, catalog)
-    fields = F.json_tuple(F.col("value").cast("string"), *ENVELOPE_KEYS).alias(*ENVELOPE_KEYS)
+    text = F.col("value").cast("string")
+    fields = F.json_tuple(F.when(ends_as_object(text), text), *ENVELOPE_KEYS).alias(*ENVELOPE_KEYS)
     return records.select("partition", "offset", fields)
 
 
@@ -108,10 +119,11 @@ def explode_parse_data(spark: SparkSession, folder: str, catalog: Catalog | None
     """One row per ``parseData`` element, as JSON text, with its position."""
     records = _records(spark, folder, catalog)
     envelope = T.StructType([T.StructField("msgId", T.StringType()), T.StructField("parseData", T.StringType())])
+    text = F.col("value").cast("string")
     parsed = records.select(
         "partition",
         "offset",
-        F.inline(F.array(F.from_json(F.col("value").cast("string"), envelope))),
+        F.inline(F.array(F.from_json(F.when(ends_as_object(text), text), envelope))),
     )
     elements = F.when(
         F.col("parseData").rlike(r"^\s*\["),
@@ -126,7 +138,8 @@ def declaration_head_paths(spark: SparkSession, folder: str, catalog: Catalog |
     """Named head, vessel and bill fields of each message by JSON path."""
     records = _records(spark, folder, catalog)
     text = F.col("value").cast("string")
-    return records.select("partition", "offset", *extract_json_paths(text, HEAD_PATHS))
+    whole = F.when(ends_as_object(text), text)
+    return records.select("partition", "offset", *extract_json_paths(whole, HEAD_PATHS))
 
 
 # -- flattening ----------------------------------------------------------------
@@ -382,17 +395,19 @@ def publish_validations(
     outputs = BatchOutputs(target.path or root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        units = units_of(batch)
-        checked = checks.validate_declarations(
-            units, cat.table(CERTIFICATES), cat.table(SCHEDULE), cat.table(RECEIPTS), narrow=True
-        )
-        messages = messages_of_rows(checked)
-        if target.is_kafka:
-            messages.write.format("kafka").options(
-                **{k: v for k, v in target.options.items() if k != "subscribe"}, topic=target.name
-            ).save()
-        else:
-            outputs.write("messages", messages, batch_id)
+        parsed = parse_messages(batch, DECLARATION_UNITS, DECLARATION_ROUTE).persist()
+        try:
+            units = unnest(parsed.where(F.col(STATUS) == OK), DECLARATION_UNITS)
+            checked = checks.validate_declarations(
+                units, cat.table(CERTIFICATES), cat.table(SCHEDULE), cat.table(RECEIPTS), narrow=True
+            )
+            messages = messages_of_rows(checked)
+            if target.is_kafka:
+                write_messages(messages, target)
+            else:
+                outputs.write("messages", messages, batch_id)
+        finally:
+            parsed.unpersist()
 
     stream = stream_topic(spark, cat.topic(DECLARATIONS), starting="earliest")
     drain(start_batches(stream, process, f"{root}/checkpoint", trigger))

@@ -71,12 +71,13 @@ def test_rejections_and_quarantine(spark):
         declaration(parse_data=json.dumps([element])),  # array held in a string: accepted
         declaration(bizId="edsclr3"),  # not routed: neither rows nor quarantine
         declaration(parse_data=[element, None]),
+        declaration() + " trailing text",  # not valid JSON as a whole
     ]
     recs = records(spark, *values)
     rows = flatten(recs, DECLARATION_UNITS, DECLARATION_ROUTE).collect()
     assert len(rows) == 1 and rows[0]["ctnNo"] == "C1"
     bad = sorted(r["offset"] for r in quarantine(recs, DECLARATION_UNITS, DECLARATION_ROUTE).collect())
-    assert bad == [1, 2, 3, 4, 7]
+    assert bad == [1, 2, 3, 4, 7, 8]
 
 
 def test_bare_numbers_keep_their_text(spark):
