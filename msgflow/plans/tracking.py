@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.operators.flatten import OK, STATUS, flatten, parse_messages, quarantine, rejected, unnest
+from msgflow.operators.flatten import OK, STATUS, ends_as_object, flatten, parse_messages, quarantine, rejected, unnest
 from msgflow.operators.layouts import TRACKING_EVENTS
 from msgflow.session import new_run_dir
 from msgflow.sources.tables import Catalog
@@ -66,8 +66,8 @@ def infer_and_tabulate(batch: DataFrame, column: str = "value") -> DataFrame:
     if not schema or not schema.startswith("OBJECT<"):
         return batch.sparkSession.createDataFrame([], "value string")
     ddl = schema.replace("OBJECT<", "STRUCT<")
-    parsed = batch.select(F.from_json(text, ddl).alias("j")).where(F.col("j").isNotNull())
-    return parsed.select("j.*")
+    objects = batch.where(F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{") & ends_as_object(text))
+    return objects.select(F.from_json(text, ddl).alias("j")).select("j.*")
 
 
 def tabulate_tracking_stream(

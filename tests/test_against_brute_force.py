@@ -157,3 +157,48 @@ def test_narrowed_validation_matches(spark, folder):
         brute.load(folder, "danack_receipts"),
     )
     same(rows(narrowed), expected)
+
+
+VALIDATION_COLUMNS = brute.UNIT_COLUMNS + ["res_1", "res_2", "ORG_MSG_NO", "res_3"]
+
+
+def expected_validations(folder):
+    return brute.validate(
+        brute.flatten_declarations(brute.load(folder, "declaration_msgs")),
+        brute.load(folder, "packing_certs"),
+        brute.load(folder, "cert_schedule"),
+        brute.load(folder, "danack_receipts"),
+    )
+
+
+def test_validation_json_outputs(spark, folder):
+    expected = expected_validations(folder)
+    with_defaults = [
+        (brute.json.dumps({k: ("" if v is None else v) for k, v in zip(VALIDATION_COLUMNS, row)}),) for row in expected
+    ]
+    same(rows(declarations.validations_json_defaults(spark, folder)), with_defaults)
+    keyed = rows(declarations.publish_keyed_declarations(spark, folder))
+    units = brute.flatten_declarations(brute.load(folder, "declaration_msgs"))
+    certs = brute.load(folder, "packing_certs")
+    checked = [
+        u + ("Y" if t is not None and t["FILE_NAME"] not in (None, "") else "N",)
+        for u, t in brute.left_match(
+            units, lambda u: (u[18], u[16]), certs, lambda t: (t["CTNR_PACKING_CERT_NO"], t["CTNR_NO"])
+        )
+    ]
+    columns = brute.UNIT_COLUMNS + ["res_1"]
+    messages = [(u[0], brute.json.dumps(dict(zip(columns, u)))) for u in checked]
+    same(keyed, messages)
+
+
+def test_bills_with_fixed_time(spark, folder):
+    from datetime import datetime
+
+    at = datetime(2026, 3, 1, 12, 0, 0)
+    actual = rows(receipts.bills_with_vessel(spark, folder, at=at))
+    expected = [
+        (b["VSL_IMO_NO"], b["VSL_NAME"], b["BL_NO"], at)
+        for b in brute.load(folder, "bl_status")
+        if b["VSL_IMO_NO"] is not None and b["VSL_IMO_NO"] != "N/A"
+    ]
+    same(actual, expected)

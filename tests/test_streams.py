@@ -81,3 +81,14 @@ def test_group_receipts_stream_per_batch(spark, small, tmp_path):
 
 def element_count(df):
     return sum(len(r["values"]) for r in df.collect())
+
+
+def test_tabulated_batches_follow_their_own_schema(spark):
+    from msgflow.plans.tracking import infer_and_tabulate
+
+    # Two made-up batches with different keys.
+    first = spark.createDataFrame([('{"a": "1", "b": {"c": 2}}',), ("not json",)], "value string")
+    second = spark.createDataFrame([('{"a": "x", "d": [1, 2]}',)], "value string")
+    one, two = infer_and_tabulate(first), infer_and_tabulate(second)
+    assert set(one.columns) == {"a", "b"} and set(two.columns) == {"a", "d"}
+    assert one.count() == 1 and two.first()["d"] == [1, 2]
