@@ -160,17 +160,31 @@ def unnest(parsed: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataF
         name, node = work.pop(0)
         exprs: list[Column] = []
         names: list[str] = []
-        arrays: list[tuple[str, Node]] = []
-        _collect(F.col(name), node, leaf_slots, exprs, names, arrays, counter)
+        arrays: list[tuple[Column, Node]] = []
+        _collect(F.col(name), node, leaf_slots, exprs, names, arrays)
         live.remove(name)
-        df = df.select(*live, *exprs)
-        live += names
-        for array_name, element in arrays:
+        if not arrays:
+            df = df.select(*live, *exprs)
+            live += names
+            continue
+        # The leaves of this object and the explode of its first array share
+        # one projection; sibling arrays are carried and exploded after it.
+        siblings: list[tuple[str, Node]] = []
+        for array, child in arrays[1:]:
+            array_name = f"_a{next(counter)}"
+            exprs.append(array.alias(array_name))
+            names.append(array_name)
+            siblings.append((array_name, child))
+        element_name = f"_e{next(counter)}"
+        df = df.select(*live, *exprs, F.explode(arrays[0][0]).alias(element_name))
+        live += names + [element_name]
+        work.append((element_name, arrays[0][1]))
+        for array_name, child in siblings:
             element_name = f"_e{next(counter)}"
             live.remove(array_name)
             df = df.select(*live, F.explode(F.col(array_name)).alias(element_name))
             live.append(element_name)
-            work.append((element_name, element))
+            work.append((element_name, child))
     out = []
     for i, leaf in enumerate(layout.leaves):
         col = F.col(f"_l{i}")
@@ -180,7 +194,7 @@ def unnest(parsed: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataF
     return df.select(*keep, *out)
 
 
-def _collect(col, node, leaf_slots, exprs, names, arrays, counter) -> None:
+def _collect(col, node, leaf_slots, exprs, names, arrays) -> None:
     for key, child in node.children.items():
         sub = col[key]
         if child.kind == "leaf":
@@ -188,12 +202,9 @@ def _collect(col, node, leaf_slots, exprs, names, arrays, counter) -> None:
                 exprs.append(sub.alias(f"_l{i}"))
                 names.append(f"_l{i}")
         elif child.kind == "object":
-            _collect(sub, child, leaf_slots, exprs, names, arrays, counter)
+            _collect(sub, child, leaf_slots, exprs, names, arrays)
         elif _needed(child, leaf_slots):
-            array_name = f"_a{next(counter)}"
-            exprs.append(sub.alias(array_name))
-            names.append(array_name)
-            arrays.append((array_name, child))
+            arrays.append((sub, child))
 
 
 def _needed(node: Node, leaf_slots: dict[str, list[int]]) -> bool:

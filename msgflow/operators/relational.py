@@ -66,7 +66,7 @@ def with_lookup_keys(rows: DataFrame, keys: Sequence[str], name: str) -> tuple[D
     # A hash of the whole row: deterministic (so batch and stream plans
     # allow it and retries place rows identically) and spread out. Exact
     # copies share a bucket; adaptive skew handling splits what remains.
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(NULL_KEY_BUCKETS))
+    bucket = F.pmod(F.xxhash64(F.struct("*")), F.lit(NULL_KEY_BUCKETS))
     spread = F.concat(F.lit("\u0000null-"), bucket.cast("string"))
     names = [f"{name}_k{i}" for i in range(len(keys))]
     cols = [
