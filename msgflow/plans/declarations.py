@@ -440,3 +440,25 @@ def publish_certificate_checks(
         return spark.createDataFrame([], "key string, value string")
     return spark.read.format(target.format).load(target.path).select("key", "value")
 
+
+
+# -- reports -------------------------------------------------------------------
+
+
+def summarize_validations(validated: DataFrame) -> DataFrame:
+    """Per vessel (IMO number and name) and voyage, how many check rows there
+    are and how many pass each check and all three. Partial aggregation runs
+    before the shuffle, so a busy vessel costs one row per task."""
+    passed = [F.col(c) == F.lit("Y") for c in ("res_1", "res_2", "res_3")]
+    return validated.groupBy("VslImoNo", "vslName", "voyage").agg(
+        F.count(F.lit(1)).alias("checked_rows"),
+        F.count_if(passed[0]).alias("certificate_y"),
+        F.count_if(passed[1]).alias("clearance_y"),
+        F.count_if(passed[2]).alias("approval_y"),
+        F.count_if(passed[0] & passed[1] & passed[2]).alias("all_y"),
+    )
+
+
+def validation_summary(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Check outcomes of the flagship job counted per vessel and voyage."""
+    return summarize_validations(validate_declarations(spark, folder, catalog))

@@ -202,3 +202,22 @@ def test_bills_with_fixed_time(spark, folder):
         if b["VSL_IMO_NO"] is not None and b["VSL_IMO_NO"] != "N/A"
     ]
     same(actual, expected)
+
+
+def test_rejection_summary(spark, folder):
+    from collections import Counter
+
+    from msgflow.plans import monitoring
+
+    expected = Counter()
+    for name, bad in (
+        ("declaration_msgs", brute.quarantine_declarations),
+        ("receipt_msgs", brute.quarantine_receipts),
+        ("tracking_msgs", brute.quarantine_tracking),
+    ):
+        for topic, _, _, ts, _ in bad(brute.load(folder, name)):
+            expected[(topic, ts.date())] += 1
+    actual = Counter()
+    for r in monitoring.rejection_summary(spark, folder).collect():
+        actual[(r["topic"], r["day"])] += r["records"]
+    assert actual == expected
