@@ -37,7 +37,7 @@ from msgflow.operators.layouts import (
     OTHER_DECLARATIONS_ROUTE,
 )
 from msgflow.session import new_run_dir
-from msgflow.sinks.topics import messages_of_rows, publish_keyed, publish_stream, write_messages
+from msgflow.sinks.topics import messages_of_rows, publish_keyed, write_messages
 from msgflow.sources.tables import Catalog
 from msgflow.sources.topics import Topic, decode_records, scan_topic, stream_topic, topic_table
 from msgflow.streaming.runner import BatchOutputs, drain, read_outputs, start_batches
@@ -427,19 +427,36 @@ def publish_certificate_checks(
     """Topic to topic: flatten routed declarations as they arrive, add the
     certificate check and publish every row as a JSON message.
 
-    One streaming query: parse, explode and a stream-static join to the
-    certificate counts; no per-batch code. Returns the published messages.
+    Each micro-batch is parsed once; the certificate table is cut down to
+    the certificate and container numbers of that batch before it is
+    counted, so a small batch never aggregates the whole table. Returns the
+    published messages.
     """
     cat = _catalog(spark, folder, catalog)
     root = _stream_dirs(spark, "publish_certificate_checks", run_dir)
     target = sink or Topic.files(f"{root}/topic")
+    outputs = BatchOutputs(target.path or root)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_messages(batch, DECLARATION_UNITS, DECLARATION_ROUTE).persist()
+        try:
+            units = unnest(parsed.where(F.col(STATUS) == OK), DECLARATION_UNITS)
+            certificates = checks.narrowed(
+                cat.table(CERTIFICATES), checks.CERTIFICATE_KEYS, units, checks.UNIT_KEYS
+            )
+            messages = messages_of_rows(checks.check_certificate(units, certificates))
+            if target.is_kafka:
+                write_messages(messages, target)
+            else:
+                outputs.write("messages", messages, batch_id)
+        finally:
+            parsed.unpersist()
+
     stream = stream_topic(spark, cat.topic(DECLARATIONS), starting="earliest")
-    checked = checks.check_certificate(units_of(stream), cat.table(CERTIFICATES))
-    drain(publish_stream(checked, target, f"{root}/checkpoint", trigger))
+    drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
     if target.is_kafka:
         return spark.createDataFrame([], "key string, value string")
-    return spark.read.format(target.format).load(target.path).select("key", "value")
-
+    return read_outputs(spark, outputs.path("messages"), ["key", "value"])
 
 
 # -- reports -------------------------------------------------------------------

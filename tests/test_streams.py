@@ -61,11 +61,14 @@ def test_stream_equals_batch(spark, small, stream_job, batch_job):
 
 
 def test_publish_streams(spark, small):
+    from msgflow.sinks.topics import messages_of_rows
+
     published = declarations.publish_certificate_checks(spark, small, trigger="1 second")
-    checked = declarations.check_certificate(spark, small)
-    assert published.count() == checked.count()
+    expected = messages_of_rows(declarations.check_certificate(spark, small))
+    assert as_multiset(rows(published)) == as_multiset(rows(expected))
     validations = declarations.publish_validations(spark, small, trigger="1 second")
-    assert validations.count() == declarations.validate_declarations(spark, small).count()
+    expected = messages_of_rows(declarations.validate_declarations(spark, small))
+    assert as_multiset(rows(validations)) == as_multiset(rows(expected))
 
 
 def test_group_receipts_stream_per_batch(spark, small, tmp_path):
