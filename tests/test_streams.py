@@ -95,3 +95,18 @@ def test_tabulated_batches_follow_their_own_schema(spark):
     one, two = infer_and_tabulate(first), infer_and_tabulate(second)
     assert set(one.columns) == {"a", "b"} and set(two.columns) == {"a", "d"}
     assert one.count() == 1 and two.first()["d"] == [1, 2]
+
+
+def test_publish_stream_writes_every_row(spark, small, run_dir):
+    from msgflow.sinks.topics import publish_stream
+    from msgflow.streaming.runner import drain
+
+    lines = spark.read.parquet(f"{small}/person_lines.parquet")
+    # The record files of this table hold text lines, not topic records, so
+    # read them with their own schema for this test.
+    stream = spark.readStream.schema(lines.schema).parquet(Topic.files(f"{small}/person_lines.parquet").stream_path())
+    sink = Topic.files(f"{run_dir}/topic")
+    drain(publish_stream(stream, sink, f"{run_dir}/checkpoint", trigger="1 second"))
+    published = spark.read.parquet(sink.path)
+    assert published.count() == lines.count()
+    assert published.where("key IS NOT NULL").count() == 0
