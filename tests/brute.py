@@ -56,6 +56,8 @@ def norm(cell):
     times as naive UTC."""
     if isinstance(cell, datetime) and cell.tzinfo is not None:
         return cell.astimezone(timezone.utc).replace(tzinfo=None)
+    if isinstance(cell, (list, tuple)):
+        return ("list", tuple(norm(c) for c in cell))
     if not isinstance(cell, str):
         return cell
     s = cell.strip()
