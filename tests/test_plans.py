@@ -65,3 +65,24 @@ def test_column_pruning_reaches_certificates(spark, sf001):
     schemas = [line for line in plan.splitlines() if "ReadSchema: struct<CTNR_PACKING_CERT_NO" in line]
     assert schemas
     assert all("TTL_WT" not in line and "VSL_NAME" not in line for line in schemas)
+
+
+def test_null_lookup_keys_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from msgflow.operators.relational import attach_flag_counts
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # Made-up rows: every one has a NULL key, the worst case for a hash join.
+        rows = spark.range(20000).select(F.col("id"), F.lit(None).cast("string").alias("k"))
+        table = spark.createDataFrame([("a", "x")], "k string, v string")
+        joined = attach_flag_counts(rows, ["k"], table, ["k"], F.col("v") == "x", "t")
+        sizes = joined.rdd.glom().map(len).collect()
+        assert sum(sizes) == 20000
+        assert max(sizes) < 20000 / 2
+        assert joined.where("t_y IS NOT NULL").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
