@@ -15,7 +15,8 @@ from msgflow.functions.json import row_json
 from msgflow.sources.topics import Topic
 
 
-def _kafka_options(sink: Topic) -> dict[str, str]:
+def kafka_write_options(sink: Topic) -> dict[str, str]:
+    """Options of the Kafka sink for ``sink``: its connection, its topic."""
     opts = {k: v for k, v in sink.options.items() if k != "subscribe"}
     if sink.name:
         opts["topic"] = sink.name
@@ -25,7 +26,7 @@ def _kafka_options(sink: Topic) -> dict[str, str]:
 def write_messages(messages: DataFrame, sink: Topic) -> None:
     """Write a DataFrame of ``value`` (and optional ``key``) columns as messages."""
     if sink.is_kafka:
-        messages.write.format("kafka").options(**_kafka_options(sink)).save()
+        messages.write.format("kafka").options(**kafka_write_options(sink)).save()
     else:
         messages.write.format(sink.format).mode("append").save(sink.path)
 
@@ -66,5 +67,5 @@ def publish_stream(
     messages = messages_of_rows(df, key)
     writer = messages.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
     if sink.is_kafka:
-        return writer.format("kafka").options(**_kafka_options(sink)).start()
+        return writer.format("kafka").options(**kafka_write_options(sink)).start()
     return writer.format(sink.format).option("path", sink.path).start()

@@ -71,12 +71,43 @@ class Topic:
         return f"{path[:-1]}[{path[-1]}]"
 
 
-def _kafka_offsets(topic: Topic, offsets: Offsets, default: str) -> str:
-    if offsets is None:
-        return default
-    if isinstance(offsets, str):
-        return offsets
-    return json.dumps({topic.name: {str(p): int(o) for p, o in offsets.items()}})
+def kafka_batch_options(
+    topic: Topic, starting: Offsets = None, ending: Offsets = None, min_partitions: int = 1
+) -> dict[str, str] | None:
+    """Options of a bounded Kafka read, or None when the range is empty.
+
+    With per-partition bounds, only partitions named by every given bound
+    and with start < end are assigned; the rest yield nothing.
+    """
+    opts = {**topic.options, "minPartitions": str(min_partitions)}
+    lower = starting if isinstance(starting, Mapping) else None
+    upper = ending if isinstance(ending, Mapping) else None
+    if lower is None and upper is None:
+        opts["startingOffsets"] = starting or "earliest"
+        opts["endingOffsets"] = ending or "latest"
+        return opts
+    parts = set((lower or upper).keys()) & set((upper or lower).keys())
+    if lower is not None and upper is not None:
+        parts = {p for p in parts if int(lower[p]) < int(upper[p])}
+    if not parts:
+        return None
+    opts.pop("subscribe", None)
+    opts["assign"] = json.dumps({topic.name: sorted(int(p) for p in parts)})
+    opts["startingOffsets"] = (
+        json.dumps({topic.name: {str(p): int(lower[p]) for p in sorted(parts)}}) if lower else (starting or "earliest")
+    )
+    opts["endingOffsets"] = (
+        json.dumps({topic.name: {str(p): int(upper[p]) for p in sorted(parts)}}) if upper else (ending or "latest")
+    )
+    return opts
+
+
+def kafka_stream_options(topic: Topic, starting: str = "latest", max_per_trigger: int | None = None) -> dict[str, str]:
+    """Options of a Kafka subscription; ``starting`` applies to a first run."""
+    opts = {**topic.options, "startingOffsets": starting, "failOnDataLoss": "false"}
+    if max_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    return opts
 
 
 def scan_topic(
@@ -101,22 +132,10 @@ def scan_topic(
     """
     wanted = min_partitions or spark.sparkContext.defaultParallelism
     if topic.is_kafka:
-        reader = spark.read.format("kafka").options(**topic.options).option("minPartitions", str(wanted))
-        named = [set(o) for o in (starting, ending) if isinstance(o, Mapping)]
-        if named:
-            parts = sorted(set.intersection(*named))
-            opts = {k: v for k, v in topic.options.items() if k != "subscribe"}
-            reader = (
-                spark.read.format("kafka")
-                .options(**opts)
-                .option("assign", json.dumps({topic.name: parts}))
-                .option("minPartitions", str(wanted))
-            )
-        return (
-            reader.option("startingOffsets", _kafka_offsets(topic, starting, "earliest"))
-            .option("endingOffsets", _kafka_offsets(topic, ending, "latest"))
-            .load()
-        )
+        opts = kafka_batch_options(topic, starting, ending, wanted)
+        if opts is None:
+            return spark.createDataFrame([], RECORD_SCHEMA)
+        return spark.read.format("kafka").options(**opts).load()
     records = spark.read.format(topic.format).options(**topic.options).load(topic.path)
     cond = _offset_range(starting, ending)
     records = records if cond is None else records.where(cond)
@@ -165,15 +184,7 @@ def stream_topic(
     first file, since file streams always start at the beginning.
     """
     if topic.is_kafka:
-        reader = (
-            spark.readStream.format("kafka")
-            .options(**topic.options)
-            .option("startingOffsets", starting)
-            .option("failOnDataLoss", "false")
-        )
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        return reader.load()
+        return spark.readStream.format("kafka").options(**kafka_stream_options(topic, starting, max_per_trigger)).load()
     reader = spark.readStream.format(topic.format).schema(RECORD_SCHEMA).options(**topic.options)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))

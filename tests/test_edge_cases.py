@@ -289,3 +289,25 @@ def test_topic_offset_range(spark, data_root):
     everything = scan_topic(spark, topic).count()
     assert everything == spark.read.parquet(topic.path).count()
     assert scan_topic(spark, topic, starting={0: 5}, ending={0: 5}).count() == 0
+
+
+def test_kafka_options():
+    import json as _json
+
+    from msgflow.sinks.topics import kafka_write_options
+    from msgflow.sources.topics import Topic, kafka_batch_options, kafka_stream_options
+
+    topic = Topic.kafka("broker:9092", "dg_declarations")
+    whole = kafka_batch_options(topic, min_partitions=8)
+    assert whole["subscribe"] == "dg_declarations" and whole["startingOffsets"] == "earliest"
+    assert whole["endingOffsets"] == "latest" and whole["minPartitions"] == "8"
+    ranged = kafka_batch_options(topic, {0: 5, 1: 9, 2: 3}, {0: 10, 1: 9, 3: 4})
+    assert "subscribe" not in ranged
+    assert _json.loads(ranged["assign"]) == {"dg_declarations": [0]}
+    assert _json.loads(ranged["startingOffsets"]) == {"dg_declarations": {"0": 5}}
+    assert _json.loads(ranged["endingOffsets"]) == {"dg_declarations": {"0": 10}}
+    assert kafka_batch_options(topic, {0: 7}, {0: 7}) is None
+    stream = kafka_stream_options(topic, "earliest", 1000)
+    assert stream["startingOffsets"] == "earliest" and stream["maxOffsetsPerTrigger"] == "1000"
+    out = kafka_write_options(Topic.kafka("broker:9092", "dg_checked"))
+    assert out == {"kafka.bootstrap.servers": "broker:9092", "topic": "dg_checked"}
