@@ -49,6 +49,17 @@ def exclude_value(df: DataFrame, column: str, value: str) -> DataFrame:
     return df.where(F.col(column) != F.lit(value))
 
 
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in ascending order of ``order_by`` (default: all
+    columns left to right), NULLs first.
+
+    Planned as a top-k: each task keeps its best ``n`` rows and only those are
+    merged, so no full sort or shuffle of the input happens.
+    """
+    columns = list(order_by or df.columns)
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in columns]).limit(n)
+
+
 def flag(condition: Column) -> Column:
     """'Y' where the condition holds, 'N' where it fails or is unknown."""
     return F.when(F.coalesce(condition, F.lit(False)), F.lit("Y")).otherwise(F.lit("N"))

@@ -29,7 +29,7 @@ from msgflow.operators.flatten import (
     unnest,
 )
 from msgflow.operators.layout import Layout, Leaf
-from msgflow.operators.relational import partition_totals
+from msgflow.operators.relational import partition_totals, preview
 from msgflow.operators.layouts import (
     DECLARATION_REPORT,
     DECLARATION_ROUTE,
@@ -302,8 +302,7 @@ def preview_validations(spark: SparkSession, folder: str, n: int = 20, catalog:
     ``orderBy`` + ``limit`` is planned as a top-k: each task keeps its best
     ``n`` rows and only those are merged, with no full sort.
     """
-    validated = validate_declarations(spark, folder, catalog)
-    return validated.orderBy(*[F.col(c).asc_nulls_first() for c in validated.columns]).limit(n)
+    return preview(validate_declarations(spark, folder, catalog), n)
 
 
 def validations_json_defaults(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:

@@ -110,3 +110,21 @@ def test_publish_stream_writes_every_row(spark, small, run_dir):
     published = spark.read.parquet(sink.path)
     assert published.count() == lines.count()
     assert published.where("key IS NOT NULL").count() == 0
+
+
+def test_batch_sql_runs_per_micro_batch(spark, small, tmp_path, run_dir):
+    from msgflow.sources.topics import stream_topic
+    from msgflow.streaming.runner import BatchOutputs, batch_sql, drain, read_outputs, start_batches
+
+    topic_dir = tmp_path / "metrics"
+    topic_dir.mkdir()
+    write_parts(small, "metric_msgs", topic_dir, parts=3, first=3)
+    stream = stream_topic(spark, Topic.files(str(topic_dir)), starting="earliest", max_per_trigger=1)
+    outputs = BatchOutputs(f"{run_dir}/out")
+    process = batch_sql("batch", "SELECT `partition`, count(*) AS n FROM batch GROUP BY `partition`", outputs, "counts")
+    drain(start_batches(stream, process, f"{run_dir}/checkpoint", trigger="1 second"))
+    counts = spark.read.parquet(outputs.path("counts"))
+    # One file per micro-batch, so three batches, each grouped on its own.
+    assert counts.select("batch_id").distinct().count() == 3
+    total = sum(r["n"] for r in read_outputs(spark, outputs.path("counts"), ["partition", "n"]).collect())
+    assert total == spark.read.parquet(f"{small}/metric_msgs.parquet").count()
