@@ -107,15 +107,14 @@ def check_approval(rows: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def narrowed(table: DataFrame, table_keys: list[str], rows: DataFrame, row_keys: list[str]) -> DataFrame:
     """The rows of ``table`` whose keys occur in ``rows`` (a semi-join against
-    the distinct non-NULL keys of ``rows``).
+    the non-NULL keys of ``rows``; repeated keys do no harm to a semi-join,
+    so they are not removed first).
 
     For a small batch of units against large reference tables this keeps
     the aggregation of the reference side to the keys the batch can match.
     """
-    keys = (
-        rows.select(*[F.col(r).alias(t) for r, t in zip(row_keys, table_keys)])
-        .where(reduce_and([F.col(t).isNotNull() for t in table_keys]))
-        .distinct()
+    keys = rows.select(*[F.col(r).alias(t) for r, t in zip(row_keys, table_keys)]).where(
+        reduce_and([F.col(t).isNotNull() for t in table_keys])
     )
     return table.join(keys, on=table_keys, how="left_semi")
 
