@@ -61,3 +61,48 @@ def test_receipt_flattens_match_nested_loops(spark, values):
     assert brute.as_multiset(got) == brute.as_multiset(brute.receipt_documents(plain))
     set_aside = sorted(r["offset"] for r in quarantine(records, RECEIPTS).collect())
     assert set_aside == sorted(r[2] for r in brute.quarantine_receipts(plain))
+
+
+decl_unit = obj(UnitIdNo=text, UnitType=text, CertCtnrztnNo=text, CtnrGrossWt=text, PkgQtyInCtnr=text, CtnrSizeType=text)
+decl_cargo = obj(MsaDeclAudtNo=text, UnitInformation=array(decl_unit))
+decl_bill = obj(VslVoyageBlNo=text, DangerousCargoInformation=array(decl_cargo))
+element = obj(
+    HeadRecord=obj(FileFun=text, SenderCode=text, RecipientCode=text, FileCreateTime=text, MsgType=text, FileDesp=text),
+    VesselAndVoyageInformation=obj(VslName=text, Voyage=text, VslImoNo=text),
+    BillOfLadingInformation=array(decl_bill),
+)
+route_values = st.sampled_from([("EDSCLR3", "message_data"), ("EDSCLR3", "message_data"), ("edsclr3", "message_data"),
+                                ("EDSCLR3", "other"), ("OTHER", "message_data")])
+
+
+@st.composite
+def declaration(draw):
+    biz, kind = draw(route_values)
+    message = draw(obj(msgId=text, bizUniqueId=text, destination=text))
+    message.update(bizId=biz, msgType=kind)
+    elements = draw(array(element))
+    form = draw(st.sampled_from(["array", "array", "string", "absent", "object"]))
+    if form == "array":
+        message["parseData"] = elements
+    elif form == "string":
+        message["parseData"] = json.dumps(elements)
+    elif form == "object":
+        message["parseData"] = {"not": "an array"}
+    return json.dumps(message)
+
+
+decl_payload = st.one_of(declaration(), declaration(), declaration(), st.sampled_from(["", "{}", "[{}]", None]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(decl_payload, min_size=1, max_size=12))
+def test_declaration_flatten_matches_nested_loops(spark, values):
+    from msgflow.operators.layouts import DECLARATION_ROUTE, DECLARATION_UNITS
+
+    rows = [("t", 0, i, None if v is None else v.encode()) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    plain = [{"topic": r[0], "partition": r[1], "offset": r[2], "timestamp": None, "value": r[3]} for r in rows]
+    got = [tuple(r) for r in flatten(records, DECLARATION_UNITS, DECLARATION_ROUTE).collect()]
+    assert brute.as_multiset(got) == brute.as_multiset(brute.flatten_declarations(plain))
+    set_aside = sorted(r["offset"] for r in quarantine(records, DECLARATION_UNITS, DECLARATION_ROUTE).collect())
+    assert set_aside == sorted(r[2] for r in brute.quarantine_declarations(plain))
