@@ -221,24 +221,42 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return df.join(best, cond, "inner").select(*[df[c] for c in df.columns])
 
 
-def rank_by_recency(df: DataFrame, keys: Sequence[str], time: str, output: str = "rk") -> DataFrame:
+def rank_by_recency(
+    df: DataFrame, keys: Sequence[str], time: str, output: str = "rk", bucket: str = "hour"
+) -> DataFrame:
     """Add ``output`` = 1 + the number of rows of the same key with a later
     ``time`` (newest first, ties share a rank, gaps follow ties; NULL times
     are oldest and tie with each other; NULL keys form one group).
 
-    Rows are first counted per (key, time), so the window sorts distinct
-    times only; the ranks are joined back to the rows.
+    No window ever holds a whole key: rows are counted per (key, time), the
+    counts are summed per (key, ``bucket`` of time), and the rank adds the
+    rows of later buckets (a window over a key's buckets) to the rows later
+    in the same bucket (a window over one key and bucket). A key with a
+    large share of the rows is thus spread over its buckets. The ranks are
+    joined back to the rows.
     """
-    per_time = df.groupBy(*keys, time).agg(F.count(F.lit(1)).alias("_n"))
-    window = (
-        Window.partitionBy(*keys)
+    b = F.date_trunc(bucket, F.col(time))
+    per_time = df.groupBy(*keys, time).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", b)
+    per_bucket = per_time.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
+    by_bucket = (
+        Window.partitionBy(*keys).orderBy(F.col("_b").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    later_buckets = per_bucket.select(
+        *[F.col(k).alias(f"_lb_{k}") for k in keys],
+        F.col("_b").alias("_lb_b"),
+        F.coalesce(F.sum("_bn").over(by_bucket), F.lit(0)).alias("_later_b"),
+    )
+    in_bucket = (
+        Window.partitionBy(*keys, "_b")
         .orderBy(F.col(time).desc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    ranks = per_time.select(
+    within = per_time.select(*keys, time, "_b", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)).alias("_later_t"))
+    cond = null_safe_join_on(within, later_buckets, [(k, f"_lb_{k}") for k in keys] + [("_b", "_lb_b")])
+    ranks = within.join(later_buckets, cond, "inner").select(
         *[F.col(k).alias(f"_rank_{k}") for k in keys],
         F.col(time).alias("_rank_time"),
-        (F.coalesce(F.sum("_n").over(window), F.lit(0)) + 1).cast(T.IntegerType()).alias(output),
+        (F.col("_later_b") + F.col("_later_t") + 1).cast(T.IntegerType()).alias(output),
     )
     cond = null_safe_join_on(df, ranks, [(k, f"_rank_{k}") for k in keys] + [(time, "_rank_time")])
     return df.join(ranks, cond, "inner").select(*[df[c] for c in df.columns], ranks[output])

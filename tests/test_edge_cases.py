@@ -311,3 +311,23 @@ def test_kafka_options():
     assert stream["startingOffsets"] == "earliest" and stream["maxOffsetsPerTrigger"] == "1000"
     out = kafka_write_options(Topic.kafka("broker:9092", "dg_checked"))
     assert out == {"kafka.bootstrap.servers": "broker:9092", "topic": "dg_checked"}
+
+
+def test_rank_across_buckets(spark):
+    from datetime import timedelta
+
+    from msgflow.operators.relational import rank_by_recency
+
+    base = datetime(2026, 1, 1)
+    # Made-up receipts of one hot key over many hours, with ties and NULL times.
+    rows = [("M", base + timedelta(minutes=37 * i)) for i in range(200)]
+    rows += [("M", base + timedelta(minutes=37 * 5))] * 3 + [("M", None)] * 2 + [(None, base)]
+    df = table(spark, rows, "k string, t timestamp")
+    got = sorted((r["t"] is None, r["t"], r["rk"]) for r in rank_by_recency(df, ["k"], "t").collect() if r["k"])
+    expected = []
+    for key, t in rows:
+        if key is None:
+            continue
+        later = sum(1 for k2, t2 in rows if k2 == key and t2 is not None and (t is None or t2 > t))
+        expected.append((t is None, t, 1 + later))
+    assert got == sorted(expected)
