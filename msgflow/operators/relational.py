@@ -88,6 +88,7 @@ def with_lookup_keys(rows: DataFrame, keys: Sequence[str], name: str) -> tuple[D
 
 
 def reduce_or(conds: Sequence[Column]) -> Column:
+    """Any of the conditions."""
     out = conds[0]
     for c in conds[1:]:
         out = out | c
@@ -95,6 +96,7 @@ def reduce_or(conds: Sequence[Column]) -> Column:
 
 
 def reduce_and(conds: Sequence[Column]) -> Column:
+    """All of the conditions (true for none)."""
     out = F.lit(True)
     for c in conds:
         out = out & c
@@ -206,6 +208,7 @@ def lookup_value(
 
 
 def null_safe_join_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
+    """Join condition on column pairs where NULL equals NULL."""
     return reduce_and([left[a].eqNullSafe(right[b]) for a, b in pairs])
 
 

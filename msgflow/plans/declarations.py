@@ -29,13 +29,13 @@ from msgflow.operators.flatten import (
     unnest,
 )
 from msgflow.operators.layout import Layout, Leaf
-from msgflow.operators.relational import partition_totals, preview
 from msgflow.operators.layouts import (
     DECLARATION_REPORT,
     DECLARATION_ROUTE,
     DECLARATION_UNITS,
     OTHER_DECLARATIONS_ROUTE,
 )
+from msgflow.operators.relational import partition_totals, preview
 from msgflow.session import new_run_dir
 from msgflow.sinks.topics import messages_of_rows, publish_keyed, write_messages
 from msgflow.sources.tables import Catalog
@@ -199,24 +199,32 @@ def declaration_report(spark: SparkSession, folder: str, catalog: Catalog | None
 
 
 def check_certificate(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Declared units with ``res_1``: whether a packing certificate with a
+    filed document covers the unit (one row per matching certificate)."""
     cat = _catalog(spark, folder, catalog)
     units = units_of(_records(spark, folder, catalog))
     return checks.check_certificate(units, cat.table(CERTIFICATES))
 
 
 def check_clearance(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Declared units with ``res_2``: whether the maritime clearance check of
+    the unit's certificate passed (one row per matching result)."""
     cat = _catalog(spark, folder, catalog)
     units = units_of(_records(spark, folder, catalog))
     return checks.check_clearance(units, cat.table(SCHEDULE))
 
 
 def resolve_cargo_declaration(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Declared units with the cargo declaration number (``ORG_MSG_NO``) of
+    every receipt carrying the unit's audit number."""
     cat = _catalog(spark, folder, catalog)
     units = units_of(_records(spark, folder, catalog))
     return checks.resolve_cargo_declaration(units, cat.table(RECEIPTS))
 
 
 def check_approval(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Resolved units with ``res_3``: whether the newest decided receipt of
+    their cargo declaration is an approval."""
     cat = _catalog(spark, folder, catalog)
     units = units_of(_records(spark, folder, catalog))
     receipts = cat.table(RECEIPTS)
@@ -234,6 +242,8 @@ def validate_declarations(spark: SparkSession, folder: str, catalog: Catalog | N
 
 
 def check_quantities(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Declared package and weight totals per vessel, voyage, bill and
+    container against certificate totals, with the agreement flag ``res_4``."""
     cat = _catalog(spark, folder, catalog)
     units = units_of(_records(spark, folder, catalog))
     return checks.check_quantities(units, cat.table(CERTIFICATES))
@@ -284,11 +294,13 @@ def certificate_partition_totals(spark: SparkSession, folder: str, catalog: Cata
 
 
 def rank_receipts_by_recency(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Every receipt ranked among its declaration's receipts, newest first."""
     cat = _catalog(spark, folder, catalog)
     return checks.rank_receipts_by_recency(cat.table(RECEIPTS))
 
 
 def latest_approval_receipts(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Per declaration number, its newest receipts that carry a decision."""
     cat = _catalog(spark, folder, catalog)
     return checks.latest_approval_receipts(cat.table(RECEIPTS))
 

@@ -42,6 +42,7 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
 
 
 def parse_metrics(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Flat metric messages as six text columns; non-object payloads give no row."""
     records = scan_topic(spark, _catalog(spark, folder, catalog).topic(METRIC_TOPIC))
     return parse_records(records, METRICS)
 
@@ -81,5 +82,6 @@ def unwrap_changes(records: DataFrame) -> DataFrame:
 
 
 def unwrap_change_events(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Table-change envelopes with the vessel fields of the changed row."""
     records = scan_topic(spark, _catalog(spark, folder, catalog).topic(CHANGE_TOPIC))
     return unwrap_changes(records)

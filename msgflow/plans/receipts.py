@@ -63,6 +63,8 @@ def _matched_units(units: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def match_receipt_file_times(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Fully flattened receipt rows matched to receipt records whose file
+    creation time equals the unit record id (RecId8, MsgType, RecId1)."""
     cat = _catalog(spark, folder, catalog)
     units = flatten(_records(spark, folder, catalog), RECEIPTS).select("RecId8", "MsgType", "RecId1")
     return _matched_units(units, cat.table(RECEIPT_TABLE)).select("RecId8", "MsgType", "RecId1")
@@ -157,18 +159,21 @@ def _flatten_stream(
 def flatten_receipt_appendices_stream(
     spark: SparkSession, folder: str, run_dir: str | None = None, trigger: str = "5 seconds", catalog: Catalog | None = None
 ) -> DataFrame:
+    """The appendix rows of receipt messages, micro-batch by micro-batch."""
     return _flatten_stream(spark, folder, RECEIPT_APPENDICES, "receipt_appendices", run_dir, trigger, catalog)
 
 
 def flatten_receipt_cargo_stream(
     spark: SparkSession, folder: str, run_dir: str | None = None, trigger: str = "5 seconds", catalog: Catalog | None = None
 ) -> DataFrame:
+    """The bill, cargo, package and unit rows, micro-batch by micro-batch."""
     return _flatten_stream(spark, folder, RECEIPT_CARGO, "receipt_cargo", run_dir, trigger, catalog)
 
 
 def flatten_receipts_stream(
     spark: SparkSession, folder: str, run_dir: str | None = None, trigger: str = "5 seconds", catalog: Catalog | None = None
 ) -> DataFrame:
+    """The fully flattened receipt rows, micro-batch by micro-batch."""
     return _flatten_stream(spark, folder, RECEIPTS, "receipts", run_dir, trigger, catalog)
 
 

@@ -27,6 +27,7 @@ def flatten_tracking_events(spark: SparkSession, folder: str, catalog: Catalog |
 
 
 def quarantine_bad_tracking_events(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Tracking records set aside because they cannot be flattened."""
     records = scan_topic(spark, _catalog(spark, folder, catalog).topic(TRACKING_TOPIC))
     return quarantine(records, TRACKING_EVENTS).select(*RECORD_COLUMNS)
 

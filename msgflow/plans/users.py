@@ -41,6 +41,7 @@ def split_parts(lines: DataFrame) -> DataFrame:
 
 
 def split_bracketed_parts(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """Each action's part list text cut at every ``},{``."""
     return split_parts(_catalog(spark, folder, catalog).table(ACTION_LINES))
 
 
