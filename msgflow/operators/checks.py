@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from msgflow.operators.layouts import DECLARATION_UNITS
 from msgflow.operators.relational import (
+    as_decimal,
     attach_counts,
     attach_flag_counts,
     expand_flag,
@@ -174,11 +175,13 @@ def rank_receipts_by_recency(receipts: DataFrame) -> DataFrame:
 
 
 def declared_totals(units: DataFrame, keys: list[str]) -> DataFrame:
-    """Declared gross weight and package count per key group, read as decimals."""
+    """Declared gross weight and package count per key group: each text is
+    read as a decimal number at full precision, summed, and the sum rounded
+    to two places."""
     dec = T.DecimalType(38, 2)
     return units.groupBy(*keys).agg(
-        F.sum(F.col("PkgQtyInCtnr").try_cast(dec)).cast(dec).alias("decl_packages"),
-        F.sum(F.col("CtnrGrossWt").try_cast(dec)).cast(dec).alias("decl_weight"),
+        F.sum(as_decimal(F.col("PkgQtyInCtnr"))).cast(dec).alias("decl_packages"),
+        F.sum(as_decimal(F.col("CtnrGrossWt"))).cast(dec).alias("decl_weight"),
         F.min("CtnrSizeType").alias("_decl_min_type"),
         F.max("CtnrSizeType").alias("_decl_max_type"),
     )

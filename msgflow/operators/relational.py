@@ -279,8 +279,12 @@ def partition_totals(
     )
 
 
-def as_decimal(text: Column, precision: int = 38, scale: int = 2) -> Column:
-    """Text read as a decimal number; empty or unreadable text gives NULL."""
+def as_decimal(text: Column, precision: int = 38, scale: int = 10) -> Column:
+    """Text read as a decimal number; empty or unreadable text gives NULL.
+
+    The default keeps ten decimal places, so sums are exact before any
+    rounding of the result.
+    """
     return text.try_cast(T.DecimalType(precision, scale))
 
 
@@ -289,12 +293,14 @@ def group_totals(
 ) -> DataFrame:
     """One row per key group with the sums of text measures read as decimals.
 
-    ``measures`` maps output names to text columns. Unreadable text is
-    skipped; a group with nothing readable gets NULL. NULL keys form groups.
+    ``measures`` maps output names to text columns. Values are summed at
+    full precision and the sum is rounded to ``scale`` places. Unreadable
+    text is skipped; a group with nothing readable gets NULL. NULL keys form
+    groups.
     """
     return df.groupBy(*keys).agg(
         *[
-            F.sum(as_decimal(F.col(src), precision, scale)).cast(T.DecimalType(precision, scale)).alias(out)
+            F.sum(as_decimal(F.col(src))).cast(T.DecimalType(precision, scale)).alias(out)
             for out, src in measures.items()
         ]
     )

@@ -8,8 +8,8 @@ WITH units AS (
 ),
 declared AS (
     SELECT vslName, voyage, VslImoNo, billNo, ctnNo,
-           CAST(sum(TRY_CAST(PkgQtyInCtnr AS DECIMAL(38, 2))) AS DECIMAL(38, 2)) AS decl_packages,
-           CAST(sum(TRY_CAST(CtnrGrossWt AS DECIMAL(38, 2))) AS DECIMAL(38, 2)) AS decl_weight,
+           CAST(sum(TRY_CAST(PkgQtyInCtnr AS DECIMAL(38, 10))) AS DECIMAL(38, 2)) AS decl_packages,
+           CAST(sum(TRY_CAST(CtnrGrossWt AS DECIMAL(38, 10))) AS DECIMAL(38, 2)) AS decl_weight,
            min(CtnrSizeType) AS dmin, max(CtnrSizeType) AS dmax
     FROM units
     GROUP BY vslName, voyage, VslImoNo, billNo, ctnNo

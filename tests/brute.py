@@ -538,7 +538,13 @@ def _dec(text):
         value = Decimal(text.strip())
     except InvalidOperation:
         return None
-    return value.quantize(Decimal("0.01")) if value.is_finite() else None
+    return value if value.is_finite() else None
+
+
+def _round2(value):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return None if value is None else value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
 def quantities(units, certs):
@@ -561,7 +567,7 @@ def quantities(units, certs):
 
     def total(values):
         present = [v for v in values if v is not None]
-        return sum(present) if present else None
+        return _round2(sum(present)) if present else None
 
     out = []
     for k, g in declared.items():

@@ -159,9 +159,12 @@ def test_rank_ties_leave_gaps(spark):
 
 
 def test_group_totals_skip_unreadable(spark):
-    df = table(spark, [("k", "1.5"), ("k", ""), ("k", "2"), ("j", "x")], "k string, w string")
+    df = table(spark, [("k", "1.5"), ("k", ""), ("k", "2"), ("j", "x"), ("h", "0.005"), ("h", "0.005")],
+               "k string, w string")
     got = {r["k"]: r["total"] for r in group_totals(df, ["k"], {"total": "w"}).collect()}
     assert str(got["k"]) == "3.50" and got["j"] is None
+    # Summed exactly, then rounded once: 0.010, not 0.01 + 0.01.
+    assert str(got["h"]) == "0.01"
 
 
 def test_json_writers(spark):
