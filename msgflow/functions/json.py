@@ -52,6 +52,28 @@ def row_json_with_defaults(
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+def rows_to_json(df: DataFrame, output: str = "value") -> DataFrame:
+    """Each row as one JSON text in column order, NULL members written as null."""
+    return df.select(row_json(df).alias(output))
+
+
+def rows_to_json_defaults(df: DataFrame, output: str = "json") -> DataFrame:
+    """Each row as one JSON text with NULL written as its type's default."""
+    return df.select(row_json_with_defaults(df).alias(output))
+
+
+def explode_json_array(
+    df: DataFrame, column: str, keep: Sequence[str] = (), output: str = "element", position: str = "pos"
+) -> DataFrame:
+    """One row per element of the JSON array text in ``column``, with its
+    0-based position; elements stay JSON text (NULL for a JSON null). Text
+    that is not an array gives no rows."""
+    text = F.col(column)
+    elements = F.when(text.rlike(r"^\s*\["), F.from_json(text, T.ArrayType(T.StringType())))
+    exploded = df.select(*keep, F.posexplode(elements).alias(position, output))
+    return exploded.select(*keep, F.col(position).cast("int").alias(position), output)
+
+
 def extract_json_paths(text: str | Column, paths: Mapping[str, str]) -> list[Column]:
     """One text column per named JSON path (``$.a.b[0].c``); NULL when a path
     is missing or the text is not JSON. Numbers give their text."""

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgflow.operators.layout import Layout, Node, Route
+from msgflow.operators.layout import Layout, Leaf, Node, Route
 
 CORRUPT = "_corrupt"
 MESSAGE = "_msg"
@@ -214,6 +214,14 @@ def _needed(node: Node, leaf_slots: dict[str, list[int]]) -> bool:
     return any(_needed(c, leaf_slots) for c in node.children.values())
 
 
+def route_messages(records: DataFrame, route: Route, value: str = "value") -> DataFrame:
+    """The records whose payload is a JSON object selected by ``route``,
+    with their own columns; nothing else of the message is checked."""
+    layout = Layout(leaves=tuple(Leaf(k, k) for k in route.keys), strict=False)
+    parsed = parse_messages(records, layout, route, value)
+    return parsed.where(F.col(STATUS) == OK).select(*records.columns)
+
+
 def flatten(
     records: DataFrame,
     layout: Layout,

@@ -17,7 +17,7 @@ rows into one task:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -169,44 +169,58 @@ def expand_flag(df: DataFrame, name: str, output: str) -> DataFrame:
     return df.select(*cols, F.explode(flags).alias(output))
 
 
-def lookup_value(
+def lookup(
     rows: DataFrame,
     keys: Sequence[str],
     table: DataFrame,
     table_keys: Sequence[str],
-    value: str,
-    output: str,
-    name: str,
+    columns: Mapping[str, str] | Sequence[str],
+    name: str = "lookup",
 ) -> DataFrame:
-    """Left-match and add the table's ``value`` as ``output``: one row per
-    matching table row (copies included), one row with NULL without a match.
-
-    The table is reduced to one row per distinct (key, value) with its count;
-    the copies are replayed after the join.
+    """Left join of ``rows`` to a reference table on exact keys, adding the
+    table's ``columns`` (a list, or a mapping of table column to output
+    name): one row per matching table row, copies included, and one row
+    with NULLs without a match. NULL keys never match.
+
+    The table is reduced to one row per distinct (key, values) with its
+    count before the join, and the copies are replayed after it, so a
+    repeated reference row never multiplies rows ahead of the shuffle.
     """
+    outputs = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
     counts = (
         table.where(reduce_and([F.col(k).isNotNull() for k in table_keys]))
         .groupBy(
             *[F.col(k).alias(f"{name}_r{i}") for i, k in enumerate(table_keys)],
-            F.col(value).alias(f"{name}_v"),
+            *[F.col(src).alias(f"{name}_v{i}") for i, src in enumerate(outputs)],
         )
         .agg(F.count(F.lit(1)).alias(f"{name}_c"))
     )
-    keyed, lookup = with_lookup_keys(rows, keys, name)
+    keyed, made = with_lookup_keys(rows, keys, name)
     cond = reduce_and(
-        [keyed[k].isNotNull() for k in keys]
-        + [keyed[lk] == counts[f"{name}_r{i}"] for i, lk in enumerate(lookup)]
+        [keyed[k].isNotNull() for k in keys] + [keyed[lk] == counts[f"{name}_r{i}"] for i, lk in enumerate(made)]
     )
     joined = keyed.join(counts, cond, "left")
     copies = F.coalesce(F.col(f"{name}_c"), F.lit(1)).cast("int")
-    cols = [F.col(c) for c in rows.columns]
     return joined.select(
-        *cols,
-        F.col(f"{name}_v").alias(output),
+        *[F.col(c) for c in rows.columns],
+        *[F.col(f"{name}_v{i}").alias(out) for i, out in enumerate(outputs.values())],
         F.explode(F.array_repeat(F.lit(0), copies)).alias(f"{name}_copy"),
     ).drop(f"{name}_copy")
 
 
+def lookup_value(
+    rows: DataFrame,
+    keys: Sequence[str],
+    table: DataFrame,
+    table_keys: Sequence[str],
+    value: str,
+    output: str,
+    name: str,
+) -> DataFrame:
+    """:func:`lookup` of a single column ``value``, added as ``output``."""
+    return lookup(rows, keys, table, table_keys, {value: output}, name)
+
+
 def null_safe_join_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     """Join condition on column pairs where NULL equals NULL."""
     return reduce_and([left[a].eqNullSafe(right[b]) for a, b in pairs])

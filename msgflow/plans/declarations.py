@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgflow.functions.json import extract_json_paths, pack_json, row_json_with_defaults
+from msgflow.functions.json import explode_json_array, extract_json_paths, pack_json, rows_to_json_defaults
 from msgflow.functions.time import epoch_seconds, parse_date, start_of_day
 from msgflow.operators import checks
 from msgflow.operators.flatten import (
     OK,
     STATUS,
-    TEXT,
     ends_as_object,
     flatten,
     parse_messages,
     quarantine,
     rejected,
+    route_messages,
     unnest,
 )
 from msgflow.operators.layout import Layout, Leaf
@@ -58,8 +58,6 @@ HEAD_PATHS = {
     "VslImoNo": "$.parseData[0].VesselAndVoyageInformation.VslImoNo",
     "billNo": "$.parseData[0].BillOfLadingInformation[0].VslVoyageBlNo",
 }
-# The routing fields alone, for jobs that only select messages.
-ROUTE_ONLY = Layout(leaves=(Leaf("bizId", "bizId"), Leaf("msgType", "msgType")), strict=False)
 
 
 def _catalog(spark: SparkSession, folder: str, catalog: Catalog | None) -> Catalog:
@@ -101,10 +99,7 @@ def read_declaration_range(
 
 def route_declarations(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Records of the declaration type the checks handle, payload as text."""
-    parsed = parse_messages(_records(spark, folder, catalog), ROUTE_ONLY, DECLARATION_ROUTE)
-    return parsed.where(F.col(STATUS) == OK).select(
-        "topic", "partition", "offset", "timestamp", F.col(TEXT).alias("value")
-    )
+    return decode_records(route_messages(_records(spark, folder, catalog), DECLARATION_ROUTE))
 
 
 def extract_envelope_fields(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
@@ -116,7 +111,11 @@ def extract_envelope_fields(spark: SparkSession, folder: str, catalog: Catalog |
 
 
 def explode_parse_data(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
-    """One row per ``parseData`` element, as JSON text, with its position."""
+    """One row per ``parseData`` element, as JSON text, with its position.
+
+    ``parseData`` is read as text, which gives the array's JSON text whether
+    the message holds the array itself or a string containing it.
+    """
     records = _records(spark, folder, catalog)
     envelope = T.StructType([T.StructField("msgId", T.StringType()), T.StructField("parseData", T.StringType())])
     text = F.col("value").cast("string")
@@ -125,13 +124,7 @@ def explode_parse_data(spark: SparkSession, folder: str, catalog: Catalog | None
         "offset",
         F.inline(F.array(F.from_json(F.when(ends_as_object(text), text), envelope))),
     )
-    elements = F.when(
-        F.col("parseData").rlike(r"^\s*\["),
-        F.from_json("parseData", T.ArrayType(T.StringType())),
-    )
-    return parsed.select(
-        "partition", "offset", "msgId", F.posexplode(elements).alias("pos", "element")
-    ).select("partition", "offset", "msgId", F.col("pos").cast("int").alias("pos"), "element")
+    return explode_json_array(parsed, "parseData", keep=["partition", "offset", "msgId"])
 
 
 def declaration_head_paths(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
@@ -319,8 +312,7 @@ def preview_validations(spark: SparkSession, folder: str, n: int = 20, catalog:
 
 def validations_json_defaults(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Each check result as JSON with NULL text written as ""."""
-    validated = validate_declarations(spark, folder, catalog)
-    return validated.select(row_json_with_defaults(validated).alias("json"))
+    return rows_to_json_defaults(validate_declarations(spark, folder, catalog))
 
 
 def publish_keyed_declarations(

@@ -7,6 +7,8 @@ from msgflow.streaming.runner import (
     read_outputs,
     start_batches,
     start_stream,
+    stream_batch_sql,
+    stream_transform,
 )
 
-__all__ = ["BatchOutputs", "batch_sql", "drain", "read_outputs", "start_batches", "start_stream"]
+__all__ = ["BatchOutputs", "batch_sql", "drain", "read_outputs", "start_batches", "start_stream", "stream_batch_sql", "stream_transform"]

@@ -47,6 +47,18 @@ def start_stream(
     )
 
 
+def stream_transform(
+    stream: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    path: str,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Apply stateless steps (parsing, filters, explodes, stream-static
+    lookups) to a stream and append the result to files at ``path``."""
+    return start_stream(stream.transform(transform), path, checkpoint, trigger)
+
+
 def start_batches(
     df: DataFrame,
     process: Callable[[DataFrame, int], None],
@@ -119,6 +131,20 @@ def batch_sql(view: str, statement: str, outputs: BatchOutputs, name: str) -> Ca
     return process
 
 
+def stream_batch_sql(
+    stream: DataFrame,
+    view: str,
+    statement: str,
+    outputs: BatchOutputs,
+    name: str,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Run ``statement`` over each micro-batch, visible as ``view``, and
+    write each result to its own batch folder of output ``name``."""
+    return start_batches(stream, batch_sql(view, statement, outputs, name), checkpoint, trigger)
+
+
 def read_outputs(spark: SparkSession, path: str, columns: list[str], format: str = "parquet") -> DataFrame:
     """The union of all micro-batch outputs written at ``path``.
 

@@ -334,3 +334,31 @@ def test_rank_across_buckets(spark):
         later = sum(1 for k2, t2 in rows if k2 == key and t2 is not None and (t is None or t2 > t))
         expected.append((t is None, t, 1 + later))
     assert got == sorted(expected)
+
+
+def test_route_and_explode_json_array(spark):
+    from msgflow.functions.json import explode_json_array
+    from msgflow.operators.flatten import route_messages
+
+    recs = records(spark, declaration(), declaration(bizId="OTHER"), "{", declaration(msgType=" message_data"))
+    assert [r["offset"] for r in route_messages(recs, DECLARATION_ROUTE).collect()] == [0]
+    arrays = table(spark, [("a", '[{"x":1},null,"t",[2]]'), ("b", "{}"), ("c", None), ("d", "[]")], "k string, j string")
+    got = [tuple(r) for r in explode_json_array(arrays, "j", keep=["k"]).orderBy("k", "pos").collect()]
+    assert got == [("a", 0, '{"x":1}'), ("a", 1, None), ("a", 2, "t"), ("a", 3, "[2]")]
+
+
+def test_lookup_many_columns_keeps_copies(spark):
+    from msgflow.operators.relational import lookup
+
+    rows = table(spark, [("k1",), ("k2",), (None,)], "k string")
+    ref = table(spark, [("k1", "a", 1), ("k1", "a", 1), ("k1", "b", 2), (None, "z", 9)], "key string, v string, n int")
+    got = sorted((r["k"] or "", r["value"] or "", r["n"] or 0) for r in lookup(rows, ["k"], ref, ["key"], {"v": "value", "n": "n"}).collect())
+    assert got == [("", "", 0), ("k1", "a", 1), ("k1", "a", 1), ("k1", "b", 2), ("k2", "", 0)]
+
+
+def test_rows_to_json(spark):
+    from msgflow.functions.json import rows_to_json, rows_to_json_defaults
+
+    df = table(spark, [("x", None, None)], "a string, b string, n int")
+    assert rows_to_json(df).first()["value"] == '{"a":"x","b":null,"n":null}'
+    assert rows_to_json_defaults(df).first()["json"] == '{"a":"x","b":"","n":0}'

@@ -114,17 +114,29 @@ def test_publish_stream_writes_every_row(spark, small, run_dir):
 
 def test_batch_sql_runs_per_micro_batch(spark, small, tmp_path, run_dir):
     from msgflow.sources.topics import stream_topic
-    from msgflow.streaming.runner import BatchOutputs, batch_sql, drain, read_outputs, start_batches
+    from msgflow.streaming.runner import BatchOutputs, drain, read_outputs, stream_batch_sql
 
     topic_dir = tmp_path / "metrics"
     topic_dir.mkdir()
     write_parts(small, "metric_msgs", topic_dir, parts=3, first=3)
     stream = stream_topic(spark, Topic.files(str(topic_dir)), starting="earliest", max_per_trigger=1)
     outputs = BatchOutputs(f"{run_dir}/out")
-    process = batch_sql("batch", "SELECT `partition`, count(*) AS n FROM batch GROUP BY `partition`", outputs, "counts")
-    drain(start_batches(stream, process, f"{run_dir}/checkpoint", trigger="1 second"))
+    statement = "SELECT `partition`, count(*) AS n FROM batch GROUP BY `partition`"
+    drain(stream_batch_sql(stream, "batch", statement, outputs, "counts", f"{run_dir}/checkpoint", trigger="1 second"))
     counts = spark.read.parquet(outputs.path("counts"))
     # One file per micro-batch, so three batches, each grouped on its own.
     assert counts.select("batch_id").distinct().count() == 3
     total = sum(r["n"] for r in read_outputs(spark, outputs.path("counts"), ["partition", "n"]).collect())
     assert total == spark.read.parquet(f"{small}/metric_msgs.parquet").count()
+
+
+def test_stream_transform(spark, small, run_dir):
+    from msgflow.plans.messages import METRICS, parse_records
+    from msgflow.sources.topics import stream_topic
+    from msgflow.streaming.runner import drain, read_outputs, stream_transform
+
+    stream = stream_topic(spark, Topic.files(f"{small}/metric_msgs.parquet"), starting="earliest")
+    query = stream_transform(stream, lambda s: parse_records(s, METRICS), f"{run_dir}/rows", f"{run_dir}/ck", "1 second")
+    drain(query)
+    streamed = read_outputs(spark, f"{run_dir}/rows", METRICS.columns)
+    assert as_multiset(rows(streamed)) == as_multiset(rows(messages.parse_metrics(spark, small)))
