@@ -340,22 +340,26 @@ def _stream_dirs(spark: SparkSession, name: str, run_dir: str | None) -> str:
     return run_dir or new_run_dir(spark, name)
 
 
-def validate_declarations_stream(
+RECORD_DDL = "topic string, partition int, offset bigint, timestamp timestamp, value string"
+
+
+def run_validation_stream(
     spark: SparkSession,
     folder: str,
     run_dir: str | None = None,
     trigger: str = "5 seconds",
     starting: str = "earliest",
     catalog: Catalog | None = None,
-) -> DataFrame:
-    """The flagship checks on the declaration topic, micro-batch by
-    micro-batch, until the topic is drained.
+) -> BatchOutputs:
+    """Run the flagship checks on the declaration topic, micro-batch by
+    micro-batch, until the topic is drained; returns the outputs written.
 
     Each batch is parsed once (cached for the batch), its routed units are
-    checked against reference tables read afresh for that batch, and its
-    rows and quarantined records are written to per-batch folders under
+    checked against reference tables read afresh for that batch and cut down
+    to the batch's keys, and its check rows (output ``rows``) and set-aside
+    records (output ``quarantine``) are written to per-batch folders under
     ``run_dir``. Running again with the same ``run_dir`` resumes from the
-    checkpoint. Returns the union of all batch outputs.
+    checkpoint.
     """
     cat = _catalog(spark, folder, catalog)
     root = _stream_dirs(spark, "validate_declarations_stream", run_dir)
@@ -375,9 +379,36 @@ def validate_declarations_stream(
 
     stream = stream_topic(spark, cat.topic(DECLARATIONS), starting=starting)
     drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
+    return outputs
+
+
+def validate_declarations_stream(
+    spark: SparkSession,
+    folder: str,
+    run_dir: str | None = None,
+    trigger: str = "5 seconds",
+    starting: str = "earliest",
+    catalog: Catalog | None = None,
+) -> DataFrame:
+    """The flagship streaming job; returns the union of all batches' check rows."""
+    outputs = run_validation_stream(spark, folder, run_dir, trigger, starting, catalog)
     return read_outputs(spark, outputs.path("rows"), checks.UNIT_COLUMNS + checks.CHECK_COLUMNS)
 
 
+def declaration_stream_quarantine(
+    spark: SparkSession,
+    folder: str,
+    run_dir: str | None = None,
+    trigger: str = "5 seconds",
+    starting: str = "earliest",
+    catalog: Catalog | None = None,
+) -> DataFrame:
+    """The records the flagship stream set aside (malformed, or routed but
+    impossible to flatten), as written batch by batch."""
+    outputs = run_validation_stream(spark, folder, run_dir, trigger, starting, catalog)
+    return read_outputs(spark, outputs.path("quarantine"), RECORD_COLUMNS, empty_schema=RECORD_DDL)
+
+
 def publish_validations(
     spark: SparkSession,
     folder: str,

@@ -145,18 +145,24 @@ def stream_batch_sql(
     return start_batches(stream, batch_sql(view, statement, outputs, name), checkpoint, trigger)
 
 
-def read_outputs(spark: SparkSession, path: str, columns: list[str], format: str = "parquet") -> DataFrame:
+def read_outputs(
+    spark: SparkSession,
+    path: str,
+    columns: list[str],
+    format: str = "parquet",
+    empty_schema: str | None = None,
+) -> DataFrame:
     """The union of all micro-batch outputs written at ``path``.
 
     Works for both :func:`start_stream` folders and :class:`BatchOutputs`
     folders; only committed files are read. An output that no batch wrote
-    yet reads as empty.
+    yet reads as empty, with ``empty_schema`` (DDL) or text columns.
     """
     try:
         df = spark.read.format(format).load(path)
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], _empty_schema(columns))
+            return spark.createDataFrame([], empty_schema or _empty_schema(columns))
         raise
     return df.select(*columns)
 

@@ -140,3 +140,10 @@ def test_stream_transform(spark, small, run_dir):
     drain(query)
     streamed = read_outputs(spark, f"{run_dir}/rows", METRICS.columns)
     assert as_multiset(rows(streamed)) == as_multiset(rows(messages.parse_metrics(spark, small)))
+
+
+def test_stream_quarantine_equals_batch_quarantine(spark, small):
+    streamed = declarations.declaration_stream_quarantine(spark, small, trigger="1 second")
+    batch = declarations.quarantine_bad_declarations(spark, small)
+    assert as_multiset(rows(streamed)) == as_multiset(rows(batch))
+    assert streamed.columns == batch.columns
