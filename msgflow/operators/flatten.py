@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +98,7 @@ def parse_messages(
     text_col = F.col(TEXT)
     is_object = msg.isNotNull() & ends_as_object(text_col) & (msg[CORRUPT].isNull() | _is_json_object(text_col))
     routed = route.condition(msg) if route else F.lit(True)
-    usable = _valid(msg, layout.tree(), set(layout.required)) if layout.strict else F.lit(True)
+    usable = F.expr(_valid(_quote(MESSAGE), layout.tree(), set(layout.required))) if layout.strict else F.lit(True)
     status = (
         F.when(~is_object, F.lit(MALFORMED))
         .when(~routed, F.lit(UNROUTED))
@@ -109,33 +108,35 @@ def parse_messages(
     return staged.withColumn(STATUS, status)
 
 
-def _valid(col: Column, node: Node, required: set[str]) -> Column:
-    """True when every array under ``node`` is present with no null element
-    and every required object is present."""
-    conds: list[Column] = []
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _valid(ref: str, node: Node, required: set[str], depth: int = 0) -> str:
+    """SQL condition, true when every array under ``node`` is present with no
+    null element and every required object is present.
+
+    Written as one SQL expression (nested ``forall`` lambdas) so the whole
+    check is built in one step rather than node by node.
+    """
+    conds: list[str] = []
     for key, child in node.children.items():
-        sub = col[key]
+        sub = f"{ref}.{_quote(key)}"
         if child.kind == "array":
-            conds.append(
-                F.coalesce(
-                    F.forall(sub, _element_check(child, required)),
-                    F.lit(False),
-                )
-            )
+            var = f"x{depth}"
+            inner = _valid(var, child, required, depth + 1)
+            conds.append(f"coalesce(forall({sub}, {var} -> {var} IS NOT NULL AND {inner}), false)")
         elif child.kind == "object":
-            inner = _valid(sub, child, required)
+            inner = _valid(sub, child, required, depth)
             if child.path in required:
-                conds.append(sub.isNotNull() & inner)
+                conds.append(f"({sub} IS NOT NULL AND {inner})")
             elif _has_arrays(child):
-                conds.append(sub.isNull() | inner)
-    return reduce(lambda a, b: a & b, conds, F.lit(True))
-
-
-def _element_check(node: Node, required: set[str]):
-    def check(element: Column) -> Column:
-        return element.isNotNull() & _valid(element, node, required)
-
-    return check
+                conds.append(f"({sub} IS NULL OR {inner})")
+    return "(" + " AND ".join(conds) + ")" if conds else "true"
 
 
 def _has_arrays(node: Node) -> bool:
@@ -146,7 +147,8 @@ def unnest(parsed: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataF
     """Explode the parsed messages into one row per innermost combination.
 
     Leaves are projected as soon as their object is reached, so each explode
-    carries only the columns still needed.
+    carries only the columns still needed. Projections are written as SQL
+    expressions, one call per step.
     """
     tree = layout.tree()
     leaf_slots: dict[str, list[int]] = {}
@@ -154,17 +156,18 @@ def unnest(parsed: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataF
         leaf_slots.setdefault(leaf.path, []).append(i)
     counter = itertools.count()
     live = list(keep) + [MESSAGE]
-    df = parsed.select(*live)
+    df = parsed.selectExpr(*[_quote(c) for c in live])
     work: list[tuple[str, Node]] = [(MESSAGE, tree)]
     while work:
         name, node = work.pop(0)
-        exprs: list[Column] = []
+        exprs: list[str] = []
         names: list[str] = []
-        arrays: list[tuple[Column, Node]] = []
-        _collect(F.col(name), node, leaf_slots, exprs, names, arrays)
+        arrays: list[tuple[str, Node]] = []
+        _collect(_quote(name), node, leaf_slots, exprs, names, arrays)
         live.remove(name)
+        carried = [_quote(c) for c in live]
         if not arrays:
-            df = df.select(*live, *exprs)
+            df = df.selectExpr(*carried, *exprs)
             live += names
             continue
         # The leaves of this object and the explode of its first array share
@@ -172,34 +175,36 @@ def unnest(parsed: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataF
         siblings: list[tuple[str, Node]] = []
         for array, child in arrays[1:]:
             array_name = f"_a{next(counter)}"
-            exprs.append(array.alias(array_name))
+            exprs.append(f"{array} AS {_quote(array_name)}")
             names.append(array_name)
             siblings.append((array_name, child))
         element_name = f"_e{next(counter)}"
-        df = df.select(*live, *exprs, F.explode(arrays[0][0]).alias(element_name))
+        df = df.selectExpr(*carried, *exprs, f"explode({arrays[0][0]}) AS {_quote(element_name)}")
         live += names + [element_name]
         work.append((element_name, arrays[0][1]))
         for array_name, child in siblings:
             element_name = f"_e{next(counter)}"
             live.remove(array_name)
-            df = df.select(*live, F.explode(F.col(array_name)).alias(element_name))
+            df = df.selectExpr(
+                *[_quote(c) for c in live], f"explode({_quote(array_name)}) AS {_quote(element_name)}"
+            )
             live.append(element_name)
             work.append((element_name, child))
     out = []
     for i, leaf in enumerate(layout.leaves):
-        col = F.col(f"_l{i}")
+        value = _quote(f"_l{i}")
         if leaf.default is not None:
-            col = F.coalesce(col, F.lit(leaf.default))
-        out.append(col.alias(leaf.name))
-    return df.select(*keep, *out)
+            value = f"coalesce({value}, {_literal(leaf.default)})"
+        out.append(f"{value} AS {_quote(leaf.name)}")
+    return df.selectExpr(*[_quote(c) for c in keep], *out)
 
 
-def _collect(col, node, leaf_slots, exprs, names, arrays) -> None:
+def _collect(ref: str, node: Node, leaf_slots, exprs: list[str], names: list[str], arrays) -> None:
     for key, child in node.children.items():
-        sub = col[key]
+        sub = f"{ref}.{_quote(key)}"
         if child.kind == "leaf":
             for i in leaf_slots.get(child.path, []):
-                exprs.append(sub.alias(f"_l{i}"))
+                exprs.append(f"{sub} AS {_quote(f'_l{i}')}")
                 names.append(f"_l{i}")
         elif child.kind == "object":
             _collect(sub, child, leaf_slots, exprs, names, arrays)
