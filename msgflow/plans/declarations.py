@@ -350,6 +350,7 @@ def run_validation_stream(
     trigger: str = "5 seconds",
     starting: str = "earliest",
     catalog: Catalog | None = None,
+    max_per_trigger: int | None = None,
 ) -> BatchOutputs:
     """Run the flagship checks on the declaration topic, micro-batch by
     micro-batch, until the topic is drained; returns the outputs written.
@@ -359,7 +360,8 @@ def run_validation_stream(
     to the batch's keys, and its check rows (output ``rows``) and set-aside
     records (output ``quarantine``) are written to per-batch folders under
     ``run_dir``. Running again with the same ``run_dir`` resumes from the
-    checkpoint.
+    checkpoint. ``max_per_trigger`` bounds a batch (offsets for Kafka, files
+    for record files) so that each one finishes within the trigger interval.
     """
     cat = _catalog(spark, folder, catalog)
     root = _stream_dirs(spark, "validate_declarations_stream", run_dir)
@@ -377,7 +379,7 @@ def run_validation_stream(
         finally:
             parsed.unpersist()
 
-    stream = stream_topic(spark, cat.topic(DECLARATIONS), starting=starting)
+    stream = stream_topic(spark, cat.topic(DECLARATIONS), starting=starting, max_per_trigger=max_per_trigger)
     drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
     return outputs
 
@@ -389,9 +391,10 @@ def validate_declarations_stream(
     trigger: str = "5 seconds",
     starting: str = "earliest",
     catalog: Catalog | None = None,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """The flagship streaming job; returns the union of all batches' check rows."""
-    outputs = run_validation_stream(spark, folder, run_dir, trigger, starting, catalog)
+    outputs = run_validation_stream(spark, folder, run_dir, trigger, starting, catalog, max_per_trigger)
     return read_outputs(spark, outputs.path("rows"), checks.UNIT_COLUMNS + checks.CHECK_COLUMNS)
 
 

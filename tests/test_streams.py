@@ -147,3 +147,16 @@ def test_stream_quarantine_equals_batch_quarantine(spark, small):
     batch = declarations.quarantine_bad_declarations(spark, small)
     assert as_multiset(rows(streamed)) == as_multiset(rows(batch))
     assert streamed.columns == batch.columns
+
+
+def test_bounded_batches_give_the_same_rows(spark, small, tmp_path):
+    topic_dir = tmp_path / "topic"
+    topic_dir.mkdir()
+    write_parts(small, "declaration_msgs", topic_dir, parts=3, first=3)
+    catalog = Catalog(spark, small, topics={"declaration_msgs": Topic.files(str(topic_dir))})
+    run = new_run_dir(spark, "bounded")
+    streamed = declarations.validate_declarations_stream(
+        spark, small, run_dir=run, trigger="1 second", catalog=catalog, max_per_trigger=1
+    )
+    assert spark.read.parquet(f"{run}/out/rows").select("batch_id").distinct().count() == 3
+    assert as_multiset(rows(streamed)) == as_multiset(rows(declarations.validate_declarations(spark, small)))
