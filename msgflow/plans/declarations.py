@@ -516,3 +516,38 @@ def summarize_validations(validated: DataFrame) -> DataFrame:
 def validation_summary(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Check outcomes of the flagship job counted per vessel and voyage."""
     return summarize_validations(validate_declarations(spark, folder, catalog))
+
+
+# Jobs that take a session and a table folder.
+JOBS = (
+    "decode_declaration_records",
+    "read_declaration_range",
+    "route_declarations",
+    "extract_envelope_fields",
+    "explode_parse_data",
+    "declaration_head_paths",
+    "flatten_declarations",
+    "quarantine_bad_declarations",
+    "declaration_file_times",
+    "pack_units_json",
+    "declaration_report",
+    "check_certificate",
+    "check_clearance",
+    "resolve_cargo_declaration",
+    "check_approval",
+    "validate_declarations",
+    "check_quantities",
+    "validate_declarations_with_quantities",
+    "declared_unit_totals",
+    "certificate_partition_totals",
+    "rank_receipts_by_recency",
+    "latest_approval_receipts",
+    "preview_validations",
+    "validations_json_defaults",
+    "publish_keyed_declarations",
+    "validate_declarations_stream",
+    "declaration_stream_quarantine",
+    "publish_validations",
+    "publish_certificate_checks",
+    "validation_summary",
+)

@@ -85,3 +85,11 @@ def unwrap_change_events(spark: SparkSession, folder: str, catalog: Catalog | No
     """Table-change envelopes with the vessel fields of the changed row."""
     records = scan_topic(spark, _catalog(spark, folder, catalog).topic(CHANGE_TOPIC))
     return unwrap_changes(records)
+
+
+# Jobs that take a session and a table folder.
+JOBS = (
+    "parse_metrics",
+    "parse_metrics_stream",
+    "unwrap_change_events",
+)

@@ -41,3 +41,9 @@ def rejection_summary(spark: SparkSession, folder: str, catalog: Catalog | None
         for name, (layout, route) in CHECKED_TOPICS.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Jobs that take a session and a table folder.
+JOBS = (
+    "rejection_summary",
+)

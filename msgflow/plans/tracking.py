@@ -87,3 +87,12 @@ def tabulate_tracking_stream(
     stream = stream_topic(spark, cat.topic(TRACKING_TOPIC), starting="earliest")
     drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
     return spark.read.option("mergeSchema", "true").parquet(outputs.path("tables"))
+
+
+# Jobs that take a session and a table folder.
+JOBS = (
+    "flatten_tracking_events",
+    "quarantine_bad_tracking_events",
+    "flatten_tracking_stream",
+    "tabulate_tracking_stream",
+)

@@ -86,3 +86,14 @@ def publish_text_lines(
     if target.is_kafka:
         return lines.select("value")
     return _published(spark, target, ["value"])
+
+
+# Jobs that take a session and a table folder.
+JOBS = (
+    "flatten_user_actions",
+    "split_bracketed_parts",
+    "scan_delimited_people",
+    "list_users",
+    "publish_users_json",
+    "publish_text_lines",
+)

@@ -362,3 +362,12 @@ def test_rows_to_json(spark):
     df = table(spark, [("x", None, None)], "a string, b string, n int")
     assert rows_to_json(df).first()["value"] == '{"a":"x","b":null,"n":null}'
     assert rows_to_json_defaults(df).first()["json"] == '{"a":"x","b":"","n":0}'
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    from msgflow.cli import jobs, main
+
+    assert {"validate_declarations", "list_users", "flatten_receipts"} <= set(jobs())
+    out = tmp_path / "users"
+    assert main(["list_users", "--tables", f"{data_root}/sf0.001", "--output", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == spark.read.parquet(f"{data_root}/sf0.001/user_info.parquet").count()
