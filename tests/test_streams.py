@@ -160,3 +160,18 @@ def test_bounded_batches_give_the_same_rows(spark, small, tmp_path):
     )
     assert spark.read.parquet(f"{run}/out/rows").select("batch_id").distinct().count() == 3
     assert as_multiset(rows(streamed)) == as_multiset(rows(declarations.validate_declarations(spark, small)))
+
+
+@pytest.mark.parametrize(
+    "stream_job,batch_job",
+    [
+        (declarations.validate_declarations_stream, declarations.validate_declarations),
+        (declarations.declaration_stream_quarantine, declarations.quarantine_bad_declarations),
+        (receipts.flatten_receipts_stream, receipts.flatten_receipts),
+        (tracking.flatten_tracking_stream, tracking.flatten_tracking_events),
+    ],
+)
+def test_streams_on_odd_rows(spark, data_root, stream_job, batch_job):
+    odd = f"{data_root}/odd"
+    streamed = stream_job(spark, odd, trigger="1 second")
+    assert as_multiset(rows(streamed)) == as_multiset(rows(batch_job(spark, odd)))
