@@ -22,9 +22,11 @@ from msgflow.operators.relational import (
     expand_flag,
     flag,
     latest_per_key,
+    lookup,
     lookup_value,
     rank_by_recency,
     reduce_and,
+    replay_copies,
     with_lookup_keys,
 )
 
@@ -144,20 +146,24 @@ def validate_declarations(
     if narrow:
         certificates = narrowed(certificates, CERTIFICATE_KEYS, units, UNIT_KEYS)
         schedule = narrowed(schedule, ["CONTAIN_CERT", "CTN_NO"], units, UNIT_KEYS)
-    keyed, lookup = with_lookup_keys(units, UNIT_KEYS, "unit")
+    keyed, unit_keys = with_lookup_keys(units, UNIT_KEYS, "unit")
     counted = attach_flag_counts(
-        keyed, UNIT_KEYS, certificates, CERTIFICATE_KEYS, has_filed_document(), "cert", lookup
+        keyed, UNIT_KEYS, certificates, CERTIFICATE_KEYS, has_filed_document(), "cert", unit_keys
     )
-    counted = attach_flag_counts(counted, UNIT_KEYS, schedule, SCHEDULE_KEYS, clearance_passed(), "clear", lookup)
-    counted = counted.drop(*lookup)
+    counted = attach_flag_counts(counted, UNIT_KEYS, schedule, SCHEDULE_KEYS, clearance_passed(), "clear", unit_keys)
+    counted = counted.drop(*unit_keys)
     by_number = narrowed(receipts, ["AA_RCP_NO"], units, ["vesselDeclarationPreNo"]) if narrow else receipts
-    resolved = resolve_cargo_declaration(counted, by_number)
+    # Repeated receipt rows are kept as a count and replayed with the flags
+    # at the end, so the approval lookup shuffles each unit row once.
+    resolved = lookup(
+        counted, ["vesselDeclarationPreNo"], by_number, ["AA_RCP_NO"], {"ORG_MSG_NO": "ORG_MSG_NO"}, "rcpt", replay=False
+    )
     # Narrowed by declaration number, not receipt number, so that the newest
     # decided receipt is chosen among all receipts of that declaration.
     by_declaration = narrowed(receipts, ["ORG_MSG_NO"], by_number, ["ORG_MSG_NO"]) if narrow else receipts
     approved = attach_counts(resolved, ["ORG_MSG_NO"], latest_decision_counts(by_declaration), "appr")
     out = expand_flag(expand_flag(expand_flag(approved, "cert", "res_1"), "clear", "res_2"), "appr", "res_3")
-    return out.select(*UNIT_COLUMNS, *CHECK_COLUMNS, *extra)
+    return replay_copies(out, "rcpt").select(*UNIT_COLUMNS, *CHECK_COLUMNS, *extra)
 
 
 def latest_approval_receipts(receipts: DataFrame) -> DataFrame:

@@ -176,6 +176,7 @@ def lookup(
     table_keys: Sequence[str],
     columns: Mapping[str, str] | Sequence[str],
     name: str = "lookup",
+    replay: bool = True,
 ) -> DataFrame:
     """Left join of ``rows`` to a reference table on exact keys, adding the
     table's ``columns`` (a list, or a mapping of table column to output
@@ -184,7 +185,9 @@ def lookup(
 
     The table is reduced to one row per distinct (key, values) with its
     count before the join, and the copies are replayed after it, so a
-    repeated reference row never multiplies rows ahead of the shuffle.
+    repeated reference row never multiplies rows ahead of the shuffle. With
+    ``replay=False`` the copies are not replayed; the count is kept in
+    ``<name>_c`` (1 without a match) for :func:`replay_copies` later.
     """
     outputs = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
     counts = (
@@ -200,12 +203,19 @@ def lookup(
         [keyed[k].isNotNull() for k in keys] + [keyed[lk] == counts[f"{name}_r{i}"] for i, lk in enumerate(made)]
     )
     joined = keyed.join(counts, cond, "left")
-    copies = F.coalesce(F.col(f"{name}_c"), F.lit(1)).cast("int")
-    return joined.select(
+    kept = joined.select(
         *[F.col(c) for c in rows.columns],
         *[F.col(f"{name}_v{i}").alias(out) for i, out in enumerate(outputs.values())],
-        F.explode(F.array_repeat(F.lit(0), copies)).alias(f"{name}_copy"),
-    ).drop(f"{name}_copy")
+        F.coalesce(F.col(f"{name}_c"), F.lit(1)).alias(f"{name}_c"),
+    )
+    return replay_copies(kept, name) if replay else kept
+
+
+def replay_copies(df: DataFrame, name: str) -> DataFrame:
+    """Repeat each row ``<name>_c`` times and drop the count."""
+    cols = [c for c in df.columns if c != f"{name}_c"]
+    repeat = F.explode(F.array_repeat(F.lit(0), F.col(f"{name}_c").cast("int"))).alias(f"{name}_copy")
+    return df.select(*cols, repeat).drop(f"{name}_copy")
 
 
 def lookup_value(
