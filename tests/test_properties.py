@@ -106,3 +106,46 @@ def test_declaration_flatten_matches_nested_loops(spark, values):
     assert brute.as_multiset(got) == brute.as_multiset(brute.flatten_declarations(plain))
     set_aside = sorted(r["offset"] for r in quarantine(records, DECLARATION_UNITS, DECLARATION_ROUTE).collect())
     assert set_aside == sorted(r[2] for r in brute.quarantine_declarations(plain))
+
+
+keys = st.sampled_from(["A", "B", "C", None])
+statuses = st.sampled_from(["1", "2", "3", None])
+times = st.sampled_from([None, 1, 2, 3])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    units=st.lists(st.tuples(keys, keys, keys), min_size=1, max_size=8),
+    certs=st.lists(st.tuples(keys, keys, st.sampled_from(["f", "", None])), max_size=8),
+    schedule=st.lists(st.tuples(keys, keys, st.sampled_from(["0", "1", None])), max_size=8),
+    receipts=st.lists(st.tuples(keys, keys, statuses, times), max_size=10),
+    narrow=st.booleans(),
+)
+def test_checks_match_plain_left_joins(spark, units, certs, schedule, receipts, narrow):
+    from datetime import datetime
+
+    from msgflow.operators import checks
+
+    # Made-up units: only the certificate, container and audit numbers vary.
+    unit_rows = []
+    for i, (cert, ctn, audit) in enumerate(units):
+        row = [f"m{i}"] + [None] * 21
+        row[15], row[16], row[18] = audit, ctn, cert
+        unit_rows.append(tuple(row))
+    unit_df = spark.createDataFrame(unit_rows, ", ".join(f"{c} string" for c in brute.UNIT_COLUMNS))
+    cert_df = spark.createDataFrame(certs, "CTNR_PACKING_CERT_NO string, CTNR_NO string, FILE_NAME string")
+    sched_df = spark.createDataFrame(schedule, "CONTAIN_CERT string, CTN_NO string, CHECK_STATE string")
+    receipt_rows = [
+        (org, no, status, None if t is None else datetime(2026, 1, t), None) for org, no, status, t in receipts
+    ]
+    receipt_df = spark.createDataFrame(
+        receipt_rows, "ORG_MSG_NO string, AA_RCP_NO string, RCP_DESC string, CREATE_TIME timestamp, FILE_CREATE_TIME string"
+    )
+    got = [tuple(r) for r in checks.validate_declarations(unit_df, cert_df, sched_df, receipt_df, narrow=narrow).collect()]
+    expected = brute.validate(
+        unit_rows,
+        [dict(zip(["CTNR_PACKING_CERT_NO", "CTNR_NO", "FILE_NAME"], c)) for c in certs],
+        [dict(zip(["CONTAIN_CERT", "CTN_NO", "CHECK_STATE"], c)) for c in schedule],
+        [dict(zip(["ORG_MSG_NO", "AA_RCP_NO", "RCP_DESC", "CREATE_TIME", "FILE_CREATE_TIME"], r)) for r in receipt_rows],
+    )
+    assert brute.as_multiset(got) == brute.as_multiset(expected)
