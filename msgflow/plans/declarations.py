@@ -40,7 +40,7 @@ from msgflow.session import new_run_dir
 from msgflow.sinks.topics import messages_of_rows, publish_keyed, write_messages
 from msgflow.sources.tables import Catalog
 from msgflow.sources.topics import Topic, decode_records, scan_topic, stream_topic, topic_table
-from msgflow.streaming.runner import BatchOutputs, drain, read_outputs, start_batches
+from msgflow.streaming.runner import BatchOutputs, drain, start_batches
 
 DECLARATIONS = "declaration_msgs"
 CERTIFICATES = "packing_certs"
@@ -376,6 +376,7 @@ def run_validation_stream(
             )
             outputs.write("rows", checked, batch_id)
             outputs.write("quarantine", rejected(parsed).select(*RECORD_COLUMNS), batch_id)
+            outputs.commit(batch_id)
         finally:
             parsed.unpersist()
 
@@ -395,7 +396,7 @@ def validate_declarations_stream(
 ) -> DataFrame:
     """The flagship streaming job; returns the union of all batches' check rows."""
     outputs = run_validation_stream(spark, folder, run_dir, trigger, starting, catalog, max_per_trigger)
-    return read_outputs(spark, outputs.path("rows"), checks.UNIT_COLUMNS + checks.CHECK_COLUMNS)
+    return outputs.read(spark, "rows", checks.UNIT_COLUMNS + checks.CHECK_COLUMNS)
 
 
 def declaration_stream_quarantine(
@@ -409,7 +410,7 @@ def declaration_stream_quarantine(
     """The records the flagship stream set aside (malformed, or routed but
     impossible to flatten), as written batch by batch."""
     outputs = run_validation_stream(spark, folder, run_dir, trigger, starting, catalog)
-    return read_outputs(spark, outputs.path("quarantine"), RECORD_COLUMNS, empty_schema=RECORD_DDL)
+    return outputs.read(spark, "quarantine", RECORD_COLUMNS, empty_schema=RECORD_DDL)
 
 
 def publish_validations(
@@ -443,6 +444,7 @@ def publish_validations(
                 write_messages(messages, target)
             else:
                 outputs.write("messages", messages, batch_id)
+                outputs.commit(batch_id)
         finally:
             parsed.unpersist()
 
@@ -450,7 +452,7 @@ def publish_validations(
     drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
     if target.is_kafka:
         return spark.createDataFrame([], "key string, value string")
-    return read_outputs(spark, outputs.path("messages"), ["key", "value"])
+    return outputs.read(spark, "messages", ["key", "value"], empty_schema="key string, value string")
 
 
 def publish_certificate_checks(
@@ -486,6 +488,7 @@ def publish_certificate_checks(
                 write_messages(messages, target)
             else:
                 outputs.write("messages", messages, batch_id)
+                outputs.commit(batch_id)
         finally:
             parsed.unpersist()
 
@@ -493,7 +496,7 @@ def publish_certificate_checks(
     drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
     if target.is_kafka:
         return spark.createDataFrame([], "key string, value string")
-    return read_outputs(spark, outputs.path("messages"), ["key", "value"])
+    return outputs.read(spark, "messages", ["key", "value"], empty_schema="key string, value string")
 
 
 # -- reports -------------------------------------------------------------------

@@ -15,7 +15,7 @@ from msgflow.operators.relational import collect_json, lookup_value, reduce_and
 from msgflow.session import new_run_dir
 from msgflow.sources.tables import Catalog
 from msgflow.sources.topics import scan_topic, stream_topic
-from msgflow.streaming.runner import BatchOutputs, drain, read_outputs, start_batches
+from msgflow.streaming.runner import BatchOutputs, drain, start_batches
 
 RECEIPT_TOPIC = "receipt_msgs"
 RECEIPT_TABLE = "danack_receipts"
@@ -148,12 +148,13 @@ def _flatten_stream(
         try:
             outputs.write("rows", unnest(parsed.where(F.col(STATUS) == OK), layout), batch_id)
             outputs.write("quarantine", rejected(parsed).select(*RECORD_COLUMNS), batch_id)
+            outputs.commit(batch_id)
         finally:
             parsed.unpersist()
 
     stream = stream_topic(spark, cat.topic(RECEIPT_TOPIC), starting="earliest")
     drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    return read_outputs(spark, outputs.path("rows"), layout.columns)
+    return outputs.read(spark, "rows", layout.columns)
 
 
 def flatten_receipt_appendices_stream(
@@ -192,29 +193,10 @@ def group_receipts_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         grouped = group_units(flatten(batch, RECEIPTS), cat.table(RECEIPT_TABLE))
         outputs.write("groups", grouped, batch_id)
+        outputs.commit(batch_id)
 
     stream = stream_topic(spark, cat.topic(RECEIPT_TOPIC), starting="earliest")
     drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    path = outputs.path("groups")
-    try:
-        return spark.read.parquet(path).select("batch_id", "RecId8", "values")
-    except Exception:
-        return spark.createDataFrame([], "batch_id int, RecId8 string, `values` array<string>")
-
-
-# Jobs that take a session and a table folder.
-JOBS = (
-    "flatten_receipt_appendices",
-    "flatten_receipt_cargo",
-    "flatten_receipts",
-    "flatten_receipt_documents",
-    "quarantine_bad_receipts",
-    "match_receipt_file_times",
-    "group_receipts",
-    "bills_with_vessel",
-    "match_bills",
-    "flatten_receipt_appendices_stream",
-    "flatten_receipt_cargo_stream",
-    "flatten_receipts_stream",
-    "group_receipts_stream",
-)
+    return outputs.read(
+        spark, "groups", ["batch_id", "RecId8", "values"], empty_schema="batch_id int, RecId8 string, `values` array<string>"
+    )

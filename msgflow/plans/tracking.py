@@ -10,7 +10,7 @@ from msgflow.operators.layouts import TRACKING_EVENTS
 from msgflow.session import new_run_dir
 from msgflow.sources.tables import Catalog
 from msgflow.sources.topics import scan_topic, stream_topic
-from msgflow.streaming.runner import BatchOutputs, drain, read_outputs, start_batches
+from msgflow.streaming.runner import BatchOutputs, drain, start_batches
 
 TRACKING_TOPIC = "tracking_msgs"
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
@@ -46,12 +46,13 @@ def flatten_tracking_stream(
         try:
             outputs.write("rows", unnest(parsed.where(F.col(STATUS) == OK), TRACKING_EVENTS), batch_id)
             outputs.write("quarantine", rejected(parsed).select(*RECORD_COLUMNS), batch_id)
+            outputs.commit(batch_id)
         finally:
             parsed.unpersist()
 
     stream = stream_topic(spark, cat.topic(TRACKING_TOPIC), starting="earliest")
     drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    return read_outputs(spark, outputs.path("rows"), TRACKING_EVENTS.columns)
+    return outputs.read(spark, "rows", TRACKING_EVENTS.columns)
 
 
 def infer_and_tabulate(batch: DataFrame, column: str = "value") -> DataFrame:
@@ -83,10 +84,11 @@ def tabulate_tracking_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         outputs.write("tables", infer_and_tabulate(batch), batch_id)
+        outputs.commit(batch_id)
 
     stream = stream_topic(spark, cat.topic(TRACKING_TOPIC), starting="earliest")
     drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    return spark.read.option("mergeSchema", "true").parquet(outputs.path("tables"))
+    return outputs.read(spark, "tables", merge_schema=True, empty_schema="batch_id int")
 
 
 # Jobs that take a session and a table folder.

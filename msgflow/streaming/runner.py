@@ -8,8 +8,9 @@ Two ways to run a stream:
 - :func:`start_batches` for work that must be redone per micro-batch, such as
   reading the reference tables afresh or grouping within one batch. The
   batch function writes through :class:`BatchOutputs`, which puts each
-  batch in its own folder and overwrites it on a replay, so a restart after a
-  failure neither loses nor repeats rows.
+  attempt at a batch in its own folder and reads back exactly one committed
+  attempt per batch, so a restart after a failure neither loses nor repeats
+  rows.
 
 Offsets live in the checkpoint folder; on a restart the query resumes after
 the last committed micro-batch, and a first run starts where the source says.
@@ -17,6 +18,7 @@ the last committed micro-batch, and a first run starts where the source says.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ from msgflow.sources.topics import spread
 
 DEFAULT_TRIGGER = "5 seconds"
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def start_stream(
@@ -97,23 +100,74 @@ def drain(query: StreamingQuery) -> None:
 
 
 class BatchOutputs:
-    """Idempotent per-batch outputs under one folder.
-
-    ``write(name, df, batch_id)`` stores the rows of output ``name`` for that
-    batch in ``<root>/<name>/batch_id=<id>``, replacing what an earlier,
-    interrupted attempt at the same batch wrote.
+    """Per-batch outputs under one folder that a replay can never duplicate.
+
+    Every attempt at a micro-batch writes its outputs to new folders,
+    ``<root>/<name>/batch_id=<id>/attempt=<a...>``, and :meth:`commit`
+    records the attempt in ``<root>/_commits`` once all of them are written.
+    :meth:`read` returns, for every committed batch, the rows of one
+    committed attempt. An attempt cut short by a failure is never committed
+    and never read, and nothing is ever deleted or overwritten.
     """
 
     def __init__(self, root: str, format: str = "parquet") -> None:
         self.root = root.rstrip("/")
         self.format = format
+        self._attempts: dict[int, str] = {}
+        self._spark: SparkSession | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _attempt(self, batch_id: int) -> str:
+        if batch_id not in self._attempts:
+            self._attempts[batch_id] = "a" + uuid.uuid4().hex
+        return self._attempts[batch_id]
+
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        target = f"{self.path(name)}/{BATCH_COLUMN}={batch_id}"
-        df.write.format(self.format).mode("overwrite").save(target)
+        """Write this attempt's rows of output ``name`` for ``batch_id``."""
+        target = f"{self.path(name)}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={self._attempt(batch_id)}"
+        self._spark = df.sparkSession
+        df.write.format(self.format).mode("errorifexists").save(target)
+
+    def commit(self, batch_id: int) -> None:
+        """Mark this attempt at ``batch_id`` complete; call after all writes."""
+        spark = self._spark or SparkSession.getActiveSession()
+        row = spark.createDataFrame([(batch_id, self._attempt(batch_id))], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
+        row.write.mode("append").parquet(self.commits_path)
+
+    def read(
+        self,
+        spark: SparkSession,
+        name: str,
+        columns: list[str] | None = None,
+        empty_schema: str | None = None,
+        merge_schema: bool = False,
+    ) -> DataFrame:
+        """The union over committed batches of one committed attempt each.
+
+        ``columns`` defaults to the output's own columns plus ``batch_id``;
+        an output no batch has committed yet reads as empty, with
+        ``empty_schema`` (DDL) or text columns.
+        """
+        reader = spark.read.format(self.format)
+        if merge_schema:
+            reader = reader.option("mergeSchema", "true")
+        try:
+            data = reader.load(self.path(name))
+            commits = spark.read.parquet(self.commits_path)
+        except Exception as error:
+            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+                return spark.createDataFrame([], empty_schema or _empty_schema(columns or []))
+            raise
+        chosen = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+        cond = (data[BATCH_COLUMN] == chosen[BATCH_COLUMN]) & (data[ATTEMPT_COLUMN] == chosen[ATTEMPT_COLUMN])
+        kept = data.join(chosen, cond, "left_semi")
+        return kept.select(*(columns or [c for c in data.columns if c != ATTEMPT_COLUMN]))
 
 
 def batch_sql(view: str, statement: str, outputs: BatchOutputs, name: str) -> Callable[[DataFrame, int], None]:
@@ -127,6 +181,7 @@ def batch_sql(view: str, statement: str, outputs: BatchOutputs, name: str) -> Ca
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.createOrReplaceTempView(view)
         outputs.write(name, batch.sparkSession.sql(statement), batch_id)
+        outputs.commit(batch_id)
 
     return process
 
@@ -154,8 +209,8 @@ def read_outputs(
 ) -> DataFrame:
     """The union of all micro-batch outputs written at ``path``.
 
-    Works for both :func:`start_stream` folders and :class:`BatchOutputs`
-    folders; only committed files are read. An output that no batch wrote
+    For :func:`start_stream` folders, whose file sink commits through its
+    own log; :class:`BatchOutputs` folders are read with its ``read``. An output that no batch wrote
     yet reads as empty, with ``empty_schema`` (DDL) or text columns.
     """
     try:

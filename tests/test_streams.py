@@ -114,7 +114,7 @@ def test_publish_stream_writes_every_row(spark, small, run_dir):
 
 def test_batch_sql_runs_per_micro_batch(spark, small, tmp_path, run_dir):
     from msgflow.sources.topics import stream_topic
-    from msgflow.streaming.runner import BatchOutputs, drain, read_outputs, stream_batch_sql
+    from msgflow.streaming.runner import BatchOutputs, drain, stream_batch_sql
 
     topic_dir = tmp_path / "metrics"
     topic_dir.mkdir()
@@ -126,7 +126,7 @@ def test_batch_sql_runs_per_micro_batch(spark, small, tmp_path, run_dir):
     counts = spark.read.parquet(outputs.path("counts"))
     # One file per micro-batch, so three batches, each grouped on its own.
     assert counts.select("batch_id").distinct().count() == 3
-    total = sum(r["n"] for r in read_outputs(spark, outputs.path("counts"), ["partition", "n"]).collect())
+    total = sum(r["n"] for r in outputs.read(spark, "counts", ["partition", "n"]).collect())
     assert total == spark.read.parquet(f"{small}/metric_msgs.parquet").count()
 
 
@@ -175,3 +175,26 @@ def test_streams_on_odd_rows(spark, data_root, stream_job, batch_job):
     odd = f"{data_root}/odd"
     streamed = stream_job(spark, odd, trigger="1 second")
     assert as_multiset(rows(streamed)) == as_multiset(rows(batch_job(spark, odd)))
+
+
+def test_batch_outputs_read_one_committed_attempt(spark, run_dir):
+    from msgflow.streaming.runner import BatchOutputs
+
+    def rows_of(n):
+        return spark.createDataFrame([(i,) for i in range(n)], "x int")
+
+    # A first attempt at batch 0 wrote part of its output and failed before committing.
+    failed = BatchOutputs(run_dir)
+    failed.write("out", rows_of(2), 0)
+    # Restarted: batch 0 is done again and committed, and so is batch 1.
+    again = BatchOutputs(run_dir)
+    again.write("out", rows_of(3), 0)
+    again.commit(0)
+    again.write("out", rows_of(1), 1)
+    again.commit(1)
+    # Batch 1 is replayed once more after its commit: a second complete attempt.
+    replay = BatchOutputs(run_dir)
+    replay.write("out", rows_of(1), 1)
+    replay.commit(1)
+    got = again.read(spark, "out")
+    assert sorted((r["batch_id"], r["x"]) for r in got.collect()) == [(0, 0), (0, 1), (0, 2), (1, 0)]
