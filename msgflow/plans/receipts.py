@@ -200,3 +200,21 @@ def group_receipts_stream(
     return outputs.read(
         spark, "groups", ["batch_id", "RecId8", "values"], empty_schema="batch_id int, RecId8 string, `values` array<string>"
     )
+
+
+# Jobs that take a session and a table folder.
+JOBS = (
+    "flatten_receipt_appendices",
+    "flatten_receipt_cargo",
+    "flatten_receipts",
+    "flatten_receipt_documents",
+    "quarantine_bad_receipts",
+    "match_receipt_file_times",
+    "group_receipts",
+    "bills_with_vessel",
+    "match_bills",
+    "flatten_receipt_appendices_stream",
+    "flatten_receipt_cargo_stream",
+    "flatten_receipts_stream",
+    "group_receipts_stream",
+)
