@@ -149,3 +149,40 @@ def test_checks_match_plain_left_joins(spark, units, certs, schedule, receipts,
         [dict(zip(["ORG_MSG_NO", "AA_RCP_NO", "RCP_DESC", "CREATE_TIME", "FILE_CREATE_TIME"], r)) for r in receipt_rows],
     )
     assert brute.as_multiset(got) == brute.as_multiset(expected)
+
+
+header = st.one_of(obj(traceId=text, appName=text, ip=text, sysTime=text), st.none(), st.just("not an object"))
+event = obj(
+    txnType=st.one_of(st.integers(0, 9), text),
+    txnCode=text,
+    event=st.integers(0, 9),
+    event_track=text,
+    subEvent=text,
+    extend=st.one_of(st.none(), st.fixed_dictionaries({"page": text, "ms": st.integers(0, 9999)})),
+)
+body = st.one_of(array(event), array(event), st.none(), st.just({"not": "an array"}))
+
+
+@st.composite
+def tracking_message(draw):
+    message = {}
+    h, b = draw(header), draw(body)
+    if draw(st.booleans()) or h is not None:
+        message["header"] = h
+    if draw(st.booleans()) or b is not None:
+        message["body"] = b
+    return json.dumps(message)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(tracking_message(), tracking_message(), st.sampled_from(["", "{", "[]"])), min_size=1, max_size=12))
+def test_tracking_flatten_matches_nested_loops(spark, values):
+    from msgflow.operators.layouts import TRACKING_EVENTS
+
+    rows = [("t", 0, i, v.encode()) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    plain = [{"topic": r[0], "partition": r[1], "offset": r[2], "timestamp": None, "value": r[3]} for r in rows]
+    got = [tuple(r) for r in flatten(records, TRACKING_EVENTS).collect()]
+    assert brute.as_multiset(got) == brute.as_multiset(brute.flatten_tracking(plain))
+    set_aside = sorted(r["offset"] for r in quarantine(records, TRACKING_EVENTS).collect())
+    assert set_aside == sorted(r[2] for r in brute.quarantine_tracking(plain))
