@@ -186,3 +186,24 @@ def test_tracking_flatten_matches_nested_loops(spark, values):
     assert brute.as_multiset(got) == brute.as_multiset(brute.flatten_tracking(plain))
     set_aside = sorted(r["offset"] for r in quarantine(records, TRACKING_EVENTS).collect())
     assert set_aside == sorted(r[2] for r in brute.quarantine_tracking(plain))
+
+
+part = obj(code=text, uname=text, extra=st.lists(st.integers(0, 3), max_size=2))
+action = obj(
+    username=text,
+    actionInfo=obj(id=st.integers(0, 2**63 - 1), age=st.one_of(text, st.integers(0, 99)), partList=array(part)),
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(action.map(json.dumps), action.map(json.dumps), st.sampled_from(["", "{", "[1]"])), min_size=1, max_size=10))
+def test_user_actions_match_nested_loops(spark, lines):
+    from msgflow.operators.layouts import USER_ACTIONS
+    from msgflow.plans.users import split_parts
+
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    plain = [{"value": line} for line in lines]
+    got = [tuple(r) for r in flatten(df, USER_ACTIONS).collect()]
+    assert brute.as_multiset(got) == brute.as_multiset(brute.user_actions(plain))
+    pieces = [(r[0], tuple(r[1])) for r in split_parts(df).collect()]
+    assert sorted(pieces, key=repr) == sorted(brute.bracket_parts(plain), key=repr)
