@@ -207,3 +207,34 @@ def test_user_actions_match_nested_loops(spark, lines):
     assert brute.as_multiset(got) == brute.as_multiset(brute.user_actions(plain))
     pieces = [(r[0], tuple(r[1])) for r in split_parts(df).collect()]
     assert sorted(pieces, key=repr) == sorted(brute.bracket_parts(plain), key=repr)
+
+
+metric = obj(time=text, namespace=text, id=text, region=text, value=st.one_of(text, st.floats(0, 999, allow_nan=False)), valueType=text)
+changed_row = obj(VSL_IMO_NO=text, VSL_NAME=text, BL_NO=text)
+change = obj(
+    APP_NAME=text,
+    TABLE_NAME=text,
+    SUBSCRIBE_TYPE=text,
+    DATA=st.one_of(changed_row, changed_row.map(json.dumps), st.just("[1]"), st.just("x"), st.none()),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.one_of(metric.map(json.dumps), st.sampled_from(["", "{", "[1]"])), min_size=1, max_size=10),
+    st.lists(st.one_of(change.map(json.dumps), st.sampled_from(["", "{", "7"])), min_size=1, max_size=10),
+)
+def test_flat_messages_match_nested_loops(spark, metric_values, change_values):
+    from msgflow.plans.messages import METRICS, parse_records, unwrap_changes
+
+    def records(values):
+        rows = [("t", 0, i, v.encode()) for i, v in enumerate(values)]
+        df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+        return df, [{"topic": r[0], "partition": r[1], "offset": r[2], "value": r[3]} for r in rows]
+
+    df, plain = records(metric_values)
+    got = [tuple(r) for r in parse_records(df, METRICS).collect()]
+    assert brute.as_multiset(got) == brute.as_multiset(brute.parse_metrics(plain))
+    df, plain = records(change_values)
+    got = [tuple(r) for r in unwrap_changes(df).collect()]
+    assert brute.as_multiset(got) == brute.as_multiset(brute.unwrap_changes(plain))
