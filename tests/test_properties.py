@@ -238,3 +238,15 @@ def test_flat_messages_match_nested_loops(spark, metric_values, change_values):
     df, plain = records(change_values)
     got = [tuple(r) for r in unwrap_changes(df).collect()]
     assert brute.as_multiset(got) == brute.as_multiset(brute.unwrap_changes(plain))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(decl_payload, min_size=1, max_size=12))
+def test_declaration_report_matches_nested_loops(spark, values):
+    from msgflow.operators.layouts import DECLARATION_REPORT, OTHER_DECLARATIONS_ROUTE
+
+    rows = [("t", 0, i, None if v is None else v.encode()) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    plain = [{"topic": r[0], "partition": r[1], "offset": r[2], "timestamp": None, "value": r[3]} for r in rows]
+    got = [tuple(r) for r in flatten(records, DECLARATION_REPORT, OTHER_DECLARATIONS_ROUTE).collect()]
+    assert brute.as_multiset(got) == brute.as_multiset(brute.report(plain))
