@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
+STEM_BYTES = 5
 SEGMENT_BYTES = 1 << 20  # hashed at a time, to bound the memory of a batch
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -70,6 +71,18 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word of the column in order, and at which word each row starts."""
     data, first = utf8(column)
     starts, ends = word_bounds(data, first)
+    return mix(_run_hashes(data, starts, ends)), np.searchsorted(starts, first)
+
+
+def stem_hashes(column: pa.Array, size: int = STEM_BYTES) -> np.ndarray:
+    """A hash for the first ``size`` bytes of every word of the column; unlike that of any whole word."""
+    data, first = utf8(column)
+    starts, ends = word_bounds(data, first)
+    return mix(~_run_hashes(data, starts, np.minimum(ends, starts + size)))
+
+
+def _run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of byte runs, given in order and without overlap."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     inverse = pow(_BASE, -1, 2**64)
     done = 0
@@ -82,7 +95,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         begin = starts[done:upto] - low
         hashes[done:upto] = (sums[ends[done:upto] - low] - sums[begin]) * _power("down", inverse, high - low)[begin]
         done = upto
-    return mix(hashes), np.searchsorted(starts, first)
+    return hashes
 
 
 def shingle_rows(hashes: np.ndarray, first: np.ndarray, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
