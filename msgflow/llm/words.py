@@ -21,8 +21,9 @@ SEGMENT_BYTES = 1 << 20  # hashed at a time, to bound the memory of a batch
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15
-_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
-_CODES[65:91] = _CODES[97:123]
+EXACT = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)  # a code for each byte
+LOWERED = EXACT.copy()
+LOWERED[65:91] = EXACT[97:123]
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -71,17 +72,17 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word of the column in order, and at which word each row starts."""
     data, first = utf8(column)
     starts, ends = word_bounds(data, first)
-    return mix(_run_hashes(data, starts, ends)), np.searchsorted(starts, first)
+    return mix(run_hashes(data, starts, ends)), np.searchsorted(starts, first)
 
 
 def stem_hashes(column: pa.Array, size: int = STEM_BYTES) -> np.ndarray:
     """A hash for the first ``size`` bytes of every word of the column; unlike that of any whole word."""
     data, first = utf8(column)
     starts, ends = word_bounds(data, first)
-    return mix(~_run_hashes(data, starts, np.minimum(ends, starts + size)))
+    return mix(~run_hashes(data, starts, np.minimum(ends, starts + size)))
 
 
-def _run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = LOWERED) -> np.ndarray:
     """Polynomial hashes of byte runs, given in order and without overlap."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     inverse = pow(_BASE, -1, 2**64)
@@ -91,7 +92,7 @@ def _run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         upto = max(done + 1, int(np.searchsorted(ends, low + SEGMENT_BYTES, side="right")))
         high = ends[upto - 1]
         sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum(_CODES[data[low:high]] * _power("up", _BASE, high - low)[: high - low], out=sums[1:])
+        np.cumsum(codes[data[low:high]] * _power("up", _BASE, high - low)[: high - low], out=sums[1:])
         begin = starts[done:upto] - low
         hashes[done:upto] = (sums[ends[done:upto] - low] - sums[begin]) * _power("down", inverse, high - low)[begin]
         done = upto
