@@ -150,6 +150,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     return rows.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row for each group of near-duplicates: that of the smallest ``doc_id``.
+
+    Of rows that repeat a kept ``doc_id`` one stays. Rows without ``doc_id`` all stay.
+    """
+    gone = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    kept = documents.join(gone, documents["doc_id"] == gone["_gone"], "left_anti")
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of the ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

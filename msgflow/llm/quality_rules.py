@@ -97,6 +97,11 @@ def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int =
     return with_statistics(documents.drop("quality_score", "_stats")).withColumn("quality_score", rule_score(rules)).drop("_stats")
 
 
+def accepted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` whose quality score is good enough, with their own columns."""
+    return score_quality(documents, labels).where(F.col("quality_score") >= ACCEPTED).select(*documents.columns)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and verdict of every document of the ``documents`` table."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.llm.tables import staged
-from msgflow.llm.words import EXACT, mix, run_hashes, utf8
+from msgflow.llm.words import EXACT, gather, mix, run_hashes, utf8
 from msgflow.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -42,12 +42,6 @@ _GAP = np.zeros(256, dtype=bool)  # white space, and first bytes of characters t
 _GAP[[0x20, *range(0x09, 0x0E), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
-def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The runs of ``values`` that begin at ``starts``, one after the other."""
-    begins = np.cumsum(sizes) - sizes
-    return values[np.repeat(starts - begins, sizes) + np.arange(int(sizes.sum()))]
-
-
 class TokenEncoder:
     """Token ids of whole text columns.
 

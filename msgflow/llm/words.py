@@ -99,6 +99,25 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np
     return hashes
 
 
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, one after the other."""
+    begins = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - begins, sizes) + np.arange(int(sizes.sum()))]
+
+
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every run of ``size`` bytes, by its first byte."""
+    out = np.zeros(max(len(data) - size + 1, 0), dtype=np.uint64)
+    inverse = pow(_BASE, -1, 2**64)
+    for low in range(0, len(out), SEGMENT_BYTES - size):
+        part = data[low : low + SEGMENT_BYTES]
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(EXACT[part] * _power("up", _BASE, len(part))[: len(part)], out=sums[1:])
+        found = (sums[size:] - sums[:-size]) * _power("down", inverse, len(part))[: len(sums) - size]
+        out[low : low + len(found)] = found
+    return mix(out)
+
+
 def shingle_rows(hashes: np.ndarray, first: np.ndarray, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """For each row the sorted distinct hashes of its shingles of ``size`` words.
 
