@@ -78,7 +78,9 @@ class TokenEncoder:
         ends = np.append(starts[1:], len(data))
         opening = np.isin(starts, filled, assume_unique=True)
         keys = run_hashes(data, starts, ends, EXACT) ^ opening.astype(np.uint64)
-        _, one, which = np.unique(keys, return_index=True, return_inverse=True)
+        which = pa.array(keys).dictionary_encode().indices.to_numpy()
+        one = np.empty(which.max(initial=-1) + 1, dtype=np.int64)
+        one[which[::-1]] = np.arange(len(which))[::-1]  # where each distinct word stands first
         opens = opening[one]
         tokens, sizes = [], np.zeros(len(one) + 1, dtype=np.int64)
         for word in np.flatnonzero(opens):  # a text's first word has no space before it that keeps it apart
