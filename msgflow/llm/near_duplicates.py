@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.llm.graph import components
-from msgflow.llm.tables import join_grouped, staged
+from msgflow.llm.tables import broadcast_ids, join_grouped, staged
 from msgflow.llm.words import mix, shingle_rows, word_hashes
 
 BINS = 128
 BAND_BINS = 4
-HUBS = 8  # at most so many hubs in a bucket
+HUBS = 4  # at most so many hubs in a bucket
 SIMILARITY_PERCENT = 75
 #: Sets smaller than this repeat hashes over many bins, so the share of equal bins says little.
 FULL_SIGNATURE_SHINGLES = 512
@@ -137,8 +137,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     pairs = pairs.where(close).select("a", "b", "bins_a", "bins_b", F.least("size_a", "size_b").alias("least"))
     pairs = staged(pairs.mapInArrow(_alike, "a long, b long"), "pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = staged(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
+    texts = staged(documents.join(broadcast_ids(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     text = lambda n: texts.select(F.col("doc_id").alias(n), F.col("text").alias(f"text_{n}"))
     links = join_grouped(join_grouped(pairs, text("a"), "a"), text("b"), "b").mapInArrow(_confirm, "a long, b long")
 
@@ -155,9 +155,12 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Of rows that repeat a kept ``doc_id`` one stays. Rows without ``doc_id`` all stay.
     """
-    gone = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    kept = documents.join(gone, documents["doc_id"] == gone["_gone"], "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    found = near_duplicates(documents).where("doc_id is not null")
+    rows = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.first("kept").alias("kept")).where("rows > 1 or not kept")
+    other = staged(rows.select(F.col("doc_id").alias("_other"), "kept"), "duplicates")
+    same = F.col("doc_id") == F.col("_other")
+    once = documents.join(broadcast_ids(other.where("kept")), same, "left_semi").dropDuplicates(["doc_id"])
+    return documents.join(broadcast_ids(other), same, "left_anti").unionByName(once)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

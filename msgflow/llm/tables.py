@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from msgflow.session import new_run_dir
 
 
+#: Tables of ids are broadcast up to so many rows (16 MB); larger ones are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
+
+def broadcast_ids(ids: DataFrame) -> DataFrame:
+    """``ids``, a stored table of numbers, marked for broadcast if it is small enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the cluster's shared folder and read it back.
 
