@@ -78,18 +78,20 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, first = utf8(part.column("text"))
             keys, starts, sizes, again = window_runs(data, first)
             row = np.searchsorted(first, starts, side="right") - 1
-            columns = [keys.view(np.int64), part.column("doc_id").to_numpy()[row], starts - first[row], sizes]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(again)], ["key", "doc_id", "start", "windows", "again"])
+            columns = [keys.view(np.int64), part.column("id").to_numpy()[row], starts - first[row], sizes]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(again)], ["key", "id", "start", "windows", "again"])
 
 
 def _bytes_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text, runs in zip(*(batch.column(c) for c in ("doc_id", "text", "runs"))):
+        for doc_id, text, runs in zip(*(batch.column(c) for c in ("id", "text", "runs"))):
+            if not runs.is_valid:
+                continue
             data, held = text.as_py().encode(), runs.values
             keys, starts, windows = (held.field(c) for c in ("key", "start", "windows"))
             content = [data[a : a + n + WINDOW - 1] for a, n in zip(starts.to_pylist(), windows.to_pylist())]
             ids = pa.array(np.full(len(keys), doc_id.as_py()), pa.int64())
-            yield pa.RecordBatch.from_arrays([keys, ids, starts, pa.array(content, pa.binary())], ["key", "doc_id", "start", "content"])
+            yield pa.RecordBatch.from_arrays([keys, ids, starts, pa.array(content, pa.binary())], ["key", "id", "start", "content"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +121,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begins, ends = np.flatnonzero((edge == 1) | both), np.flatnonzero((edge == -1) | both)
             of = row[begins]
             start = batch.column("start").to_numpy()[of] + at[begins] - first[of]
-            columns = [batch.column("doc_id").to_numpy()[of], start, start + (ends - begins) + WINDOW - 1]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "low", "high"])
+            columns = [batch.column("id").to_numpy()[of], start, start + (ends - begins) + WINDOW - 1]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "low", "high"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +139,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), len(data), [{"low": a, "high": b} for a, b in merged]))
         kept, sizes, spans = zip(*rows) if rows else ((), (), ())
         kind = pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, kind)], ["doc_id", "kept", "n_bytes", "spans"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, kind)], ["doc_id", "kept", "n_bytes", "spans"])
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -151,17 +153,17 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     rows without ``doc_id`` have no place in the order and stay whole. Other
     columns are ignored.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    known = rows.where("doc_id is not null")
-    texts = known.groupBy("doc_id").agg(F.max("text").alias("text"))
-    runs = known.mapInArrow(_runs, "key long, doc_id long, start long, windows long, again boolean")
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    known = rows.where("id is not null")
+    texts = known.groupBy("id").agg(F.max("text").alias("text"))  # read twice below in the same form, so shuffled once
+    runs = known.mapInArrow(_runs, "key long, id long, start long, windows long, again boolean")
     shared = runs.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("inside")).where("n > 1 or inside").select("key")
-    runs = join_grouped(runs, shared, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "start", "windows")).alias("runs"))
-    content = texts.join(runs, "doc_id").mapInArrow(_bytes_of_runs, "key long, doc_id long, start long, content binary")
-    ordered = content.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    ranges = ordered.mapInArrow(_repeats, "doc_id long, low long, high long").groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    none = rows.where("doc_id is null").withColumn("ranges", F.lit(None).cast("array<struct<low: long, high: long>>"))
-    joined = texts.join(ranges, "doc_id", "left").unionByName(none)
+    runs = join_grouped(runs, shared, "key").groupBy("id").agg(F.collect_set(F.struct("key", "start", "windows")).alias("runs"))
+    content = texts.join(runs, "id", "left").mapInArrow(_bytes_of_runs, "key long, id long, start long, content binary")
+    ordered = content.repartition("key").sortWithinPartitions("key", "id", "start")
+    ranges = ordered.mapInArrow(_repeats, "id long, low long, high long").groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    none = rows.where("id is null").withColumn("ranges", F.lit(None).cast("array<struct<low: long, high: long>>"))
+    joined = texts.join(ranges, "id", "left").unionByName(none)
     return joined.mapInArrow(_remove, "doc_id long, kept binary, n_bytes long, spans array<struct<low: long, high: long>>")
 
 
