@@ -69,8 +69,12 @@ def explode_json_array(
     0-based position; elements stay JSON text (NULL for a JSON null). Text
     that is not an array gives no rows."""
     text = F.col(column)
-    elements = F.when(text.rlike(r"^\s*\["), F.from_json(text, T.ArrayType(T.StringType())))
-    exploded = df.select(*keep, F.posexplode(elements).alias(position, output))
+    is_array = text.rlike(r"^\s*\[")
+    plain = F.when(is_array, F.from_json(text, T.ArrayType(T.StringType())))
+    typed = F.when(is_array, F.from_json(text, T.ArrayType(T.VariantType())))
+    # Reading an element as text takes the quotes off a string; its typed form puts them back.
+    quoted = lambda text, value: F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
+    exploded = df.select(*keep, F.posexplode(F.zip_with(plain, typed, quoted)).alias(position, output))
     return exploded.select(*keep, F.col(position).cast("int").alias(position), output)
 
 

@@ -49,14 +49,16 @@ def _is_json_object(text: Column) -> Column:
     return F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{")
 
 
-def ends_as_object(text: Column) -> Column:
-    """True when the text ends with the closing brace of an object.
+def is_one_object(text: Column) -> Column:
+    """True when the text is one JSON object and nothing else.
 
     Spark's JSON readers stop after the first complete value and ignore what
-    follows; this cheap check rejects ``{...} trailing text``, which is not
-    valid JSON.
+    follows. So the text is scanned inside an array and inside an object: what
+    would close the one too early is not valid in the other.
     """
-    return F.coalesce(text.rlike(r"\}\s*$"), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & inside, F.lit(False))
 
 
 def parse_messages(
@@ -74,7 +76,7 @@ def parse_messages(
     effective = layout.with_keys(*route.keys) if route else layout
     schema = effective.schema().add(CORRUPT, T.StringType())
     text = payload_text(records, value)
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
     staged = records.select("*", F.inline(F.array(F.struct(text.alias(TEXT), parsed.alias(MESSAGE)))))
 
     if layout.text_arrays:
@@ -96,7 +98,7 @@ def parse_messages(
 
     msg = F.col(MESSAGE)
     text_col = F.col(TEXT)
-    is_object = msg.isNotNull() & ends_as_object(text_col) & (msg[CORRUPT].isNull() | _is_json_object(text_col))
+    is_object = msg.isNotNull() & is_one_object(text_col) & (msg[CORRUPT].isNull() | _is_json_object(text_col))
     routed = route.condition(msg) if route else F.lit(True)
     usable = F.expr(_valid(_quote(MESSAGE), layout.tree(), set(layout.required))) if layout.strict else F.lit(True)
     status = (

@@ -30,8 +30,11 @@ NULL_KEY_BUCKETS = 4096
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Name positional columns after ``schema`` and cast them to its types.
 
-    Casts that cannot be made give NULL rather than failing the job.
+    Casts that cannot be made give NULL rather than failing the job; a
+    different number of columns is an error.
     """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"{len(df.columns)} columns cannot take the {len(schema.fields)} names of the schema")
     cols = [
         F.col(f"`{src}`").try_cast(field.dataType).alias(field.name)
         for src, field in zip(df.columns, schema.fields)
@@ -103,6 +106,16 @@ def reduce_and(conds: Sequence[Column]) -> Column:
     return out
 
 
+def own_shuffle(name: str, left: Sequence[Column], right: Sequence[Column]) -> Column:
+    """A condition that always holds where the keys are equal, to add to a join on them.
+
+    Both sides of the join are then shuffled right below it, even where one
+    was aggregated or joined on the same keys before. Only so can adaptive
+    execution split a key that has many rows.
+    """
+    return F.hash(F.lit(name), *left) == F.hash(F.lit(name), *right)
+
+
 def flag_counts(table: DataFrame, table_keys: Sequence[str], condition: Column, name: str) -> DataFrame:
     """Per key of ``table`` (NULL keys dropped), how many rows satisfy
     ``condition`` (``<name>_y``) and how many do not (``<name>_n``).
@@ -128,13 +141,13 @@ def attach_counts(
     """Left-join per-key counts made by :func:`flag_counts` (or shaped like
     them) to ``rows``; unmatched rows get NULL counts.
 
-    ``lookup`` names key columns made earlier by :func:`with_lookup_keys`;
-    lookups that share them share one shuffle of ``rows``.
+    ``lookup`` names key columns made earlier by :func:`with_lookup_keys`.
     """
     keyed, made = (rows, list(lookup)) if lookup else with_lookup_keys(rows, keys, name)
     cond = reduce_and(
         [keyed[k].isNotNull() for k in keys]
         + [keyed[lk] == counts[f"{name}_r{i}"] for i, lk in enumerate(made)]
+        + [own_shuffle(name, [keyed[lk] for lk in made], [counts[f"{name}_r{i}"] for i in range(len(made))])]
     )
     joined = keyed.join(counts, cond, "left")
     drop = [f"{name}_r{i}" for i in range(len(keys))] + ([] if lookup else made)
@@ -200,7 +213,9 @@ def lookup(
     )
     keyed, made = with_lookup_keys(rows, keys, name)
     cond = reduce_and(
-        [keyed[k].isNotNull() for k in keys] + [keyed[lk] == counts[f"{name}_r{i}"] for i, lk in enumerate(made)]
+        [keyed[k].isNotNull() for k in keys]
+        + [keyed[lk] == counts[f"{name}_r{i}"] for i, lk in enumerate(made)]
+        + [own_shuffle(name, [keyed[lk] for lk in made], [counts[f"{name}_r{i}"] for i in range(len(made))])]
     )
     joined = keyed.join(counts, cond, "left")
     kept = joined.select(

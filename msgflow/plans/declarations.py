@@ -20,7 +20,7 @@ from msgflow.operators import checks
 from msgflow.operators.flatten import (
     OK,
     STATUS,
-    ends_as_object,
+    is_one_object,
     flatten,
     parse_messages,
     quarantine,
@@ -106,7 +106,7 @@ def extract_envelope_fields(spark: SparkSession, folder: str, catalog: Catalog |
     """The envelope's top-level keys as text, the payload left as JSON text."""
     records = _records(spark, folder, catalog)
     text = F.col("value").cast("string")
-    fields = F.json_tuple(F.when(ends_as_object(text), text), *ENVELOPE_KEYS).alias(*ENVELOPE_KEYS)
+    fields = F.json_tuple(F.when(is_one_object(text), text), *ENVELOPE_KEYS).alias(*ENVELOPE_KEYS)
     return records.select("partition", "offset", fields)
 
 
@@ -122,7 +122,7 @@ def explode_parse_data(spark: SparkSession, folder: str, catalog: Catalog | None
     parsed = records.select(
         "partition",
         "offset",
-        F.inline(F.array(F.from_json(F.when(ends_as_object(text), text), envelope))),
+        F.inline(F.array(F.from_json(F.when(is_one_object(text), text), envelope))),
     )
     return explode_json_array(parsed, "parseData", keep=["partition", "offset", "msgId"])
 
@@ -131,7 +131,7 @@ def declaration_head_paths(spark: SparkSession, folder: str, catalog: Catalog |
     """Named head, vessel and bill fields of each message by JSON path."""
     records = _records(spark, folder, catalog)
     text = F.col("value").cast("string")
-    whole = F.when(ends_as_object(text), text)
+    whole = F.when(is_one_object(text), text)
     return records.select("partition", "offset", *extract_json_paths(whole, HEAD_PATHS))
 
 
@@ -430,7 +430,7 @@ def publish_validations(
     cat = _catalog(spark, folder, catalog)
     root = _stream_dirs(spark, "publish_validations", run_dir)
     target = sink or Topic.files(f"{root}/topic")
-    outputs = BatchOutputs(target.path or root)
+    outputs = BatchOutputs(target.path or root, writer=root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch, DECLARATION_UNITS, DECLARATION_ROUTE).persist()
@@ -474,7 +474,7 @@ def publish_certificate_checks(
     cat = _catalog(spark, folder, catalog)
     root = _stream_dirs(spark, "publish_certificate_checks", run_dir)
     target = sink or Topic.files(f"{root}/topic")
-    outputs = BatchOutputs(target.path or root)
+    outputs = BatchOutputs(target.path or root, writer=root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch, DECLARATION_UNITS, DECLARATION_ROUTE).persist()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msgflow.operators.flatten import OK, STATUS, ends_as_object, parse_messages, unnest
+from msgflow.operators.flatten import OK, STATUS, is_one_object, parse_messages, unnest
 from msgflow.operators.layout import Layout, Leaf
 from msgflow.session import new_run_dir
 from msgflow.sources.tables import Catalog
@@ -71,7 +71,7 @@ def unwrap_changes(records: DataFrame) -> DataFrame:
         F.col("_msg.DATA").alias("DATA"),
     )
     data = F.col("DATA")
-    row = F.when(data.rlike(r"^\s*\{") & ends_as_object(data), F.from_json(data, CHANGED_ROW))
+    row = F.when(data.rlike(r"^\s*\{") & is_one_object(data), F.from_json(data, CHANGED_ROW))
     return envelope.select(
         "topic",
         "APP_NAME",

@@ -11,7 +11,7 @@ from msgflow.functions.time import stamp_processing_time
 from msgflow.operators.flatten import OK, STATUS, flatten, parse_messages, quarantine, rejected, unnest
 from msgflow.operators.layout import Layout
 from msgflow.operators.layouts import RECEIPT_APPENDICES, RECEIPT_CARGO, RECEIPT_DOCUMENTS, RECEIPTS
-from msgflow.operators.relational import collect_json, lookup_value, reduce_and
+from msgflow.operators.relational import collect_json, lookup_value, own_shuffle
 from msgflow.session import new_run_dir
 from msgflow.sources.tables import Catalog
 from msgflow.sources.topics import scan_topic, stream_topic
@@ -114,7 +114,7 @@ def match_bills(
         .groupBy("RecId1")
         .agg(F.count(F.lit(1)).alias("_docs"))
     )
-    joined = bills.join(docs, reduce_and([bills["VSL_IMO_NO"] == docs["RecId1"]]), "inner")
+    joined = bills.join(docs, (bills["VSL_IMO_NO"] == docs["RecId1"]) & own_shuffle("bills", [bills["VSL_IMO_NO"]], [docs["RecId1"]]), "inner")
     return joined.select(
         "VSL_IMO_NO",
         "VSL_NAME",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.operators.flatten import OK, STATUS, ends_as_object, flatten, parse_messages, quarantine, rejected, unnest
+from msgflow.operators.flatten import OK, STATUS, is_one_object, flatten, parse_messages, quarantine, rejected, unnest
 from msgflow.operators.layouts import TRACKING_EVENTS
 from msgflow.session import new_run_dir
 from msgflow.sources.tables import Catalog
@@ -56,20 +56,23 @@ def flatten_tracking_stream(
 
 
 def infer_and_tabulate(batch: DataFrame, column: str = "value") -> DataFrame:
-    """Tabulate JSON text with a schema inferred from this batch alone.
+    """Tabulate the JSON objects of this batch, with a column for each key they have.
 
-    The schema is merged inside Spark (``schema_of_variant_agg``); only its
-    text, a single short row, reaches the driver. Columns drift with the
-    batches: keys never seen before become new columns.
+    Columns drift with the batches: keys never seen before become new columns.
+    All are text (objects and arrays as JSON text), so a key whose type changes
+    between batches stays one column. Keys that differ only in case share a
+    column; other values than objects are left out. Only the distinct keys
+    reach the driver.
     """
     text = F.col(column).cast("string")
-    inferred = batch.select(F.schema_of_variant_agg(F.try_parse_json(text)).alias("s")).first()
-    schema = inferred["s"] if inferred else None
-    if not schema or not schema.startswith("OBJECT<"):
+    fields = F.from_json(text, "map<string, string>", {"allowSingleQuotes": "false"})
+    objects = batch.where(is_one_object(text)).select(fields.alias("fields"))
+    named: dict[str, list[str]] = {}
+    for (key,) in objects.select(F.explode(F.map_keys("fields")).alias("key")).distinct().orderBy("key").collect():
+        named.setdefault(key.lower(), []).append(key)
+    if not named:
         return batch.sparkSession.createDataFrame([], "value string")
-    ddl = schema.replace("OBJECT<", "STRUCT<")
-    objects = batch.where(F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{") & ends_as_object(text))
-    return objects.select(F.from_json(text, ddl).alias("j")).select("j.*")
+    return objects.select(*[F.coalesce(*[F.col("fields")[k] for k in keys]).alias(keys[0]) for keys in named.values()])
 
 
 def tabulate_tracking_stream(

@@ -104,7 +104,7 @@ def kafka_batch_options(
 
 def kafka_stream_options(topic: Topic, starting: str = "latest", max_per_trigger: int | None = None) -> dict[str, str]:
     """Options of a Kafka subscription; ``starting`` applies to a first run."""
-    opts = {**topic.options, "startingOffsets": starting, "failOnDataLoss": "false"}
+    opts = {**topic.options, "startingOffsets": starting}
     if max_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
     return opts

@@ -18,6 +18,7 @@ the last committed micro-batch, and a first run starts where the source says.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -30,6 +31,7 @@ from msgflow.sources.topics import spread
 DEFAULT_TRIGGER = "5 seconds"
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
+WRITER_LENGTH = 12
 
 
 def start_stream(
@@ -107,11 +109,15 @@ class BatchOutputs:
     records the attempt in ``<root>/_commits`` once all of them are written.
     :meth:`read` returns, for every committed batch, the rows of one
     committed attempt. An attempt cut short by a failure is never committed
-    and never read, and nothing is ever deleted or overwritten.
+    and never read, and nothing is ever deleted or overwritten. Several jobs
+    may write to one root if each passes a ``writer`` that stays the same over
+    its restarts.
     """
 
-    def __init__(self, root: str, format: str = "parquet") -> None:
+    def __init__(self, root: str, format: str = "parquet", writer: str | None = None) -> None:
         self.root = root.rstrip("/")
+        # Batch ids start at 0 in every checkpoint, so jobs that share a root are told apart by name.
+        self.writer = hashlib.sha1((writer or self.root).encode()).hexdigest()[:WRITER_LENGTH]
         self.format = format
         self._attempts: dict[int, str] = {}
         self._spark: SparkSession | None = None
@@ -125,7 +131,7 @@ class BatchOutputs:
 
     def _attempt(self, batch_id: int) -> str:
         if batch_id not in self._attempts:
-            self._attempts[batch_id] = "a" + uuid.uuid4().hex
+            self._attempts[batch_id] = self.writer + "-" + uuid.uuid4().hex
         return self._attempts[batch_id]
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
@@ -164,7 +170,7 @@ class BatchOutputs:
             if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
                 return spark.createDataFrame([], empty_schema or _empty_schema(columns or []))
             raise
-        chosen = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+        chosen = commits.groupBy(BATCH_COLUMN, F.substring(ATTEMPT_COLUMN, 1, WRITER_LENGTH)).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
         cond = (data[BATCH_COLUMN] == chosen[BATCH_COLUMN]) & (data[ATTEMPT_COLUMN] == chosen[ATTEMPT_COLUMN])
         kept = data.join(chosen, cond, "left_semi")
         return kept.select(*(columns or [c for c in data.columns if c != ATTEMPT_COLUMN]))

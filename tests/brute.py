@@ -443,7 +443,7 @@ def parse_data_elements(records):
         if msg is None:
             continue
         for pos, element in enumerate(parse_data(msg) or []):
-            out.append((r["partition"], r["offset"], leaf(msg.get("msgId")), pos, leaf(element)))
+            out.append((r["partition"], r["offset"], leaf(msg.get("msgId")), pos, json.dumps(element, ensure_ascii=False) if isinstance(element, str) else leaf(element)))
     return out
 
 

@@ -3,6 +3,7 @@
 All message contents below are made up for the tests.
 """
 
+import pytest
 import json
 from datetime import datetime
 
@@ -344,7 +345,7 @@ def test_route_and_explode_json_array(spark):
     assert [r["offset"] for r in route_messages(recs, DECLARATION_ROUTE).collect()] == [0]
     arrays = table(spark, [("a", '[{"x":1},null,"t",[2]]'), ("b", "{}"), ("c", None), ("d", "[]")], "k string, j string")
     got = [tuple(r) for r in explode_json_array(arrays, "j", keep=["k"]).orderBy("k", "pos").collect()]
-    assert got == [("a", 0, '{"x":1}'), ("a", 1, None), ("a", 2, "t"), ("a", 3, "[2]")]
+    assert got == [("a", 0, '{"x":1}'), ("a", 1, None), ("a", 2, '"t"'), ("a", 3, "[2]")]
 
 
 def test_lookup_many_columns_keeps_copies(spark):
@@ -371,3 +372,46 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     out = tmp_path / "users"
     assert main(["list_users", "--tables", f"{data_root}/sf0.001", "--output", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == spark.read.parquet(f"{data_root}/sf0.001/user_info.parquet").count()
+
+
+def test_only_whole_json_objects_are_accepted(spark):
+    from msgflow.operators.flatten import is_one_object, route_messages
+
+    whole = declaration()
+    bad = [whole + whole, whole + "}", whole.replace('"', "'"), whole + "],[" + whole, whole + ',"n":{}']
+    assert [r["offset"] for r in route_messages(records(spark, whole, *bad), DECLARATION_ROUTE).collect()] == [0]
+    texts = spark.createDataFrame([(t,) for t in ['{"a":1}', ' {"a":[1,{}]} ', "[1]", "", None, '{"a":1}}', "{}],[{}"]], "t string")
+    assert [r[0] for r in texts.select(is_one_object(texts["t"])).collect()] == [True, True, False, False, False, False, False]
+
+
+def test_conform_refuses_another_number_of_columns(spark):
+    from pyspark.sql import types as T
+
+    from msgflow.operators.relational import conform
+
+    with pytest.raises(ValueError):
+        conform(spark.range(1).selectExpr("id", "id AS other"), T.StructType([T.StructField("id", T.LongType())]))
+
+
+def test_tabulate_keeps_objects_of_mixed_batches(spark):
+    from msgflow.plans.tracking import infer_and_tabulate
+
+    # Made-up values: objects among other JSON values, keys that differ in case, an empty object.
+    batch = spark.createDataFrame([('{"a":1,"b":{}}',), ('{"A":"x"}',), ("[1]",), ("2",), ("{",)], "value string")
+    assert sorted(tuple(r) for r in infer_and_tabulate(batch).collect()) == [("1", "{}"), ("x", None)]
+
+
+def test_two_writers_share_a_root(spark, run_dir):
+    from msgflow.streaming.runner import BatchOutputs
+
+    for writer in ("one", "two"):
+        outputs = BatchOutputs(run_dir, writer=writer)
+        outputs.write("messages", spark.createDataFrame([(writer,)], "value string"), 0)
+        outputs.commit(0)
+    assert sorted(r["value"] for r in outputs.read(spark, "messages", ["value"]).collect()) == ["one", "two"]
+
+
+def test_kafka_streams_keep_the_data_loss_check():
+    from msgflow.sources.topics import Topic, kafka_stream_options
+
+    assert "failOnDataLoss" not in kafka_stream_options(Topic.kafka("broker:9092", "t"))

@@ -44,11 +44,11 @@ def test_lookups_shuffle_reduced_reference_sides(spark, sf001):
         df = declarations.validate_declarations(spark, sf001)
         plan = plan_of(df)
         # Four lookups; every reference side is aggregated before its join,
-        # and the certificate and clearance lookups share one unit shuffle.
+        # and each lookup shuffles the units itself, so that a hot key can be split.
         assert plan.count("SortMergeJoin") == 4
         assert plan.count("HashAggregate") >= 8
         unit_shuffles = [l for l in plan.splitlines() if "Exchange hashpartitioning(unit_k0" in l]
-        assert len(unit_shuffles) == 1
+        assert len(unit_shuffles) == 2
         assert df.count() == declarations.validate_declarations(spark, sf001).count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -86,3 +86,34 @@ def test_null_lookup_keys_spread_over_partitions(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_hot_lookup_key_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from msgflow.operators.relational import attach_flag_counts, lookup
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        # Made-up rows: seven tenths of them share one key.
+        rows = spark.range(0, 200000, 1, 8).select(F.col("id"), F.when(F.col("id") % 10 < 7, "hot").otherwise(F.col("id").cast("string")).alias("k"))
+        table = spark.range(2000).select(F.when(F.col("id") == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"), F.lit("x").alias("v"))
+        for joined in (
+            attach_flag_counts(rows, ["k"], table, ["k"], F.col("v") == "x", "t"),
+            lookup(rows, ["k"], table, ["k"], ["v"]),
+        ):
+            assert len(joined.collect()) == 200000
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
