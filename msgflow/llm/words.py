@@ -121,8 +121,8 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
 def shingle_rows(hashes: np.ndarray, first: np.ndarray, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """For each row the sorted distinct hashes of its shingles of ``size`` words.
 
-    A row with fewer words has its whole sequence as its one shingle; a row
-    without words has none.
+    A row with fewer words has its whole sequence as its one shingle, equal to
+    that shingle in other rows; a row without words has none.
     """
     factors = np.full(size, 0xD6E8FEB86659FD93, dtype=np.uint64)
     factors[0] = 1
@@ -130,7 +130,7 @@ def shingle_rows(hashes: np.ndarray, first: np.ndarray, size: int = SHINGLE_WORD
     rolled = np.zeros(max(len(hashes) - size + 1, 0), dtype=np.uint64)
     for at, factor in enumerate(factors):
         rolled += hashes[at : at + len(rolled)] * factor
-    rolled = mix(rolled)
+    rolled = mix(rolled + np.uint64(size))
     for low, high in zip(first[:-1], first[1:]):
         if high - low >= size:
             values = np.sort(rolled[low : high - size + 1])
