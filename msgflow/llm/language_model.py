@@ -31,6 +31,7 @@ PAIR_SHARE = 0.2  # of a word's probability, the part that depends on the word b
 PART_BYTES = 32 << 20  # of text, for each part of the counts
 BROADCAST_BYTES = 256 << 20
 ROWS = 1000
+COUNTED_ROWS = 3000
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +52,7 @@ def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
 
 def _counter(parts: int) -> object:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(low, COUNTED_ROWS) for whole in batches for low in range(0, len(whole), COUNTED_ROWS)):
             words, _ = tokens(batch.column("text"))
             rows = []
             for kind, hashes in (("word", words), ("pair", pairs(words))):
@@ -134,9 +135,7 @@ def _look_up(model, parts: int) -> object:
     """Fill in what the broadcast parts know of each token: its count, and the level of its pair."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = [(np.frombuffer(h, dtype=np.uint64), np.frombuffer(d, dtype=np.int64)) for kind, _, h, d in model.value if kind == "word"]
-        known = np.concatenate([w for w, _ in words]) if words else np.zeros(0, dtype=np.uint64)
-        counted = np.concatenate([c for _, c in words]) if words else np.zeros(0, dtype=np.int64)
+        words = {part: (np.frombuffer(h, dtype=np.uint64), np.frombuffer(d, dtype=np.int64)) for kind, part, h, d in model.value if kind == "word"}
         filters = {part: LogFrequencyFilter(np.frombuffer(d, dtype=np.uint8)) for kind, part, _, d in model.value if kind == "pair"}
         for whole in batches:
             for low in range(0, len(whole), ROWS):
@@ -146,10 +145,13 @@ def _look_up(model, parts: int) -> object:
                 if len(batch) and batch.column("counts").null_count == 0:
                     counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), dtype=np.int64).copy()
                     levels = np.frombuffer(b"".join(batch.column("levels").to_pylist()), dtype=np.uint8).copy()
-                if len(known):
-                    distinct, which = np.unique(own, return_inverse=True)
-                    at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-                    counts += np.where(known[at] == distinct, counted[at], 0)[which]
+                distinct, which = np.unique(own, return_inverse=True)
+                cuts, found = np.searchsorted(_part_of(distinct, parts), np.arange(parts + 1)), np.zeros(len(distinct), dtype=np.int64)
+                for part, (known, counted) in words.items():
+                    asked = distinct[cuts[part] : cuts[part + 1]]
+                    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+                    found[cuts[part] : cuts[part + 1]] = np.where(known[at] == asked, counted[at], 0)
+                counts += found[which]
                 both = pairs(own)
                 order = np.argsort(_part_of(both, parts), kind="stable")
                 cuts = np.searchsorted(_part_of(both, parts)[order], np.arange(parts + 1))
@@ -201,11 +203,12 @@ def score_texts(documents: DataFrame, model: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.lit(None).cast("binary").alias("counts"), F.lit(None).cast("binary").alias("levels"))
     ends = 0
     for at, group in enumerate(groups):
-        held = model.where(F.concat("kind", "part").isin(group)).orderBy("part").select("kind", "part", "hashes", "data").collect()
+        rows_held = model.where(F.concat("kind", "part").isin(group)).select("kind", "part", "hashes", "data").toLocalIterator()
+        held = [(r.kind, r.part, r.hashes and bytes(r.hashes), bytes(r.data)) for r in rows_held]
         for kind, _, hashes, data in held:
             if kind == "word":
                 ends += int(np.frombuffer(data, dtype=np.int64)[np.frombuffer(hashes, dtype=np.uint64) == END].sum())
-        shared = context.broadcast([tuple(bytes(v) if isinstance(v, bytearray) else v for v in row) for row in held])
+        shared = context.broadcast(held)
         rows = rows.mapInArrow(_look_up(shared, parts), rows.schema)
         if at < len(groups) - 1:
             rows = staged(rows, "token-counts")
