@@ -22,7 +22,8 @@ from msgflow.llm.tables import join_grouped
 from msgflow.llm.words import gather, gram_hashes, utf8
 
 WINDOW = 100
-GRAM = 32
+GRAM = 24
+KEY_BITS = 48  # of a representative; equal ones only make windows meet, which are then compared in full
 SEGMENT = 1 << 20  # windows represented at a time
 
 
@@ -78,7 +79,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, first = utf8(part.column("text"))
             keys, starts, sizes, again = window_runs(data, first)
             row = np.searchsorted(first, starts, side="right") - 1
-            columns = [keys.view(np.int64), part.column("id").to_numpy()[row], starts - first[row], sizes]
+            columns = [(keys >> np.uint64(64 - KEY_BITS)).view(np.int64), part.column("id").to_numpy()[row], starts - first[row], sizes]
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(again)], ["key", "id", "start", "windows", "again"])
 
 

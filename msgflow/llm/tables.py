@@ -31,9 +31,10 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def join_grouped(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``groups``, which has one row per ``key``.
 
-    The hash beside the key gives both sides a shuffle of their own right
+    The part of a hash beside the key gives both sides a shuffle of their own right
     below the join, so adaptive execution can split a key with many rows even
     where ``groups`` comes from an aggregation on that key.
     """
-    groups = groups.withColumn("_spread", F.hash(key))
-    return rows.withColumn("_spread", F.hash(key)).join(groups, [key, "_spread"], how).drop("_spread")
+    spread = F.pmod(F.hash(key), F.lit(2))
+    groups = groups.withColumn("_spread", spread)
+    return rows.withColumn("_spread", spread).join(groups, [key, "_spread"], how).drop("_spread")
