@@ -28,7 +28,7 @@ BITS_PER_ENTRY = 12
 PROBES = 8
 ADDED_COUNT = 0.1
 PAIR_SHARE = 0.2  # of a word's probability, the part that depends on the word before
-PART_BYTES = 32 << 20  # of text, for each part of the counts
+PART_BYTES = 8 << 20  # of text, for each part of the counts
 BROADCAST_BYTES = 256 << 20
 ROWS = 1000
 COUNTED_ROWS = 3000
