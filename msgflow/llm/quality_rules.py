@@ -34,7 +34,7 @@ STATISTICS = {
     "symbols": r"regexp_count(_text, '[^\\p{L}\\p{N}\\s.,]+') / (1 + size(_words))",
     "digits": r"regexp_count(_text, '\\p{N}+') / (1 + size(_words))",
     "sentence_ends": r"regexp_count(_text, '[.!?](\\s|$)') / (1 + size(_words))",
-    "repeats": r"regexp_count(_text, '(?<!\\S)(\\S+)\\s\\1(?!\\S)') / (1 + size(_words))",
+    "repeats": r"regexp_count(_text, '(?<!\\S)(\\S++)\\s\\1(?!\\S)') / (1 + size(_words))",
     "lines": r"regexp_count(_text, '\\n') / (1 + size(_words))",
     "distinct_lines": r"size(array_distinct(split(_text, '\\n'))) / (1 + regexp_count(_text, '\\n'))",
 }
@@ -45,7 +45,8 @@ def with_statistics(documents: DataFrame) -> DataFrame:
     text = documents.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     words = text.withColumn("_words", F.split(F.lower("_text"), r"\s+"))
     stats = F.struct(*[F.expr(sql).cast("double").alias(name) for name, sql in STATISTICS.items()])
-    return words.withColumn("_stats", stats).drop("_text", "_words")
+    # A generator keeps the optimizer from copying the statistics into every rule that uses them.
+    return words.select(*documents.columns, F.explode(F.array(stats)).alias("_stats"))
 
 
 def _paths(node, taken: tuple[str, ...] = ()) -> list[str]:
@@ -65,7 +66,7 @@ def fit_rules(training: DataFrame, seed: int = 1) -> dict[str, float]:
     ``training`` has ``text`` and ``label``. With labels of one kind, or none,
     only the constant remains.
     """
-    rows = staged(with_statistics(training).select("_stats.*", F.col("label").cast("double")).coalesce(1), "quality-training")
+    rows = staged(with_statistics(training).select("_stats.*", F.col("label").cast("double")), "quality-training").coalesce(1)
     seen = rows.agg(F.count("*"), F.sum("label")).first()
     if not seen[0] or seen[1] in (0, seen[0]):
         return {"true": 0.0 if not seen[0] else 5.0 if seen[1] else -5.0}
