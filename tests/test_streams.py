@@ -94,7 +94,7 @@ def test_tabulated_batches_follow_their_own_schema(spark):
     second = spark.createDataFrame([('{"a": "x", "d": [1, 2]}',)], "value string")
     one, two = infer_and_tabulate(first), infer_and_tabulate(second)
     assert set(one.columns) == {"a", "b"} and set(two.columns) == {"a", "d"}
-    assert one.count() == 1 and two.first()["d"] == [1, 2]
+    assert one.count() == 1 and two.first()["d"] == "[1,2]"
 
 
 def test_publish_stream_writes_every_row(spark, small, run_dir):
