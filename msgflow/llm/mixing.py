@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from msgflow.llm.tables import broadcast_ids, staged
+
 SOURCE_WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating; NULL last
 MIX_PERCENT = 150  # size of the mix in percent of all sizes
 MOST_EPOCHS = 2
 #: Keys of a source are summed in so many ranges, then within a range, so no task orders a whole source.
 KEY_RANGES = 4096
 LEAST_WEIGHT = 0.1
+ADDED = ("size", "source_size", "target", "taken")
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -49,7 +52,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return level.select("source", "source_size", F.coalesce(F.least("cap", F.col("level") * F.col("weight")), "cap").alias("target"))
 
 
-def mix_sources(documents: DataFrame, weight: Column | None = None, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, weight: Column | None = None, seed: int = 0, columns: list[str] | None = None) -> DataFrame:
     """``documents`` with what the mix takes of each.
 
     Adds ``size`` (words of the text, NULL: 0), ``source_size``, ``target`` (the
@@ -57,16 +60,16 @@ def mix_sources(documents: DataFrame, weight: Column | None = None, seed: int =
     mix). The document at the end of a budget is taken in part, so each source
     meets its target. ``weight`` prefers documents in the fractional epoch (by
     default by ``letter_share``). The same rows always give the same mix; rows
-    that repeat a ``doc_id`` are drawn together. Input columns named like an
-    added one are replaced.
+    that repeat a ``doc_id`` are drawn together. Of the input, ``columns`` are
+    returned (by default all); those named like an added one are replaced.
     """
-    added = ("size", "source_size", "target", "taken")
-    documents = documents.drop(*added)
     text = F.col("text").cast("string")
     rate = F.greatest(F.coalesce(weight if weight is not None else letter_share(text), F.lit(0.0)), F.lit(LEAST_WEIGHT))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    sized = documents.withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
-    sized = sized.withColumn("_key", -F.log(uniform) / rate)
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    row = F.struct(*[c for c in columns or documents.columns if c not in ADDED])
+    measures = documents.select(row.alias("row"), "source", size.alias("size"), (-F.log(uniform) / rate).alias("_key"))
+    sized = staged(measures, "mix-sizes")  # so texts are read for their words once
 
     keys = sized.groupBy("source", "_key").agg(F.sum("size").alias("size"))
     sources = keys.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -86,10 +89,11 @@ def mix_sources(documents: DataFrame, weight: Column | None = None, seed: int =
 
     plan = targets.join(edge, F.col("source").eqNullSafe(F.col("_source")), "left")
     plan = plan.select(F.col("source").alias("_source"), "source_size", "target", "epochs", "_cut", "_part")
+    plan = broadcast_ids(staged(plan, "mix-plan"))  # a row per source, so a large source need not meet in one task
     share = F.when(F.col("_key") < F.col("_cut"), 1.0).when(F.col("_key") == F.col("_cut"), F.col("_part")).otherwise(0.0)
     mixed = sized.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
     taken = (F.col("epochs") * F.col("size") + F.round(share * F.col("size"))).cast("long")
-    return mixed.withColumn("taken", taken).select(*documents.columns, *added)
+    return mixed.withColumn("taken", taken).select("row.*", *ADDED)
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
@@ -105,5 +109,4 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of every document of the ``documents`` table."""
-    mixed = mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mix_sources(spark.read.parquet(f"{folder}/documents.parquet"), columns=["doc_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from msgflow.session import new_run_dir
 
 
-#: Tables of ids are broadcast up to so many rows (16 MB); larger ones are joined by a shuffle.
+#: Tables of ids or a few numbers are broadcast up to so many rows (16 MB for ids); larger ones are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 

@@ -110,9 +110,11 @@ def test_contained_items_equal_brute_force(spark, documents, rows, empty):
 
 def test_mix_meets_targets(documents, rows, empty):
     got = {r["doc_id"]: r for r in mixing.mix_sources(documents).collect()}
+    own_key = {r["doc_id"]: r["_key"] for r in documents.collect()}
     sizes = Counter()
     for i, text, source, *_ in rows:
         assert got[i]["size"] == len(words_of(text)) and got[i]["taken"] <= 2 * got[i]["size"]
+        assert got[i]["_key"] == own_key[i]
         sizes[source] += len(words_of(text))
     free, left, target = dict(zip(["a", "b", None], (5, 2, 1))), 1.5 * sum(sizes.values()), {}
     while full := [s for s in free if left * free[s] / sum(free.values()) > 2 * sizes[s]]:
