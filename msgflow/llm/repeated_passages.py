@@ -72,27 +72,34 @@ def window_runs(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([empty.view(np.uint64), *keys]), np.concatenate([empty, *starts]), np.concatenate([empty, *sizes]), np.concatenate([empty.astype(bool), *again])
 
 
+def _keys(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - KEY_BITS)).view(np.int64)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low in range(0, len(batch), 500):
             part = batch.slice(low, 500)
             data, first = utf8(part.column("text"))
-            keys, starts, sizes, again = window_runs(data, first)
+            keys, starts, _, again = window_runs(data, first)
             row = np.searchsorted(first, starts, side="right") - 1
-            columns = [(keys >> np.uint64(64 - KEY_BITS)).view(np.int64), part.column("id").to_numpy()[row], starts - first[row], sizes]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(again)], ["key", "id", "start", "windows", "again"])
+            ids = pa.array(part.column("id").to_numpy()[row], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(keys), pa.int64()), ids, pa.array(again)], ["key", "id", "again"])
 
 
 def _bytes_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes of the runs with a shared representative; finding runs anew is cheaper than shuffling their places."""
     for batch in batches:
-        for doc_id, text, runs in zip(*(batch.column(c) for c in ("id", "text", "runs"))):
-            if not runs.is_valid:
+        for doc_id, text, shared in zip(*(batch.column(c) for c in ("id", "text", "shared"))):
+            if not shared.is_valid:
                 continue
-            data, held = text.as_py().encode(), runs.values
-            keys, starts, windows = (held.field(c) for c in ("key", "start", "windows"))
-            content = [data[a : a + n + WINDOW - 1] for a, n in zip(starts.to_pylist(), windows.to_pylist())]
-            ids = pa.array(np.full(len(keys), doc_id.as_py()), pa.int64())
-            yield pa.RecordBatch.from_arrays([keys, ids, starts, pa.array(content, pa.binary())], ["key", "id", "start", "content"])
+            data = text.as_py().encode()
+            keys, starts, windows, _ = window_runs(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]))
+            keys = _keys(keys)
+            held = np.isin(keys, shared.values.to_numpy())
+            content = [data[a : a + n + WINDOW - 1] for a, n in zip(starts[held].tolist(), windows[held].tolist())]
+            columns = [keys[held], np.full(len(content), doc_id.as_py()), starts[held]]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(content, pa.binary())], ["key", "id", "start", "content"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,10 +164,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     known = rows.where("id is not null")
     texts = known.groupBy("id").agg(F.max("text").alias("text"))  # read twice below in the same form, so shuffled once
-    runs = known.mapInArrow(_runs, "key long, id long, start long, windows long, again boolean")
+    runs = known.mapInArrow(_runs, "key long, id long, again boolean")
     shared = runs.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("inside")).where("n > 1 or inside").select("key")
-    runs = join_grouped(runs, shared, "key").groupBy("id").agg(F.collect_set(F.struct("key", "start", "windows")).alias("runs"))
-    content = texts.join(runs, "id", "left").mapInArrow(_bytes_of_runs, "key long, id long, start long, content binary")
+    shared = join_grouped(runs.select("key", "id"), shared, "key").groupBy("id").agg(F.collect_set("key").alias("shared"))
+    content = texts.join(shared, "id", "left").mapInArrow(_bytes_of_runs, "key long, id long, start long, content binary")
     ordered = content.repartition("key").sortWithinPartitions("key", "id", "start")
     ranges = ordered.mapInArrow(_repeats, "id long, low long, high long").groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     none = rows.where("id is null").withColumn("ranges", F.lit(None).cast("array<struct<low: long, high: long>>"))
