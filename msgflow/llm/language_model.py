@@ -6,9 +6,10 @@ entered n times, once for each level up to its own, and a look-up asks for
 level after level until one is missing. The probability of a word mixes its
 share after the word before it with its smoothed share of all words.
 
-Counts are gathered in parts by hash, and workers get as many parts at a time
-as fit the broadcast bound; texts pass once for every such group of parts, so
-memory stays bounded however many words there are.
+Counts are gathered in parts by hash, and every machine gets a file with as many
+parts at a time as fit the broadcast bound, which its workers map into memory
+and share. Texts pass once for every such group of parts, so memory stays
+bounded however many words there are.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.llm.tables import staged
 from msgflow.llm.words import mix, word_hashes
+from msgflow.session import new_run_dir
 
 END = np.uint64(0x1F0D3804A0C1A5E7)  # stands for the end of a text
 BITS_PER_ENTRY = 12
@@ -131,12 +135,37 @@ def train(texts: DataFrame) -> DataFrame:
     return staged(counted.groupBy("kind", "part").applyInArrow(_merge, schema), "language-model")
 
 
-def _look_up(model, parts: int) -> object:
-    """Fill in what the broadcast parts know of each token: its count, and the level of its pair."""
+def _share(rows: DataFrame) -> tuple[str, list[tuple[str, int, list[int]]], int]:
+    """Send parts of a model to all machines as one file.
+
+    Returns the file's name, for each part its kind, number and the edges of its
+    hashes and data in the file, and how often a text ended in training if these parts know it.
+    """
+    spark, layout, at, ends = rows.sparkSession, [], 0, 0
+    folder = new_run_dir(spark, "shared-counts")
+    name = folder.rsplit("/", 1)[-1]
+    files, base = pyarrow.fs.FileSystem.from_uri(folder)
+    files.create_dir(base)
+    with files.open_output_stream(f"{base}/{name}") as out:
+        for row in rows.select("kind", "part", "hashes", "data").toLocalIterator():
+            hashes, data = bytes(row.hashes or b""), bytes(row.data)
+            if row.kind == "word":
+                ends += int(np.frombuffer(data, dtype=np.int64)[np.frombuffer(hashes, dtype=np.uint64) == END].sum())
+            layout.append((row.kind, row.part, [at, at + len(hashes), at + len(hashes) + len(data)]))
+            fill = -(len(hashes) + len(data)) % 8  # so that every part starts at a whole number
+            out.write(hashes + data + bytes(fill))
+            at = layout[-1][2][-1] + fill
+    spark.sparkContext.addFile(f"{folder}/{name}")
+    return name, layout, ends
+
+
+def _look_up(name: str, layout: list[tuple[str, int, list[int]]], parts: int) -> object:
+    """Fill in what the shared parts know of each token: its count, and the level of its pair."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = {part: (np.frombuffer(h, dtype=np.uint64), np.frombuffer(d, dtype=np.int64)) for kind, part, h, d in model.value if kind == "word"}
-        filters = {part: LogFrequencyFilter(np.frombuffer(d, dtype=np.uint8)) for kind, part, _, d in model.value if kind == "pair"}
+        held = np.memmap(SparkFiles.get(name), dtype=np.uint8, mode="r").view(np.ndarray) if layout else None
+        words = {part: (held[a:b].view(np.uint64), held[b:c].view(np.int64)) for kind, part, (a, b, c) in layout if kind == "word"}
+        filters = {part: LogFrequencyFilter(held[b:c]) for kind, part, (_, b, c) in layout if kind == "pair"}
         for whole in batches:
             for low in range(0, len(whole), ROWS):
                 batch = whole.slice(low, ROWS)
@@ -188,7 +217,6 @@ def score_texts(documents: DataFrame, model: DataFrame) -> DataFrame:
     seen in training), ``train_tokens``, ``base_score`` (words taken alone) and
     ``score``. A NULL text is an empty one.
     """
-    context = documents.sparkSession.sparkContext
     totals = model.where("kind = 'word'").agg(F.sum("total"), F.sum("distinct")).first()
     total, distinct = totals[0] or 0, totals[1] or 0
     sizes = model.select("kind", "part", (F.octet_length("data") + F.coalesce(F.octet_length("hashes"), F.lit(0))).alias("bytes")).orderBy(F.desc("kind"), "part").collect()
@@ -203,13 +231,9 @@ def score_texts(documents: DataFrame, model: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.lit(None).cast("binary").alias("counts"), F.lit(None).cast("binary").alias("levels"))
     ends = 0
     for at, group in enumerate(groups):
-        rows_held = model.where(F.concat("kind", "part").isin(group)).select("kind", "part", "hashes", "data").toLocalIterator()
-        held = [(r.kind, r.part, r.hashes and bytes(r.hashes), bytes(r.data)) for r in rows_held]
-        for kind, _, hashes, data in held:
-            if kind == "word":
-                ends += int(np.frombuffer(data, dtype=np.int64)[np.frombuffer(hashes, dtype=np.uint64) == END].sum())
-        shared = context.broadcast(held)
-        rows = rows.mapInArrow(_look_up(shared, parts), rows.schema)
+        name, layout, found = _share(model.where(F.concat("kind", "part").isin(group)))
+        ends += found
+        rows = rows.mapInArrow(_look_up(name, layout, parts), rows.schema)
         if at < len(groups) - 1:
             rows = staged(rows, "token-counts")
     scored = rows.select("doc_id", "counts", "levels").mapInArrow(_scorer(total, distinct, ends), "doc_id long, n_tokens long, n_known long, base_score double, score double")
