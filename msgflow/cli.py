@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgflow.plans import declarations, messages, monitoring, receipts, tracking, users
+from msgflow.plans import declarations, followups, messages, monitoring, receipts, tracking, users
 from msgflow.session import build_session
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -23,7 +23,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes a session and a table folder, by name."""
     found: dict[str, Job] = {}
-    for module in (declarations, receipts, tracking, messages, users, monitoring):
+    for module in (declarations, receipts, tracking, messages, users, monitoring, followups):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found
