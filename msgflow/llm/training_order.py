@@ -36,7 +36,7 @@ TOKEN = np.dtype("<u2")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How a text splits into pieces before byte pairs are merged; belongs to the vocabulary.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_BYTES = 16 << 20  # of text encoded together
+BATCH_BYTES = 8 << 20  # of text encoded together
 
 _GAP = np.zeros(256, dtype=bool)  # white space, and first bytes of characters that may be
 _GAP[[0x20, *range(0x09, 0x0E), 0xC2, 0xE1, 0xE2, 0xE3]] = True
