@@ -3,10 +3,11 @@
 One hash function deals a document's shingles into bins and keeps the smallest
 hash of each; an empty bin borrows from the bins that its own fixed random
 order names first, so every document has a full signature after one pass.
-Bands of bins give buckets. A bucket does not pair its members with each
-other: each is compared with a few hubs, the members that share most buckets
-with others. Pairs are confirmed on full shingle sets, and links joined to
-components.
+Bands of bins give buckets. Each member of a bucket is first compared with a few
+hubs, the members that share most buckets with others. Pairs are confirmed on
+full shingle sets, and links joined to components. Where that leaves the other
+members of a bucket in several components, these are compared with each other,
+block against block, so every two members are compared or known to belong together.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from msgflow.llm.words import mix, shingle_rows, word_hashes
 BINS = 128
 BAND_BINS = 4
 HUBS = 4  # at most so many hubs in a bucket
+BLOCK_SHINGLES = 1 << 19  # compared with as many at a time
+LEAST_SHARE = 512  # a document takes at least so many of a block's shingles
+COLUMNS = 4096  # shingles counted at a time
 SIMILARITY_PERCENT = 75
 #: Sets smaller than this repeat hashes over many bins, so the share of equal bins says little.
 FULL_SIGNATURE_SHINGLES = 512
@@ -99,8 +103,47 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of every member of a bucket with the bucket's hubs."""
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in range(0, len(batch), 500):
+            part = batch.slice(low, 500)
+            sets = [s.tobytes() for s in shingle_rows(*word_hashes(part.column("text")))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Links between two blocks of a bucket, or inside one, that join what is not joined yet."""
+    table = table.sort_by("side")
+    ids, groups, side = (np.asarray(table.column(c)) for c in ("doc_id", "component", "side"))
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, row = values[order], row[order]
+    same = values[1:] == values[:-1]
+    shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+    row, column = row[shared], np.cumsum(~np.concatenate([[False], same])[shared]) - 1
+    half = int(np.searchsorted(side, 1))
+    left, right = slice(0, half or len(ids)), slice(half if half < len(ids) else 0, len(ids))
+    both = np.zeros((left.stop, right.stop - right.start), dtype=np.float32)
+    for low in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        held = np.zeros((len(ids), min(COLUMNS, column[-1] + 1 - low)), dtype=np.float32)
+        held[row[part], column[part] - low] = 1
+        both += held[left] @ held[right].T
+    close = 100 * both.astype(np.int64) >= SIMILARITY_PERCENT * (sizes[left, None] + sizes[None, right] - both.astype(np.int64))
+    links, joined = [], groups.copy()
+    for at in np.flatnonzero(close.any(axis=1)):
+        near = np.flatnonzero(close[at]) + right.start
+        for other in near[np.unique(joined[near], return_index=True)[1]]:
+            if joined[other] != joined[at]:
+                links.append((ids[at], ids[other]))
+                joined[joined == joined[other]] = joined[at]
+    return pa.table([pa.array(c, pa.int64()) for c in (zip(*links) if links else ((), ()))], ["a", "b"])
+
+
+def _buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of every bucket that has several, and its hubs."""
     buckets = sketches.select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     met = staged(join_grouped(buckets, shared, "bucket"), "buckets")
@@ -108,11 +151,37 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     ranked = join_grouped(met, weight, "doc_id")
     slot = F.pmod(F.hash("doc_id"), F.lit(HUBS))
     hubs = ranked.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub"))
-    hubs = hubs.groupBy("bucket").agg(F.collect_list("hub").alias("hubs"))
+    return met, staged(hubs.groupBy("bucket").agg(F.collect_list("hub").alias("hubs")), "hubs")
+
+
+def _candidates(met: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of every member of a bucket with the bucket's hubs."""
     pairs = join_grouped(met, hubs, "bucket").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id <> hub")
     return pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
+def _other_links(documents: DataFrame, unique: DataFrame, met: DataFrame, hubs: DataFrame, found: DataFrame) -> DataFrame | None:
+    """Links between members of a bucket that are no hubs and that ``found`` has in different components."""
+    rest = join_grouped(met.where("members > 2"), hubs, "bucket").where(~F.array_contains("hubs", F.col("doc_id"))).select("bucket", "doc_id")
+    rest = join_grouped(rest, found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rest = staged(join_grouped(rest, unique.select("doc_id", "n_shingles"), "doc_id"), "other-members")
+    share = F.greatest("n_shingles", F.lit(LEAST_SHARE))
+    mixed = rest.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("ids"), F.ceil(F.sum(share) / BLOCK_SHINGLES).cast("int").alias("blocks")
+    )
+    once = mixed.where("low < high").groupBy("ids", "n", "low", "high").agg(F.min(F.struct("bucket", "blocks")).alias("one")).select("one.*")
+    rest = staged(join_grouped(rest, once, "bucket").select("bucket", "blocks", "doc_id", "component"), "open-members")
+    wanted = staged(rest.select("doc_id").distinct(), "open-ids")
+    if wanted.isEmpty():
+        return None
+    texts = documents.join(broadcast_ids(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = staged(texts.mapInArrow(_shingles, "doc_id long, shingles binary"), "shingles")
+    rest = rest.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("side", (F.col("block") > F.col("other")).cast("int"))
+    blocks = rest.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "side", "doc_id", "component")
+    return join_grouped(blocks, sets, "doc_id").groupBy("bucket", "low", "high").applyInArrow(_compare, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Component of near-duplicates of every document.
 
@@ -132,7 +201,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     unique = staged(first.select("print", "first.*"), "distinct-texts")
 
     side = lambda n: unique.select(F.col("doc_id").alias(n), F.col("bins").alias(f"bins_{n}"), F.col("n_shingles").alias(f"size_{n}"))
-    pairs = join_grouped(join_grouped(_candidates(unique), side("a"), "a"), side("b"), "b")
+    met, hubs = _buckets(unique)
+    pairs = join_grouped(join_grouped(_candidates(met, hubs), side("a"), "a"), side("b"), "b")
     close = F.expr(f"100 * least(size_a, size_b) >= {SIMILARITY_PERCENT} * greatest(size_a, size_b)")
     pairs = pairs.where(close).select("a", "b", "bins_a", "bins_b", F.least("size_a", "size_b").alias("least"))
     pairs = staged(pairs.mapInArrow(_alike, "a long, b long"), "pairs")
@@ -142,7 +212,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     text = lambda n: texts.select(F.col("doc_id").alias(n), F.col("text").alias(f"text_{n}"))
     links = join_grouped(join_grouped(pairs, text("a"), "a"), text("b"), "b").mapInArrow(_confirm, "a long, b long")
 
-    found = components(links).withColumnRenamed("id", "first")
+    found = components(links)
+    others = _other_links(documents, unique, met, hubs, found)
+    if others is not None:
+        found = components(others.union(found.select("id", "component")))
+    found = found.withColumnRenamed("id", "first")
     classes = unique.select("print", F.col("doc_id").alias("first"))
     classes = classes.join(found, "first", "left").select("print", F.coalesce("component", "first").alias("component"))
     rows = join_grouped(sketches.select("doc_id", "n_shingles", "print"), classes, "print", "left")

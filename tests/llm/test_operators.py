@@ -1,7 +1,9 @@
 """Every training-data operator on small rows made up for the tests, odd rows and empty tables."""
 
+import functools
 import gzip
 import math
+import operator
 import os
 import random
 import re
@@ -87,6 +89,20 @@ def test_near_duplicates_equal_brute_force(documents, rows, empty):
     assert near_duplicates.near_duplicates(empty).collect() == []
 
 
+def test_near_duplicates_among_alike_texts(spark):
+    rng = random.Random(7)
+    # Made-up pages of 15 sections in two versions each. Two pages of the code differ in four
+    # sections or more, a page and its near copy in one, so only these two are linked.
+    sections = [[made_up(rng, 12), made_up(rng, 12)] for _ in range(15)]
+    top, end = made_up(rng, 5), made_up(rng, 5)
+    page = lambda bits: " ".join([top, *(versions[bits >> at & 1] for at, versions in enumerate(sections)), end])
+    check = lambda bits: functools.reduce(operator.xor, (16 + at + 1 for at in range(15) if bits >> at & 1), 0)
+    code = [bits for bits in range(1 << 15) if check(bits) == 0]
+    pages = [page(bits) for bits in code] + [page(bits ^ 1 << rng.randrange(15)) for bits in code]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(enumerate(pages), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i % len(code) for i in range(len(pages))}
+
+
 def test_contained_items_equal_brute_force(spark, documents, rows, empty):
     long = [r[1] for r in rows if r[1] and len(words_of(r[1])) > 60][0].split()
     items = [(0, " ".join(long[10:30]), "x"), (1, " ".join([*long[30:52], "other", "end"]), "x"), (2, "two words", "x"), (3, None, "x"), (4, "", "x"), (5, "not there at all in any text", "x")]
