@@ -106,9 +106,19 @@ def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that contain a benchmark item."""
-    hits = contained_items(documents, benchmark).select(F.col("doc_id").alias("_hit")).distinct()
-    return documents.join(hits, documents["doc_id"].eqNullSafe(hits["_hit"]), "left_anti")
+    """``documents`` without those that contain a benchmark item.
+
+    Rows without ``doc_id`` are judged each by its own text.
+    """
+    known, unnamed = documents.where("doc_id is not null"), documents.where("doc_id is null")
+    hits = contained_items(known, benchmark).select(F.col("doc_id").alias("_hit")).distinct()
+    clean = known.join(hits, F.col("doc_id") == F.col("_hit"), "left_anti")
+    if unnamed.isEmpty():
+        return clean
+    texts = unnamed.select(F.col("text").alias("_text")).where("_text is not null").distinct()
+    texts = staged(texts.select(F.monotonically_increasing_id().alias("doc_id"), F.col("_text").alias("text")), "texts-without-id")
+    found = texts.join(contained_items(texts, benchmark).select("doc_id").distinct(), "doc_id", "left_semi").select(F.col("text").alias("_text"))
+    return clean.unionByName(unnamed.join(found, F.col("text") == F.col("_text"), "left_anti"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

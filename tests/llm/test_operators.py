@@ -120,6 +120,9 @@ def test_contained_items_equal_brute_force(spark, documents, rows, empty):
     assert len(expected) > 4
     assert sorted(tuple(r) for r in decontamination.contained_items(documents, benchmark).collect()) == sorted(expected)
     assert decontamination.without_benchmark_items(documents, benchmark).count() == len(rows) - len({e[0] for e in expected})
+    unnamed = spark.createDataFrame([(None, long_text := " ".join(long)), (None, "clean text of its own"), (None, None), (7, long_text), (8, "clean")], "doc_id long, text string")
+    kept = decontamination.without_benchmark_items(unnamed, benchmark).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [(0, ""), (0, "clean text of its own"), (8, "clean")]
     assert decontamination.contained_items(empty, benchmark).collect() == []
     assert decontamination.contained_items(documents, benchmark.limit(0)).collect() == []
 
