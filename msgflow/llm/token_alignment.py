@@ -147,13 +147,13 @@ def align(texts: pa.Array, first: Vocabulary, second: Vocabulary) -> pa.Table:
     once. A pair is the first id times the size of the second vocabulary, plus the second id.
     Texts that are NULL or empty, or that the tokens of either do not give back, have no tokens.
     """
-    texts = pc.if_else(pc.equal(texts, ""), None, texts).cast(pa.large_string())
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     pieces = split_words(pc.binary_join_element_wise(_text(" "), texts, _text("")))
     coded = pieces.flatten().dictionary_encode()
     words, text = align_words(coded.dictionary, first, second), pc.list_parent_indices(pieces)
     held = words.take(coded.indices).combine_chunks()
 
-    usable = pc.fill_null(pc.not_equal(texts, ""), False).to_numpy(zero_copy_only=False).copy()
+    usable = pc.not_equal(texts, "").to_numpy(zero_copy_only=False).copy()
     usable[text.filter(held["n_a"].is_null()).to_numpy()] = False
     begins = np.searchsorted(text.to_numpy(), np.arange(len(texts) + 1))
     totals = [np.diff(np.concatenate([[0], np.cumsum(pc.fill_null(column, 0).to_numpy())])[begins]) for column in (held["n_a"], held["n_b"], pc.list_value_length(held["pairs"]))]

@@ -5,11 +5,12 @@ import os
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from msgflow.llm.token_alignment import FIRST_FILE, SECOND_FILE, align_tokens, aligned_documents, byte_pair_vocabulary, piece_vocabulary
+from msgflow.llm.token_alignment import FIRST_FILE, SECOND_FILE, align, align_tokens, aligned_documents, byte_pair_vocabulary, piece_vocabulary
 
 # Texts made up for the test, with all kinds of white space and signs that tokenizers treat in their own way.
 ODD = [
@@ -70,3 +71,9 @@ def test_documents_table(spark, files, data_root):
 def test_empty_table(spark, files):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert align_tokens(empty, *files).count() == 0
+
+
+def test_part_of_a_column(files):
+    known = byte_pair_vocabulary(files[0]), piece_vocabulary(files[1])
+    column = pa.array(ODD)
+    assert align(column.slice(5, 9), *known).to_pylist() == align(column, *known).to_pylist()[5:14]
