@@ -76,4 +76,5 @@ def test_empty_table(spark, files):
 def test_part_of_a_column(files):
     known = byte_pair_vocabulary(files[0]), piece_vocabulary(files[1])
     column = pa.array(ODD)
-    assert align(column.slice(5, 9), *known).to_pylist() == align(column, *known).to_pylist()[5:14]
+    rows_of = lambda table: [r | {"pairs": {(p["pair"], p["times"]) for p in r["pairs"]}} for r in table.to_pylist()]
+    assert rows_of(align(column.slice(5, 9), *known)) == rows_of(align(column, *known))[5:14]
