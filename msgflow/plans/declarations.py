@@ -8,7 +8,7 @@ sources, operators and sinks together.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +39,15 @@ from msgflow.operators.relational import partition_totals, preview
 from msgflow.session import new_run_dir
 from msgflow.sinks.topics import messages_of_rows, publish_keyed, write_messages
 from msgflow.sources.tables import Catalog
-from msgflow.sources.topics import Topic, decode_records, scan_topic, stream_topic, topic_table
-from msgflow.streaming.runner import BatchOutputs, drain, start_batches
+from msgflow.sources.topics import RECORD_COLUMNS, Topic, decode_records, scan_topic, stream_topic, topic_table
+from msgflow.streaming.jobs import batch_job
+from msgflow.streaming.runner import BatchOutputs, StreamJob
 
 DECLARATIONS = "declaration_msgs"
 CERTIFICATES = "packing_certs"
 SCHEDULE = "cert_schedule"
 RECEIPTS = "danack_receipts"
 
-RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 ENVELOPE_KEYS = ["msgId", "bizId", "msgType", "bizUniqueId", "destination", "parseData"]
 # Fields picked by JSON path from declaration messages.
 HEAD_PATHS = {
@@ -336,35 +336,31 @@ def _read_back(spark: SparkSession, sink: Topic, written: DataFrame) -> DataFram
 # -- streams -------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, name: str, run_dir: str | None) -> str:
-    return run_dir or new_run_dir(spark, name)
-
-
 RECORD_DDL = "topic string, partition int, offset bigint, timestamp timestamp, value string"
 
 
-def run_validation_stream(
+def validation_job(
     spark: SparkSession,
     folder: str,
     run_dir: str | None = None,
-    trigger: str = "5 seconds",
-    starting: str = "earliest",
     catalog: Catalog | None = None,
+    starting: str = "earliest",
     max_per_trigger: int | None = None,
-) -> BatchOutputs:
-    """Run the flagship checks on the declaration topic, micro-batch by
-    micro-batch, until the topic is drained; returns the outputs written.
+    output: str = "rows",
+) -> StreamJob:
+    """The flagship checks on the declaration topic, micro-batch by micro-batch.
 
     Each batch is parsed once (cached for the batch), its routed units are
     checked against reference tables read afresh for that batch and cut down
     to the batch's keys, and its check rows (output ``rows``) and set-aside
     records (output ``quarantine``) are written to per-batch folders under
-    ``run_dir``. Running again with the same ``run_dir`` resumes from the
-    checkpoint. ``max_per_trigger`` bounds a batch (offsets for Kafka, files
-    for record files) so that each one finishes within the trigger interval.
+    ``run_dir``; the job's result is the ``output`` asked for. Running again with
+    the same ``run_dir`` resumes from the checkpoint. ``max_per_trigger`` bounds a
+    batch (offsets for Kafka, files for record files) so that each one finishes
+    within the trigger interval.
     """
     cat = _catalog(spark, folder, catalog)
-    root = _stream_dirs(spark, "validate_declarations_stream", run_dir)
+    root = run_dir or new_run_dir(spark, "validate_declarations_stream")
     outputs = BatchOutputs(f"{root}/out")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -380,66 +376,53 @@ def run_validation_stream(
         finally:
             parsed.unpersist()
 
+    def result() -> DataFrame:
+        if output == "quarantine":
+            return outputs.read(spark, output, RECORD_COLUMNS, empty_schema=RECORD_DDL)
+        return outputs.read(spark, output, checks.UNIT_COLUMNS + checks.CHECK_COLUMNS)
+
     stream = stream_topic(spark, cat.topic(DECLARATIONS), starting=starting, max_per_trigger=max_per_trigger)
-    drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    return outputs
+    return batch_job(stream, process, root, result)
 
 
 def validate_declarations_stream(
     spark: SparkSession,
     folder: str,
     run_dir: str | None = None,
-    trigger: str = "5 seconds",
-    starting: str = "earliest",
     catalog: Catalog | None = None,
+    starting: str = "earliest",
     max_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The flagship streaming job; returns the union of all batches' check rows."""
-    outputs = run_validation_stream(spark, folder, run_dir, trigger, starting, catalog, max_per_trigger)
-    return outputs.read(spark, "rows", checks.UNIT_COLUMNS + checks.CHECK_COLUMNS)
+    """The check rows of all micro-batches of the declarations that have arrived by now."""
+    return validation_job(spark, folder, run_dir, catalog, starting, max_per_trigger).run()
 
 
 def declaration_stream_quarantine(
-    spark: SparkSession,
-    folder: str,
-    run_dir: str | None = None,
-    trigger: str = "5 seconds",
-    starting: str = "earliest",
-    catalog: Catalog | None = None,
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
 ) -> DataFrame:
     """The records the flagship stream set aside (malformed, or routed but
     impossible to flatten), as written batch by batch."""
-    outputs = run_validation_stream(spark, folder, run_dir, trigger, starting, catalog)
-    return outputs.read(spark, "quarantine", RECORD_COLUMNS, empty_schema=RECORD_DDL)
+    return validation_job(spark, folder, run_dir, catalog, output="quarantine").run()
 
 
-def publish_validations(
+def _publishing_job(
     spark: SparkSession,
-    folder: str,
-    sink: Topic | None = None,
-    run_dir: str | None = None,
-    trigger: str = "5 seconds",
-    catalog: Catalog | None = None,
-) -> DataFrame:
-    """Publish the flagship check results of the declaration stream as JSON
-    messages, re-reading the reference tables for every micro-batch.
-
-    Kafka delivery is at least once: a batch interrupted at a stop is sent
-    again on restart. Returns the published messages.
+    cat: Catalog,
+    check: Callable[[DataFrame], DataFrame],
+    sink: Topic | None,
+    root: str,
+) -> StreamJob:
+    """Flatten arriving declarations, ``check`` their units and publish every row as a JSON message.
+
+    Kafka delivery is at least once: a batch interrupted at a stop is sent again on restart.
     """
-    cat = _catalog(spark, folder, catalog)
-    root = _stream_dirs(spark, "publish_validations", run_dir)
     target = sink or Topic.files(f"{root}/topic")
     outputs = BatchOutputs(target.path or root, writer=root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch, DECLARATION_UNITS, DECLARATION_ROUTE).persist()
         try:
-            units = unnest(parsed.where(F.col(STATUS) == OK), DECLARATION_UNITS)
-            checked = checks.validate_declarations(
-                units, cat.table(CERTIFICATES), cat.table(SCHEDULE), cat.table(RECEIPTS), narrow=True
-            )
-            messages = messages_of_rows(checked)
+            messages = messages_of_rows(check(unnest(parsed.where(F.col(STATUS) == OK), DECLARATION_UNITS)))
             if target.is_kafka:
                 write_messages(messages, target)
             else:
@@ -448,55 +431,77 @@ def publish_validations(
         finally:
             parsed.unpersist()
 
+    def result() -> DataFrame:
+        if target.is_kafka:
+            return scan_topic(spark, target).select(*[F.col(c).cast("string").alias(c) for c in ("key", "value")])
+        return outputs.read(spark, "messages", ["key", "value"], empty_schema="key string, value string")
+
     stream = stream_topic(spark, cat.topic(DECLARATIONS), starting="earliest")
-    drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    if target.is_kafka:
-        return spark.createDataFrame([], "key string, value string")
-    return outputs.read(spark, "messages", ["key", "value"], empty_schema="key string, value string")
+    return batch_job(stream, process, root, result)
 
 
-def publish_certificate_checks(
+def validations_publishing_job(
+    spark: SparkSession,
+    folder: str,
+    run_dir: str | None = None,
+    catalog: Catalog | None = None,
+    sink: Topic | None = None,
+) -> StreamJob:
+    """Publish the flagship check results of the declaration stream as JSON
+    messages, re-reading the reference tables for every micro-batch. The
+    result is all messages of the target topic."""
+    cat = _catalog(spark, folder, catalog)
+
+    def check(units: DataFrame) -> DataFrame:
+        tables = [cat.table(name) for name in (CERTIFICATES, SCHEDULE, RECEIPTS)]
+        return checks.validate_declarations(units, *tables, narrow=True)
+
+    return _publishing_job(spark, cat, check, sink, run_dir or new_run_dir(spark, "publish_validations"))
+
+
+def publish_validations(
     spark: SparkSession,
     folder: str,
     sink: Topic | None = None,
     run_dir: str | None = None,
-    trigger: str = "5 seconds",
     catalog: Catalog | None = None,
 ) -> DataFrame:
+    """Publish the check results of the declarations that have arrived by now; returns the published messages."""
+    return validations_publishing_job(spark, folder, run_dir, catalog, sink).run()
+
+
+def certificate_publishing_job(
+    spark: SparkSession,
+    folder: str,
+    run_dir: str | None = None,
+    catalog: Catalog | None = None,
+    sink: Topic | None = None,
+) -> StreamJob:
     """Topic to topic: flatten routed declarations as they arrive, add the
     certificate check and publish every row as a JSON message.
 
-    Each micro-batch is parsed once; the certificate table is cut down to
-    the certificate and container numbers of that batch before it is
-    counted, so a small batch never aggregates the whole table. Returns the
-    published messages.
+    The certificate table is cut down to the certificate and container numbers
+    of each micro-batch before it is counted, so a small batch never aggregates
+    the whole table. The result is all messages of the target topic.
     """
     cat = _catalog(spark, folder, catalog)
-    root = _stream_dirs(spark, "publish_certificate_checks", run_dir)
-    target = sink or Topic.files(f"{root}/topic")
-    outputs = BatchOutputs(target.path or root, writer=root)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch, DECLARATION_UNITS, DECLARATION_ROUTE).persist()
-        try:
-            units = unnest(parsed.where(F.col(STATUS) == OK), DECLARATION_UNITS)
-            certificates = checks.narrowed(
-                cat.table(CERTIFICATES), checks.CERTIFICATE_KEYS, units, checks.UNIT_KEYS
-            )
-            messages = messages_of_rows(checks.check_certificate(units, certificates))
-            if target.is_kafka:
-                write_messages(messages, target)
-            else:
-                outputs.write("messages", messages, batch_id)
-                outputs.commit(batch_id)
-        finally:
-            parsed.unpersist()
+    def check(units: DataFrame) -> DataFrame:
+        certificates = checks.narrowed(cat.table(CERTIFICATES), checks.CERTIFICATE_KEYS, units, checks.UNIT_KEYS)
+        return checks.check_certificate(units, certificates)
 
-    stream = stream_topic(spark, cat.topic(DECLARATIONS), starting="earliest")
-    drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    if target.is_kafka:
-        return spark.createDataFrame([], "key string, value string")
-    return outputs.read(spark, "messages", ["key", "value"], empty_schema="key string, value string")
+    return _publishing_job(spark, cat, check, sink, run_dir or new_run_dir(spark, "publish_certificate_checks"))
+
+
+def publish_certificate_checks(
+    spark: SparkSession,
+    folder: str,
+    sink: Topic | None = None,
+    run_dir: str | None = None,
+    catalog: Catalog | None = None,
+) -> DataFrame:
+    """Publish the certificate checks of the declarations that have arrived by now; returns the published messages."""
+    return certificate_publishing_job(spark, folder, run_dir, catalog, sink).run()
 
 
 # -- reports -------------------------------------------------------------------
@@ -554,3 +559,10 @@ JOBS = (
     "publish_certificate_checks",
     "validation_summary",
 )
+
+# Streaming jobs that can be kept running, by the name of the job that runs them once.
+STREAMS = {
+    "validate_declarations_stream": validation_job,
+    "publish_validations": validations_publishing_job,
+    "publish_certificate_checks": certificate_publishing_job,
+}

@@ -15,7 +15,7 @@ from msgflow.plans.users import ACTION_LINES, PERSON_LINES, USERS
 from msgflow.session import new_run_dir
 from msgflow.sources.files import scan_delimited
 from msgflow.sources.tables import Catalog
-from msgflow.sources.topics import scan_topic
+from msgflow.sources.topics import RECORD_COLUMNS, scan_topic
 
 UNIT = ["VslImoNo", "voyage", "billNo", "vesselDeclarationPreNo", "ctnNo", "CertCtnrztnNo"]
 CHECKS = ["res_1", "res_2", "res_3"]
@@ -24,7 +24,6 @@ BILLS = "bl_status"
 BILL_TABLE = "TRACK_BIZ_STATUS_BILL"
 BILL_COLUMNS = ["VSL_IMO_NO", "VSL_NAME", "BL_NO"]
 POSITION = ["timestamp", "topic", "partition", "offset"]
-RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 PERSON = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
 

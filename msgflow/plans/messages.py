@@ -8,10 +8,12 @@ from pyspark.sql import types as T
 
 from msgflow.operators.flatten import OK, STATUS, is_one_object, parse_messages, unnest
 from msgflow.operators.layout import Layout, Leaf
+from msgflow.functions.time import epoch_seconds
 from msgflow.session import new_run_dir
 from msgflow.sources.tables import Catalog
 from msgflow.sources.topics import scan_topic, stream_topic
-from msgflow.streaming.runner import drain, read_outputs, start_stream
+from msgflow.streaming.jobs import batch_job
+from msgflow.streaming.runner import BatchOutputs, StreamJob, read_outputs, start_stream
 
 METRIC_TOPIC = "metric_msgs"
 CHANGE_TOPIC = "change_msgs"
@@ -47,16 +49,89 @@ def parse_metrics(spark: SparkSession, folder: str, catalog: Catalog | None = No
     return parse_records(records, METRICS)
 
 
-def parse_metrics_stream(
-    spark: SparkSession, folder: str, run_dir: str | None = None, trigger: str = "5 seconds", catalog: Catalog | None = None
-) -> DataFrame:
+def metrics_job(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> StreamJob:
     """Parse metric messages as they arrive; one streaming query into a file
     sink that commits each micro-batch exactly once."""
-    cat = _catalog(spark, folder, catalog)
     root = run_dir or new_run_dir(spark, "parse_metrics_stream")
-    stream = stream_topic(spark, cat.topic(METRIC_TOPIC), starting="earliest")
-    drain(start_stream(parse_records(stream, METRICS), f"{root}/rows", f"{root}/checkpoint", trigger))
-    return read_outputs(spark, f"{root}/rows", METRICS.columns)
+    rows = parse_records(stream_topic(spark, _catalog(spark, folder, catalog).topic(METRIC_TOPIC), starting="earliest"), METRICS)
+    launch = lambda trigger: start_stream(rows, f"{root}/rows", f"{root}/checkpoint", trigger)
+    return StreamJob(launch, lambda: read_outputs(spark, f"{root}/rows", METRICS.columns))
+
+
+def parse_metrics_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> DataFrame:
+    """The rows of the metric messages that have arrived by now."""
+    return metrics_job(spark, folder, run_dir, catalog).run()
+
+
+def metric_readings(rows: DataFrame) -> DataFrame:
+    """Rows of metric messages that are readings: the ``hour`` they were taken in and their ``number``.
+
+    Left out are rows without a real time or without a finite decimal number, which may
+    have an exponent and spaces around it.
+    """
+    taken = F.when(F.col("time").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), F.col("time"))
+    hour = F.timestamp_seconds(F.floor(epoch_seconds(taken, "yyyy-MM-dd HH:mm:ss") / 3600) * 3600)
+    decimal = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$"
+    number = F.when(F.col("value").rlike(decimal), F.trim("value").try_cast("double"))
+    readings = rows.select(hour.alias("hour"), "namespace", "id", "valueType", number.alias("number"))
+    return readings.where(F.col("hour").isNotNull() & (F.abs("number") < float("inf")))
+
+
+METRIC_KEYS = ["hour", "namespace", "id", "valueType"]
+
+
+def hourly_statistics(partial: DataFrame) -> DataFrame:
+    """Combine the figures that micro-batches hold of the same hours into one row for each hour and metric."""
+    merged = partial.groupBy(*METRIC_KEYS).agg(
+        F.sum("readings").alias("readings"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        (F.sum("total") / F.sum("readings")).alias("avg_value"),
+    )
+    return merged.select(*METRIC_KEYS, "readings", "min_value", "max_value", "avg_value")
+
+
+def metric_hours_job(
+    spark: SparkSession,
+    folder: str,
+    run_dir: str | None = None,
+    catalog: Catalog | None = None,
+    max_per_trigger: int | None = None,
+) -> StreamJob:
+    """Keep hourly statistics of every metric up to date while readings arrive.
+
+    A reading may come days late and still counts in its own hour, so no hour is
+    ever closed. State inside the query would then grow without end. Instead each
+    micro-batch adds its own counts, sums and extremes per hour to the stored
+    ones, and the result combines them; a batch touches only what it brings.
+    """
+    root = run_dir or new_run_dir(spark, "metric_hours_stream")
+    outputs = BatchOutputs(f"{root}/out")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        readings = metric_readings(parse_records(batch, METRICS)).groupBy(*METRIC_KEYS)
+        number = F.col("number")
+        figures = [F.count("*").alias("readings"), F.min(number).alias("min_value"), F.max(number).alias("max_value"), F.sum(number).alias("total")]
+        outputs.write("hours", readings.agg(*figures), batch_id)
+        outputs.commit(batch_id)
+
+    def result() -> DataFrame:
+        schema = "hour timestamp, namespace string, id string, valueType string, readings bigint, min_value double, max_value double, total double"
+        return hourly_statistics(outputs.read(spark, "hours", empty_schema=schema))
+
+    topic = _catalog(spark, folder, catalog).topic(METRIC_TOPIC)
+    return batch_job(stream_topic(spark, topic, "earliest", max_per_trigger), process, root, result)
+
+
+def metric_hours_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> DataFrame:
+    """Hourly statistics of every metric, from the readings that have arrived by now."""
+    return metric_hours_job(spark, folder, run_dir, catalog).run()
 
 
 def unwrap_changes(records: DataFrame) -> DataFrame:
@@ -91,5 +166,12 @@ def unwrap_change_events(spark: SparkSession, folder: str, catalog: Catalog | No
 JOBS = (
     "parse_metrics",
     "parse_metrics_stream",
+    "metric_hours_stream",
     "unwrap_change_events",
 )
+
+# Streaming jobs that can be kept running, by the name of the job that runs them once.
+STREAMS = {
+    "parse_metrics_stream": metrics_job,
+    "metric_hours_stream": metric_hours_job,
+}

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.functions.time import stamp_processing_time
-from msgflow.operators.flatten import OK, STATUS, flatten, parse_messages, quarantine, rejected, unnest
+from msgflow.operators.flatten import flatten, quarantine
 from msgflow.operators.layout import Layout
 from msgflow.operators.layouts import RECEIPT_APPENDICES, RECEIPT_CARGO, RECEIPT_DOCUMENTS, RECEIPTS
 from msgflow.operators.relational import collect_json, lookup_value, own_shuffle
 from msgflow.session import new_run_dir
 from msgflow.sources.tables import Catalog
-from msgflow.sources.topics import scan_topic, stream_topic
-from msgflow.streaming.runner import BatchOutputs, drain, start_batches
+from msgflow.sources.topics import RECORD_COLUMNS, scan_topic, stream_topic
+from msgflow.streaming.jobs import batch_job, flatten_job
+from msgflow.streaming.runner import BatchOutputs, StreamJob
 
 RECEIPT_TOPIC = "receipt_msgs"
 RECEIPT_TABLE = "danack_receipts"
 BILLS = "bl_status"
-RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
 def _catalog(spark: SparkSession, folder: str, catalog: Catalog | None) -> Catalog:
@@ -128,59 +128,55 @@ def match_bills(
 # -- streams -------------------------------------------------------------------
 
 
-def _flatten_stream(
-    spark: SparkSession,
-    folder: str,
-    layout: Layout,
-    name: str,
-    run_dir: str | None,
-    trigger: str,
-    catalog: Catalog | None,
-) -> DataFrame:
-    """Flatten receipt messages batch by batch; rows and quarantined
-    records go to per-batch folders. Returns the union of the row outputs."""
-    cat = _catalog(spark, folder, catalog)
-    root = run_dir or new_run_dir(spark, name)
-    outputs = BatchOutputs(f"{root}/out")
+def _stream(spark: SparkSession, folder: str, catalog: Catalog | None) -> DataFrame:
+    return stream_topic(spark, _catalog(spark, folder, catalog).topic(RECEIPT_TOPIC), starting="earliest")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch, layout).persist()
-        try:
-            outputs.write("rows", unnest(parsed.where(F.col(STATUS) == OK), layout), batch_id)
-            outputs.write("quarantine", rejected(parsed).select(*RECORD_COLUMNS), batch_id)
-            outputs.commit(batch_id)
-        finally:
-            parsed.unpersist()
 
-    stream = stream_topic(spark, cat.topic(RECEIPT_TOPIC), starting="earliest")
-    drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    return outputs.read(spark, "rows", layout.columns)
+def receipt_appendices_job(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> StreamJob:
+    """The appendix rows of receipt messages, micro-batch by micro-batch."""
+    return flatten_job(_stream(spark, folder, catalog), RECEIPT_APPENDICES, run_dir or new_run_dir(spark, "receipt_appendices"))
 
 
 def flatten_receipt_appendices_stream(
-    spark: SparkSession, folder: str, run_dir: str | None = None, trigger: str = "5 seconds", catalog: Catalog | None = None
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
 ) -> DataFrame:
-    """The appendix rows of receipt messages, micro-batch by micro-batch."""
-    return _flatten_stream(spark, folder, RECEIPT_APPENDICES, "receipt_appendices", run_dir, trigger, catalog)
+    """The appendix rows of the receipt messages that have arrived by now."""
+    return receipt_appendices_job(spark, folder, run_dir, catalog).run()
 
 
-def flatten_receipt_cargo_stream(
-    spark: SparkSession, folder: str, run_dir: str | None = None, trigger: str = "5 seconds", catalog: Catalog | None = None
-) -> DataFrame:
+def receipt_cargo_job(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> StreamJob:
     """The bill, cargo, package and unit rows, micro-batch by micro-batch."""
-    return _flatten_stream(spark, folder, RECEIPT_CARGO, "receipt_cargo", run_dir, trigger, catalog)
+    return flatten_job(_stream(spark, folder, catalog), RECEIPT_CARGO, run_dir or new_run_dir(spark, "receipt_cargo"))
 
 
-def flatten_receipts_stream(
-    spark: SparkSession, folder: str, run_dir: str | None = None, trigger: str = "5 seconds", catalog: Catalog | None = None
+def flatten_receipt_cargo_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
 ) -> DataFrame:
+    """The bill, cargo, package and unit rows of the messages that have arrived by now."""
+    return receipt_cargo_job(spark, folder, run_dir, catalog).run()
+
+
+def receipts_job(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> StreamJob:
     """The fully flattened receipt rows, micro-batch by micro-batch."""
-    return _flatten_stream(spark, folder, RECEIPTS, "receipts", run_dir, trigger, catalog)
+    return flatten_job(_stream(spark, folder, catalog), RECEIPTS, run_dir or new_run_dir(spark, "receipts"))
 
 
-def group_receipts_stream(
-    spark: SparkSession, folder: str, run_dir: str | None = None, trigger: str = "5 seconds", catalog: Catalog | None = None
+def flatten_receipts_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
 ) -> DataFrame:
+    """The fully flattened rows of the receipt messages that have arrived by now."""
+    return receipts_job(spark, folder, run_dir, catalog).run()
+
+
+def receipt_groups_job(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> StreamJob:
     """Per micro-batch, group the arriving receipt units by unit record id.
 
     Nothing carries between batches: a key arriving in two batches gives two
@@ -191,15 +187,19 @@ def group_receipts_stream(
     outputs = BatchOutputs(f"{root}/out")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        grouped = group_units(flatten(batch, RECEIPTS), cat.table(RECEIPT_TABLE))
-        outputs.write("groups", grouped, batch_id)
+        outputs.write("groups", group_units(flatten(batch, RECEIPTS), cat.table(RECEIPT_TABLE)), batch_id)
         outputs.commit(batch_id)
 
-    stream = stream_topic(spark, cat.topic(RECEIPT_TOPIC), starting="earliest")
-    drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    return outputs.read(
-        spark, "groups", ["batch_id", "RecId8", "values"], empty_schema="batch_id int, RecId8 string, `values` array<string>"
-    )
+    schema = "batch_id int, RecId8 string, `values` array<string>"
+    result = lambda: outputs.read(spark, "groups", ["batch_id", "RecId8", "values"], empty_schema=schema)
+    return batch_job(_stream(spark, folder, catalog), process, root, result)
+
+
+def group_receipts_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> DataFrame:
+    """The groups of all micro-batches of the receipt messages that have arrived by now."""
+    return receipt_groups_job(spark, folder, run_dir, catalog).run()
 
 
 # Jobs that take a session and a table folder.
@@ -218,3 +218,11 @@ JOBS = (
     "flatten_receipts_stream",
     "group_receipts_stream",
 )
+
+# Streaming jobs that can be kept running, by the name of the job that runs them once.
+STREAMS = {
+    "flatten_receipt_appendices_stream": receipt_appendices_job,
+    "flatten_receipt_cargo_stream": receipt_cargo_job,
+    "flatten_receipts_stream": receipts_job,
+    "group_receipts_stream": receipt_groups_job,
+}

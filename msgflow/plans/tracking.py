@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.operators.flatten import OK, STATUS, is_one_object, flatten, parse_messages, quarantine, rejected, unnest
+from msgflow.operators.flatten import flatten, is_one_object, quarantine
 from msgflow.operators.layouts import TRACKING_EVENTS
 from msgflow.session import new_run_dir
 from msgflow.sources.tables import Catalog
-from msgflow.sources.topics import scan_topic, stream_topic
-from msgflow.streaming.runner import BatchOutputs, drain, start_batches
+from msgflow.sources.topics import RECORD_COLUMNS, scan_topic, stream_topic
+from msgflow.streaming.jobs import batch_job, flatten_job
+from msgflow.streaming.runner import BatchOutputs, StreamJob
 
 TRACKING_TOPIC = "tracking_msgs"
-RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
 def _catalog(spark: SparkSession, folder: str, catalog: Catalog | None) -> Catalog:
@@ -32,27 +32,23 @@ def quarantine_bad_tracking_events(spark: SparkSession, folder: str, catalog: Ca
     return quarantine(records, TRACKING_EVENTS).select(*RECORD_COLUMNS)
 
 
-def flatten_tracking_stream(
-    spark: SparkSession, folder: str, run_dir: str | None = None, trigger: str = "5 seconds", catalog: Catalog | None = None
-) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, catalog: Catalog | None) -> DataFrame:
+    return stream_topic(spark, _catalog(spark, folder, catalog).topic(TRACKING_TOPIC), starting="earliest")
+
+
+def tracking_job(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> StreamJob:
     """Flatten tracking messages as they arrive; malformed records go to a
-    quarantine output. Returns the union of the row outputs."""
-    cat = _catalog(spark, folder, catalog)
-    root = run_dir or new_run_dir(spark, "tracking_stream")
-    outputs = BatchOutputs(f"{root}/out")
+    quarantine output."""
+    return flatten_job(_stream(spark, folder, catalog), TRACKING_EVENTS, run_dir or new_run_dir(spark, "tracking_stream"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch, TRACKING_EVENTS).persist()
-        try:
-            outputs.write("rows", unnest(parsed.where(F.col(STATUS) == OK), TRACKING_EVENTS), batch_id)
-            outputs.write("quarantine", rejected(parsed).select(*RECORD_COLUMNS), batch_id)
-            outputs.commit(batch_id)
-        finally:
-            parsed.unpersist()
 
-    stream = stream_topic(spark, cat.topic(TRACKING_TOPIC), starting="earliest")
-    drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    return outputs.read(spark, "rows", TRACKING_EVENTS.columns)
+def flatten_tracking_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> DataFrame:
+    """The event rows of the tracking messages that have arrived by now."""
+    return tracking_job(spark, folder, run_dir, catalog).run()
 
 
 def infer_and_tabulate(batch: DataFrame, column: str = "value") -> DataFrame:
@@ -75,13 +71,12 @@ def infer_and_tabulate(batch: DataFrame, column: str = "value") -> DataFrame:
     return objects.select(*[F.coalesce(*[F.col("fields")[k] for k in keys]).alias(keys[0]) for keys in named.values()])
 
 
-def tabulate_tracking_stream(
-    spark: SparkSession, folder: str, run_dir: str | None = None, trigger: str = "5 seconds", catalog: Catalog | None = None
-) -> DataFrame:
+def tracking_tables_job(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> StreamJob:
     """Infer a schema from each micro-batch of tracking messages and write the
     batch as a table with those columns (one folder per batch, so drifting
-    schemas never conflict). Returns the first batch's table."""
-    cat = _catalog(spark, folder, catalog)
+    schemas never conflict). The result has the columns of all batches."""
     root = run_dir or new_run_dir(spark, "tabulate_tracking_stream")
     outputs = BatchOutputs(f"{root}/out")
 
@@ -89,9 +84,15 @@ def tabulate_tracking_stream(
         outputs.write("tables", infer_and_tabulate(batch), batch_id)
         outputs.commit(batch_id)
 
-    stream = stream_topic(spark, cat.topic(TRACKING_TOPIC), starting="earliest")
-    drain(start_batches(stream, process, f"{root}/checkpoint", trigger))
-    return outputs.read(spark, "tables", merge_schema=True, empty_schema="batch_id int")
+    result = lambda: outputs.read(spark, "tables", merge_schema=True, empty_schema="batch_id int")
+    return batch_job(_stream(spark, folder, catalog), process, root, result)
+
+
+def tabulate_tracking_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> DataFrame:
+    """The tables of all micro-batches of the tracking messages that have arrived by now."""
+    return tracking_tables_job(spark, folder, run_dir, catalog).run()
 
 
 # Jobs that take a session and a table folder.
@@ -101,3 +102,9 @@ JOBS = (
     "flatten_tracking_stream",
     "tabulate_tracking_stream",
 )
+
+# Streaming jobs that can be kept running, by the name of the job that runs them once.
+STREAMS = {
+    "flatten_tracking_stream": tracking_job,
+    "tabulate_tracking_stream": tracking_tables_job,
+}

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgflow.functions.json import row_json
 from msgflow.sources.topics import Topic
+from msgflow.streaming.runner import trigger_options
 
 
 def kafka_write_options(sink: Topic) -> dict[str, str]:
@@ -56,16 +57,17 @@ def publish_stream(
     df: DataFrame,
     sink: Topic,
     checkpoint: str,
-    trigger: str = "5 seconds",
+    trigger: str | None = "5 seconds",
     key: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that sends every row as a JSON message.
 
     The checkpoint keeps the source offsets and the sink's commit log, so a
-    restart resumes where the last finished micro-batch ended.
+    restart resumes where the last finished micro-batch ended. Without a
+    ``trigger`` it sends what has arrived by now and ends.
     """
     messages = messages_of_rows(df, key)
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger))
     if sink.is_kafka:
         return writer.format("kafka").options(**kafka_write_options(sink)).start()
     return writer.format(sink.format).option("path", sink.path).start()

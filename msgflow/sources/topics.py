@@ -28,6 +28,9 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# What is kept of a record that is set aside, the payload as text.
+RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
+
 Offsets = Mapping[int, int] | str | None
 
 

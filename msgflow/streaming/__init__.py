@@ -2,8 +2,9 @@
 
 from msgflow.streaming.runner import (
     BatchOutputs,
+    StreamJob,
     batch_sql,
-    drain,
+    finish,
     read_outputs,
     start_batches,
     start_stream,
@@ -11,4 +12,4 @@ from msgflow.streaming.runner import (
     stream_transform,
 )
 
-__all__ = ["BatchOutputs", "batch_sql", "drain", "read_outputs", "start_batches", "start_stream", "stream_batch_sql", "stream_transform"]
+__all__ = ["BatchOutputs", "StreamJob", "batch_sql", "finish", "read_outputs", "start_batches", "start_stream", "stream_batch_sql", "stream_transform"]

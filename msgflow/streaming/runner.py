@@ -1,6 +1,12 @@
 """Micro-batch execution with checkpoints.
 
-Two ways to run a stream:
+A :class:`StreamJob` runs in two ways: :meth:`StreamJob.start` keeps it running
+until it is stopped, with a micro-batch every few seconds, and
+:meth:`StreamJob.run` processes what has arrived by now and ends. Both go on from
+the same checkpoint, so a job can be run by a timer today and kept running
+tomorrow.
+
+Two ways to build a stream:
 
 - :func:`start_stream` for stateless plans that Spark can run as one
   streaming query (parse, filter, explode, stream-static joins); the file
@@ -20,7 +26,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +41,37 @@ ATTEMPT_COLUMN = "attempt"
 WRITER_LENGTH = 12
 
 
+def trigger_options(trigger: str | None) -> dict[str, str | bool]:
+    """Options of ``DataStreamWriter.trigger``: an interval, or None to stop after the data available now."""
+    return {"processingTime": trigger} if trigger else {"availableNow": True}
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A streaming job that is ready to start.
+
+    ``launch`` starts its query with a trigger; ``result`` reads all that its
+    finished micro-batches have written, also while it runs.
+    """
+
+    launch: Callable[[str | None], StreamingQuery]
+    result: Callable[[], DataFrame]
+
+    def start(self, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        """Keep the job running until the returned query is stopped."""
+        return self.launch(trigger)
+
+    def run(self) -> DataFrame:
+        """Process the data available now, then return the result."""
+        finish(self.launch(None))
+        return self.result()
+
+
 def start_stream(
     df: DataFrame,
     path: str,
     checkpoint: str,
-    trigger: str = DEFAULT_TRIGGER,
+    trigger: str | None = DEFAULT_TRIGGER,
     format: str = "parquet",
 ) -> StreamingQuery:
     """Append the stream's rows to files at ``path``."""
@@ -46,7 +79,7 @@ def start_stream(
         df.writeStream.format(format)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger)
+        .trigger(**trigger_options(trigger))
         .outputMode("append")
         .start()
     )
@@ -57,7 +90,7 @@ def stream_transform(
     transform: Callable[[DataFrame], DataFrame],
     path: str,
     checkpoint: str,
-    trigger: str = DEFAULT_TRIGGER,
+    trigger: str | None = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Apply stateless steps (parsing, filters, explodes, stream-static
     lookups) to a stream and append the result to files at ``path``."""
@@ -68,7 +101,7 @@ def start_batches(
     df: DataFrame,
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
-    trigger: str = DEFAULT_TRIGGER,
+    trigger: str | None = DEFAULT_TRIGGER,
     min_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``process(batch, batch_id)`` for every micro-batch.
@@ -85,20 +118,17 @@ def start_batches(
     return (
         df.writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger)
+        .trigger(**trigger_options(trigger))
         .start()
     )
 
 
-def drain(query: StreamingQuery) -> None:
-    """Process everything available now, then stop the query."""
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query that ends by itself, as one started without a trigger does."""
     try:
-        query.processAllAvailable()
+        query.awaitTermination()
     finally:
         query.stop()
-    error = query.exception()
-    if error is not None:
-        raise error
 
 
 class BatchOutputs:
@@ -135,10 +165,14 @@ class BatchOutputs:
         return self._attempts[batch_id]
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Write this attempt's rows of output ``name`` for ``batch_id``."""
+        """Write this attempt's rows of output ``name`` for ``batch_id``.
+
+        Rows are gathered into files of the advised partition size first, so a
+        small micro-batch leaves one file and not one per core.
+        """
         target = f"{self.path(name)}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={self._attempt(batch_id)}"
         self._spark = df.sparkSession
-        df.write.format(self.format).mode("errorifexists").save(target)
+        df.hint("rebalance").write.format(self.format).mode("errorifexists").save(target)
 
     def commit(self, batch_id: int) -> None:
         """Mark this attempt at ``batch_id`` complete; call after all writes."""
@@ -176,16 +210,25 @@ class BatchOutputs:
         return kept.select(*(columns or [c for c in data.columns if c != ATTEMPT_COLUMN]))
 
 
-def batch_sql(view: str, statement: str, outputs: BatchOutputs, name: str) -> Callable[[DataFrame, int], None]:
+def batch_sql(
+    view: str,
+    statement: str,
+    outputs: BatchOutputs,
+    name: str,
+    tables: Mapping[str, Callable[[], DataFrame]] | None = None,
+) -> Callable[[DataFrame, int], None]:
     """A batch function that runs SQL over each micro-batch alone.
 
     The batch is visible to ``statement`` as the view ``view`` of the batch's
-    own session; nothing carries over from earlier batches. Pass the result
+    own session; nothing carries over from earlier batches. ``tables`` are
+    further views, read afresh for every micro-batch. Pass the result
     to :func:`start_batches`.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.createOrReplaceTempView(view)
+        for table, read in (tables or {}).items():
+            read().createOrReplaceTempView(table)
         outputs.write(name, batch.sparkSession.sql(statement), batch_id)
         outputs.commit(batch_id)
 
@@ -199,11 +242,12 @@ def stream_batch_sql(
     outputs: BatchOutputs,
     name: str,
     checkpoint: str,
-    trigger: str = DEFAULT_TRIGGER,
+    trigger: str | None = DEFAULT_TRIGGER,
+    tables: Mapping[str, Callable[[], DataFrame]] | None = None,
 ) -> StreamingQuery:
     """Run ``statement`` over each micro-batch, visible as ``view``, and
     write each result to its own batch folder of output ``name``."""
-    return start_batches(stream, batch_sql(view, statement, outputs, name), checkpoint, trigger)
+    return start_batches(stream, batch_sql(view, statement, outputs, name, tables), checkpoint, trigger)
 
 
 def read_outputs(
@@ -230,7 +274,3 @@ def read_outputs(
 
 def _empty_schema(columns: list[str]) -> str:
     return ", ".join(f"`{c}` string" for c in columns)
-
-
-def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn(BATCH_COLUMN, F.lit(batch_id))

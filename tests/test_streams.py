@@ -36,10 +36,10 @@ def test_validate_stream_restart(spark, small, tmp_path):
     rest = write_parts(small, "declaration_msgs", topic_dir, parts=3, first=2)
     catalog = Catalog(spark, small, topics={"declaration_msgs": Topic.files(str(topic_dir))})
     run = new_run_dir(spark, "restart")
-    first = declarations.validate_declarations_stream(spark, small, run_dir=run, trigger="1 second", catalog=catalog)
+    first = declarations.validate_declarations_stream(spark, small, run_dir=run, catalog=catalog)
     first_rows = rows(first)
     rest()
-    final = declarations.validate_declarations_stream(spark, small, run_dir=run, trigger="1 second", catalog=catalog)
+    final = declarations.validate_declarations_stream(spark, small, run_dir=run, catalog=catalog)
     expected = rows(declarations.validate_declarations(spark, small))
     assert 0 < len(first_rows) < len(expected)
     assert as_multiset(rows(final)) == as_multiset(expected)
@@ -56,17 +56,17 @@ def test_validate_stream_restart(spark, small, tmp_path):
     ],
 )
 def test_stream_equals_batch(spark, small, stream_job, batch_job):
-    streamed = stream_job(spark, small, trigger="1 second")
+    streamed = stream_job(spark, small)
     assert as_multiset(rows(streamed)) == as_multiset(rows(batch_job(spark, small)))
 
 
 def test_publish_streams(spark, small):
     from msgflow.sinks.topics import messages_of_rows
 
-    published = declarations.publish_certificate_checks(spark, small, trigger="1 second")
+    published = declarations.publish_certificate_checks(spark, small)
     expected = messages_of_rows(declarations.check_certificate(spark, small))
     assert as_multiset(rows(published)) == as_multiset(rows(expected))
-    validations = declarations.publish_validations(spark, small, trigger="1 second")
+    validations = declarations.publish_validations(spark, small)
     expected = messages_of_rows(declarations.validate_declarations(spark, small))
     assert as_multiset(rows(validations)) == as_multiset(rows(expected))
 
@@ -76,7 +76,7 @@ def test_group_receipts_stream_per_batch(spark, small, tmp_path):
     topic_dir.mkdir()
     write_parts(small, "receipt_msgs", topic_dir, parts=2, first=2)
     catalog = Catalog(spark, small, topics={"receipt_msgs": Topic.files(str(topic_dir))})
-    streamed = receipts.group_receipts_stream(spark, small, trigger="1 second", catalog=catalog)
+    streamed = receipts.group_receipts_stream(spark, small, catalog=catalog)
     batch = receipts.group_receipts(spark, small)
     # Each micro-batch groups its own rows; the element counts add up.
     assert element_count(streamed) == element_count(batch)
@@ -99,14 +99,14 @@ def test_tabulated_batches_follow_their_own_schema(spark):
 
 def test_publish_stream_writes_every_row(spark, small, run_dir):
     from msgflow.sinks.topics import publish_stream
-    from msgflow.streaming.runner import drain
+    from msgflow.streaming.runner import finish
 
     lines = spark.read.parquet(f"{small}/person_lines.parquet")
     # The record files of this table hold text lines, not topic records, so
     # read them with their own schema for this test.
     stream = spark.readStream.schema(lines.schema).parquet(Topic.files(f"{small}/person_lines.parquet").stream_path())
     sink = Topic.files(f"{run_dir}/topic")
-    drain(publish_stream(stream, sink, f"{run_dir}/checkpoint", trigger="1 second"))
+    finish(publish_stream(stream, sink, f"{run_dir}/checkpoint", trigger=None))
     published = spark.read.parquet(sink.path)
     assert published.count() == lines.count()
     assert published.where("key IS NOT NULL").count() == 0
@@ -114,7 +114,7 @@ def test_publish_stream_writes_every_row(spark, small, run_dir):
 
 def test_batch_sql_runs_per_micro_batch(spark, small, tmp_path, run_dir):
     from msgflow.sources.topics import stream_topic
-    from msgflow.streaming.runner import BatchOutputs, drain, stream_batch_sql
+    from msgflow.streaming.runner import BatchOutputs, finish, stream_batch_sql
 
     topic_dir = tmp_path / "metrics"
     topic_dir.mkdir()
@@ -122,7 +122,7 @@ def test_batch_sql_runs_per_micro_batch(spark, small, tmp_path, run_dir):
     stream = stream_topic(spark, Topic.files(str(topic_dir)), starting="earliest", max_per_trigger=1)
     outputs = BatchOutputs(f"{run_dir}/out")
     statement = "SELECT `partition`, count(*) AS n FROM batch GROUP BY `partition`"
-    drain(stream_batch_sql(stream, "batch", statement, outputs, "counts", f"{run_dir}/checkpoint", trigger="1 second"))
+    finish(stream_batch_sql(stream, "batch", statement, outputs, "counts", f"{run_dir}/checkpoint", trigger=None))
     counts = spark.read.parquet(outputs.path("counts"))
     # One file per micro-batch, so three batches, each grouped on its own.
     assert counts.select("batch_id").distinct().count() == 3
@@ -133,17 +133,17 @@ def test_batch_sql_runs_per_micro_batch(spark, small, tmp_path, run_dir):
 def test_stream_transform(spark, small, run_dir):
     from msgflow.plans.messages import METRICS, parse_records
     from msgflow.sources.topics import stream_topic
-    from msgflow.streaming.runner import drain, read_outputs, stream_transform
+    from msgflow.streaming.runner import finish, read_outputs, stream_transform
 
     stream = stream_topic(spark, Topic.files(f"{small}/metric_msgs.parquet"), starting="earliest")
-    query = stream_transform(stream, lambda s: parse_records(s, METRICS), f"{run_dir}/rows", f"{run_dir}/ck", "1 second")
-    drain(query)
+    query = stream_transform(stream, lambda s: parse_records(s, METRICS), f"{run_dir}/rows", f"{run_dir}/ck", None)
+    finish(query)
     streamed = read_outputs(spark, f"{run_dir}/rows", METRICS.columns)
     assert as_multiset(rows(streamed)) == as_multiset(rows(messages.parse_metrics(spark, small)))
 
 
 def test_stream_quarantine_equals_batch_quarantine(spark, small):
-    streamed = declarations.declaration_stream_quarantine(spark, small, trigger="1 second")
+    streamed = declarations.declaration_stream_quarantine(spark, small)
     batch = declarations.quarantine_bad_declarations(spark, small)
     assert as_multiset(rows(streamed)) == as_multiset(rows(batch))
     assert streamed.columns == batch.columns
@@ -156,7 +156,7 @@ def test_bounded_batches_give_the_same_rows(spark, small, tmp_path):
     catalog = Catalog(spark, small, topics={"declaration_msgs": Topic.files(str(topic_dir))})
     run = new_run_dir(spark, "bounded")
     streamed = declarations.validate_declarations_stream(
-        spark, small, run_dir=run, trigger="1 second", catalog=catalog, max_per_trigger=1
+        spark, small, run_dir=run, catalog=catalog, max_per_trigger=1
     )
     assert spark.read.parquet(f"{run}/out/rows").select("batch_id").distinct().count() == 3
     assert as_multiset(rows(streamed)) == as_multiset(rows(declarations.validate_declarations(spark, small)))
@@ -173,7 +173,7 @@ def test_bounded_batches_give_the_same_rows(spark, small, tmp_path):
 )
 def test_streams_on_odd_rows(spark, data_root, stream_job, batch_job):
     odd = f"{data_root}/odd"
-    streamed = stream_job(spark, odd, trigger="1 second")
+    streamed = stream_job(spark, odd)
     assert as_multiset(rows(streamed)) == as_multiset(rows(batch_job(spark, odd)))
 
 
