@@ -19,7 +19,7 @@ Classification gives every record one status:
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,20 +45,18 @@ def payload_text(records: DataFrame, value: str = "value") -> Column:
     return col.cast("string") if isinstance(dtype, T.BinaryType) else col
 
 
-def _is_json_object(text: Column) -> Column:
-    return F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{")
-
-
 def is_one_object(text: Column) -> Column:
     """True when the text is one JSON object and nothing else.
 
     Spark's JSON readers stop after the first complete value and ignore what
     follows. So the text is scanned inside an array and inside an object: what
-    would close the one too early is not valid in the other.
+    would close the one too early is not valid in the other. These scans take single
+    quotes for double ones, so a text with single quotes is also parsed strictly.
     """
+    strict = F.from_json(text, f"{CORRUPT} string, `` string", {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})[CORRUPT].isNull()
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     inside = F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull()
-    return F.coalesce(text.rlike(r"^\s*\{") & alone & inside, F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & inside & (~text.contains("'") | strict), F.lit(False))
 
 
 def parse_messages(
@@ -98,7 +96,7 @@ def parse_messages(
 
     msg = F.col(MESSAGE)
     text_col = F.col(TEXT)
-    is_object = msg.isNotNull() & is_one_object(text_col) & (msg[CORRUPT].isNull() | _is_json_object(text_col))
+    is_object = msg.isNotNull() & is_one_object(text_col)
     routed = route.condition(msg) if route else F.lit(True)
     usable = F.expr(_valid(_quote(MESSAGE), layout.tree(), set(layout.required))) if layout.strict else F.lit(True)
     status = (
@@ -110,6 +108,63 @@ def parse_messages(
     return staged.withColumn(STATUS, status)
 
 
+MISSING_ARRAY = "missing array"
+MISSING_SECTION = "missing section"
+NULL_ELEMENT = "null element"
+
+
+def message_value(text: Column, layout: Layout) -> Column:
+    """The message as a variant, in which each part can be read whatever is wrong with the others; NULL if it is not a JSON object.
+
+    A variant cannot hold a key twice, so such a message is first reduced to what ``layout`` reads of it.
+    """
+    reduced = F.to_json(F.from_json(text, layout.schema(), {"allowSingleQuotes": "false"}))
+    return F.when(is_one_object(text), F.coalesce(F.try_parse_json(text), F.try_parse_json(reduced)))
+
+
+def array_of(value: Column, key: str) -> Column:
+    """The elements of the array under ``key`` of a variant, without its nulls; NULL if there is no array."""
+    elements = F.try_variant_get(value, f"$.{key}", "array<variant>")
+    return F.filter(elements, lambda x: x.isNotNull() & ~F.is_variant_null(x))
+
+
+def defects(value: Column, layout: Layout) -> Column:
+    """What keeps a well-formed message from being flattened by ``layout``, each kind of defect once.
+
+    An array that is absent, null or something else is a missing array, except that
+    one of ``text_arrays`` may be a string that holds it. A required object that is absent, null
+    or something else is a missing section. A null in an array is a null element and nothing more.
+    """
+    return F.array_distinct(_defects(value, layout.tree(), layout))
+
+
+def _element_defects(node: Node, layout: Layout) -> Callable[[Column], Column]:
+    def found(element: Column) -> Column:
+        missing = element.isNull() | F.is_variant_null(element)
+        return F.when(missing, F.array(F.lit(NULL_ELEMENT))).otherwise(_defects(element, node, layout))
+
+    return found
+
+
+def _defects(value: Column, node: Node, layout: Layout) -> Column:
+    found = []
+    for key, child in node.children.items():
+        if child.kind == "array":
+            elements = F.try_variant_get(value, f"$.{key}", "array<variant>")
+            if key in layout.text_arrays and not node.path:
+                held = F.try_parse_json(F.try_variant_get(value, f"$.{key}", "string"))
+                elements = F.coalesce(elements, F.try_variant_get(held, "$", "array<variant>"))
+            of_each = F.transform(elements, _element_defects(child, layout))
+            found.append(F.coalesce(F.flatten(of_each), F.array(F.lit(MISSING_ARRAY))))
+        elif child.kind == "object":
+            part = F.try_variant_get(value, f"$.{key}", "variant")
+            if child.path in layout.required:
+                found.append(F.when(F.coalesce(F.schema_of_variant(part).startswith("OBJECT"), F.lit(False)), F.array().cast("array<string>")).otherwise(F.array(F.lit(MISSING_SECTION))))
+            if _has_arrays(child):
+                found.append(F.when(part.isNotNull(), _defects(part, child, layout)).otherwise(F.array().cast("array<string>")))
+    return F.concat(*found) if found else F.array().cast("array<string>")
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -54,6 +54,9 @@ DECLARATION_UNITS = Layout(
     text_arrays=("parseData",),
 )
 
+# The number of each declared cargo, also of those without units.
+DECLARED_CARGOES = Layout(leaves=(Leaf("MsaDeclAudtNo", f"{_CARGO}.MsaDeclAudtNo"),), strict=False)
+
 # The report's 19 columns: SQL unnesting semantics, no defaults.
 DECLARATION_REPORT = Layout(
     leaves=(
@@ -164,6 +167,17 @@ RECEIPT_DOCUMENTS = Layout(
     strict=False,
 )
 
+# What a receipt says of its bills and cargoes, read whatever else is wrong with it.
+RECEIPT_BILLS = Layout(
+    leaves=(
+        Leaf("RecId2", f"{_R_HEAD}.RecId2"),
+        Leaf("MsgType", f"{_R_HEAD}.MsgType"),
+        Leaf("BlNo", f"{_R_BILL}.BlNo"),
+        Leaf("DgrgdAuditRcpNo", f"{_R_CARGO}.DgrgdAuditRcpNo"),
+    ),
+    strict=False,
+)
+
 # App tracking: one row per body event with the header fields. The sub-event
 # is read from the key event_track.
 TRACKING_EVENTS = Layout(

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.functions.time import stamp_processing_time
-from msgflow.operators.flatten import flatten, quarantine
+from msgflow.operators.flatten import OK, STATUS, array_of, flatten, message_value, parse_messages, payload_text, quarantine, unnest
 from msgflow.operators.layout import Layout
-from msgflow.operators.layouts import RECEIPT_APPENDICES, RECEIPT_CARGO, RECEIPT_DOCUMENTS, RECEIPTS
+from msgflow.operators.layouts import DECLARATION_ROUTE, DECLARATION_UNITS, DECLARED_CARGOES, RECEIPT_APPENDICES, RECEIPT_BILLS, RECEIPT_CARGO, RECEIPT_DOCUMENTS, RECEIPTS
 from msgflow.operators.relational import collect_json, lookup_value, own_shuffle
 from msgflow.session import new_run_dir
-from msgflow.sources.tables import Catalog
+from msgflow.sources.tables import Catalog, read_table
 from msgflow.sources.topics import RECORD_COLUMNS, scan_topic, stream_topic
 from msgflow.streaming.jobs import batch_job, flatten_job
-from msgflow.streaming.runner import BatchOutputs, StreamJob
+from msgflow.streaming.runner import BatchOutputs, StreamJob, batch_sql
 
 RECEIPT_TOPIC = "receipt_msgs"
 RECEIPT_TABLE = "danack_receipts"
@@ -125,6 +125,33 @@ def match_bills(
     ).drop("_copy")
 
 
+def bills_in_receipts(records: DataFrame) -> DataFrame:
+    """One row per bill of lading of each receipt record: its number, the head's fields,
+    its cargoes (``cargo``) and the record's time (``received_at``)."""
+    message = records.select(F.col("timestamp").alias("received_at"), message_value(payload_text(records), RECEIPT_BILLS).alias("message"))
+    text = lambda value, path: F.try_variant_get(value, path, "string")
+    head = [text(F.col("message"), f"$.HeadRecord.{key}").alias(key) for key in ("RecId2", "MsgType")]
+    bills = message.select("received_at", *head, F.explode(array_of(F.col("message"), "BillOfLadingInformation")).alias("bill"))
+    return bills.select("received_at", "RecId2", "MsgType", text(F.col("bill"), "$.BlNo").alias("BlNo"), array_of(F.col("bill"), "DangerousCargoInformation").alias("cargo"))
+
+
+def cargo_response_times(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+    """When each declared dangerous cargo was first declared and first answered by a receipt, and the seconds between.
+
+    Both topics are reduced to the earliest record per cargo number before they are joined.
+    A cargo that still waits has no answer; one answered before its declaration arrived has negative seconds.
+    """
+    declarations = scan_topic(spark, _catalog(spark, folder, catalog).topic("declaration_msgs"))
+    accepted = parse_messages(declarations, DECLARATION_UNITS, DECLARATION_ROUTE).where(F.col(STATUS) == OK)
+    cargoes = unnest(accepted, DECLARED_CARGOES, keep=["timestamp"]).where(F.col("MsaDeclAudtNo") != "")
+    declared = cargoes.groupBy("MsaDeclAudtNo").agg(F.min("timestamp").alias("declared_at"))
+    named = bills_in_receipts(_records(spark, folder, catalog)).select("received_at", F.explode("cargo").alias("cargo"))
+    number = F.try_variant_get("cargo", "$.DgrgdAuditRcpNo", "string").alias("MsaDeclAudtNo")
+    answered = named.groupBy(number).agg(F.min("received_at").alias("answered_at"))
+    seconds = F.expr("(unix_micros(answered_at) - unix_micros(declared_at)) div 1000000")
+    return declared.join(answered, "MsaDeclAudtNo", "left").select("MsaDeclAudtNo", "declared_at", "answered_at", seconds.alias("response_seconds"))
+
+
 # -- streams -------------------------------------------------------------------
 
 
@@ -174,6 +201,44 @@ def flatten_receipts_stream(
     return receipts_job(spark, folder, run_dir, catalog).run()
 
 
+# Bills of the arriving receipts that are tracked; ``receipt_bills`` is the micro-batch.
+TRACKED_BILLS_SQL = """
+SELECT b.VSL_IMO_NO, b.VSL_NAME, b.BL_NO, r.RecId2, r.MsgType, r.received_at
+FROM receipt_bills r JOIN tracked_bills b ON r.BlNo = b.BL_NO
+"""
+TRACKED_BILLS_DDL = "VSL_IMO_NO string, VSL_NAME string, BL_NO string, RecId2 string, MsgType string, received_at timestamp"
+
+
+def tracked_bills_job(
+    spark: SparkSession,
+    folder: str,
+    run_dir: str | None = None,
+    catalog: Catalog | None = None,
+    statement: str = TRACKED_BILLS_SQL,
+    max_per_trigger: int | None = None,
+) -> StreamJob:
+    """Report each arriving receipt that concerns a tracked bill of lading.
+
+    ``statement`` runs on every micro-batch over two views: ``receipt_bills``, the bills
+    of the receipts that have just arrived, and ``tracked_bills``, the bill table as it is then.
+    """
+    cat = _catalog(spark, folder, catalog)
+    root = run_dir or new_run_dir(spark, "tracked_bill_receipts")
+    outputs = BatchOutputs(f"{root}/out")
+    run = batch_sql("receipt_bills", statement, outputs, "rows", {"tracked_bills": lambda session: read_table(session, cat.source(BILLS))})
+    columns = [part.split()[0] for part in TRACKED_BILLS_DDL.split(", ")] if statement == TRACKED_BILLS_SQL else None
+    result = lambda: outputs.read(spark, "rows", columns, empty_schema=TRACKED_BILLS_DDL)
+    stream = stream_topic(spark, cat.topic(RECEIPT_TOPIC), "earliest", max_per_trigger)
+    return batch_job(stream, lambda batch, batch_id: run(bills_in_receipts(batch), batch_id), root, result)
+
+
+def tracked_bill_receipts_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
+) -> DataFrame:
+    """Tracked bills named by the receipts that have arrived by now."""
+    return tracked_bills_job(spark, folder, run_dir, catalog).run()
+
+
 def receipt_groups_job(
     spark: SparkSession, folder: str, run_dir: str | None = None, catalog: Catalog | None = None
 ) -> StreamJob:
@@ -213,6 +278,8 @@ JOBS = (
     "group_receipts",
     "bills_with_vessel",
     "match_bills",
+    "cargo_response_times",
+    "tracked_bill_receipts_stream",
     "flatten_receipt_appendices_stream",
     "flatten_receipt_cargo_stream",
     "flatten_receipts_stream",
@@ -225,4 +292,5 @@ STREAMS = {
     "flatten_receipt_cargo_stream": receipt_cargo_job,
     "flatten_receipts_stream": receipts_job,
     "group_receipts_stream": receipt_groups_job,
+    "tracked_bill_receipts_stream": tracked_bills_job,
 }

@@ -215,20 +215,20 @@ def batch_sql(
     statement: str,
     outputs: BatchOutputs,
     name: str,
-    tables: Mapping[str, Callable[[], DataFrame]] | None = None,
+    tables: Mapping[str, Callable[[SparkSession], DataFrame]] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A batch function that runs SQL over each micro-batch alone.
 
     The batch is visible to ``statement`` as the view ``view`` of the batch's
     own session; nothing carries over from earlier batches. ``tables`` are
-    further views, read afresh for every micro-batch. Pass the result
+    further views, read afresh in that session for every micro-batch. Pass the result
     to :func:`start_batches`.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.createOrReplaceTempView(view)
         for table, read in (tables or {}).items():
-            read().createOrReplaceTempView(table)
+            read(batch.sparkSession).createOrReplaceTempView(table)
         outputs.write(name, batch.sparkSession.sql(statement), batch_id)
         outputs.commit(batch_id)
 
@@ -243,7 +243,7 @@ def stream_batch_sql(
     name: str,
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
-    tables: Mapping[str, Callable[[], DataFrame]] | None = None,
+    tables: Mapping[str, Callable[[SparkSession], DataFrame]] | None = None,
 ) -> StreamingQuery:
     """Run ``statement`` over each micro-batch, visible as ``view``, and
     write each result to its own batch folder of output ``name``."""
