@@ -9,6 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# A bare number with more digits, or a larger exponent, than a double surely keeps.
+LONG_NUMBER = r"-?(?:[0-9.]{17,}+|[0-9.]++[eE][+-]?[0-9]{3,})"
+HAS_LONG_NUMBER = rf"[:,\[]\s*{LONG_NUMBER}"
+# All that may stand between two such numbers: punctuation, whole strings, other numbers.
+_BETWEEN = rf'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-(?![0-9])|(?!{LONG_NUMBER})-?[0-9][0-9.eE+-]*+)*+'
+
+
+def exact_numbers(text: Column) -> Column:
+    """JSON text in which long bare numbers are quoted, so that reading them as text keeps every digit.
+
+    Spark reads a bare decimal as a double first, which would round it.
+    """
+    quoted = F.regexp_replace(text, F.lit(rf"\G({_BETWEEN})({LONG_NUMBER}[0-9.eE+-]*+)"), F.lit('$1"$2"'))
+    return F.when(text.rlike(HAS_LONG_NUMBER), quoted).otherwise(text)
+
+
+def array_text(text: Column, key: str) -> Column:
+    """What a JSON object holds under ``key`` as text, the long numbers of an array unrounded."""
+    exact = F.to_json(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "array<variant>"))
+    return F.coalesce(F.when(text.rlike(HAS_LONG_NUMBER), exact), F.get_json_object(text, f"$.{key}"))
+
+
 def pack_json(*columns: str | Column) -> Column:
     """Compact JSON object of the columns in order; NULL members are left out."""
     return F.to_json(F.struct(*columns))
@@ -72,9 +94,11 @@ def explode_json_array(
     is_array = text.rlike(r"^\s*\[")
     plain = F.when(is_array, F.from_json(text, T.ArrayType(T.StringType())))
     typed = F.when(is_array, F.from_json(text, T.ArrayType(T.VariantType())))
-    # Reading an element as text takes the quotes off a string; its typed form puts them back.
-    quoted = lambda text, value: F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
-    exploded = df.select(*keep, F.posexplode(F.zip_with(plain, typed, quoted)).alias(position, output))
+    # Reading an element as text takes the quotes off a string and rounds long numbers; its typed form does not.
+    # An array in which an object repeats a key has no typed form.
+    better = lambda plain_text, value: F.when((F.schema_of_variant(value) == "STRING") | text.rlike(HAS_LONG_NUMBER), F.to_json(value)).otherwise(plain_text)
+    elements = F.coalesce(F.zip_with(plain, typed, better), plain)
+    exploded = df.select(*keep, F.posexplode(elements).alias(position, output))
     return exploded.select(*keep, F.col(position).cast("int").alias(position), output)
 
 

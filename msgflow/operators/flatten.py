@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from msgflow.functions.json import exact_numbers
 from msgflow.operators.layout import Layout, Leaf, Node, Route
 
 CORRUPT = "_corrupt"
@@ -53,7 +54,7 @@ def is_one_object(text: Column) -> Column:
     would close the one too early is not valid in the other. These scans take single
     quotes for double ones, so a text with single quotes is also parsed strictly.
     """
-    strict = F.from_json(text, f"{CORRUPT} string, `` string", {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})[CORRUPT].isNull()
+    strict = F.from_json(text, f"{CORRUPT} string, _any string", {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})[CORRUPT].isNull()
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     inside = F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull()
     return F.coalesce(text.rlike(r"^\s*\{") & alone & inside & (~text.contains("'") | strict), F.lit(False))
@@ -74,7 +75,7 @@ def parse_messages(
     effective = layout.with_keys(*route.keys) if route else layout
     schema = effective.schema().add(CORRUPT, T.StringType())
     text = payload_text(records, value)
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+    parsed = F.from_json(exact_numbers(text), schema, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
     staged = records.select("*", F.inline(F.array(F.struct(text.alias(TEXT), parsed.alias(MESSAGE)))))
 
     if layout.text_arrays:
@@ -84,7 +85,7 @@ def parse_messages(
             # read it again as text and parse the text, only for those rows.
             array_type = schema[key].dataType
             raw = F.from_json(F.col(TEXT), T.StructType([T.StructField(key, T.StringType())]))[key]
-            from_text = F.when(raw.rlike(r"^\s*\["), F.from_json(raw, array_type))
+            from_text = F.when(raw.rlike(r"^\s*\["), F.from_json(exact_numbers(raw), array_type))
             msg = msg.withField(
                 key,
                 F.when(msg[key].isNull() & msg[CORRUPT].isNotNull(), from_text).otherwise(msg[key]),

@@ -12,9 +12,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from msgflow.functions.json import explode_json_array, extract_json_paths, pack_json, rows_to_json_defaults
+from msgflow.functions.json import array_text, exact_numbers, explode_json_array, extract_json_paths, pack_json, rows_to_json_defaults
 from msgflow.functions.time import epoch_seconds, parse_date, start_of_day
 from msgflow.operators import checks
 from msgflow.operators.flatten import (
@@ -106,8 +105,9 @@ def extract_envelope_fields(spark: SparkSession, folder: str, catalog: Catalog |
     """The envelope's top-level keys as text, the payload left as JSON text."""
     records = _records(spark, folder, catalog)
     text = F.col("value").cast("string")
-    fields = F.json_tuple(F.when(is_one_object(text), text), *ENVELOPE_KEYS).alias(*ENVELOPE_KEYS)
-    return records.select("partition", "offset", fields)
+    whole = records.select("partition", "offset", F.inline(F.array(F.struct(F.when(is_one_object(text), text).alias("text")))))
+    fields = F.json_tuple(exact_numbers(F.col("text")), *ENVELOPE_KEYS[:-1]).alias(*ENVELOPE_KEYS[:-1])
+    return whole.select("partition", "offset", fields, array_text(F.col("text"), ENVELOPE_KEYS[-1]).alias(ENVELOPE_KEYS[-1]))
 
 
 def explode_parse_data(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
@@ -117,12 +117,12 @@ def explode_parse_data(spark: SparkSession, folder: str, catalog: Catalog | None
     the message holds the array itself or a string containing it.
     """
     records = _records(spark, folder, catalog)
-    envelope = T.StructType([T.StructField("msgId", T.StringType()), T.StructField("parseData", T.StringType())])
     text = F.col("value").cast("string")
+    whole = F.when(is_one_object(text), text)
     parsed = records.select(
         "partition",
         "offset",
-        F.inline(F.array(F.from_json(F.when(is_one_object(text), text), envelope))),
+        F.inline(F.array(F.struct(F.get_json_object(exact_numbers(whole), "$.msgId").alias("msgId"), array_text(whole, "parseData").alias("parseData")))),
     )
     return explode_json_array(parsed, "parseData", keep=["partition", "offset", "msgId"])
 
@@ -131,7 +131,7 @@ def declaration_head_paths(spark: SparkSession, folder: str, catalog: Catalog |
     """Named head, vessel and bill fields of each message by JSON path."""
     records = _records(spark, folder, catalog)
     text = F.col("value").cast("string")
-    whole = F.when(is_one_object(text), text)
+    whole = F.when(is_one_object(text), exact_numbers(text))
     return records.select("partition", "offset", *extract_json_paths(whole, HEAD_PATHS))
 
 
