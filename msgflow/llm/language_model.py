@@ -233,10 +233,12 @@ def score_texts(documents: DataFrame, model: DataFrame) -> DataFrame:
     for at, group in enumerate(groups):
         name, layout, found = _share(model.where(F.concat("kind", "part").isin(group)))
         ends += found
-        rows = rows.mapInArrow(_look_up(name, layout, parts), rows.schema)
+        look_up = _look_up(name, layout, parts)
         if at < len(groups) - 1:
-            rows = staged(rows, "token-counts")
-    scored = rows.select("doc_id", "counts", "levels").mapInArrow(_scorer(total, distinct, ends), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+            rows = staged(rows.mapInArrow(look_up, rows.schema), "token-counts")
+    # The last parts are looked up by the workers that score, so a task has one worker and not two.
+    score = _scorer(total, distinct, ends)
+    scored = rows.mapInArrow(lambda batches: score(look_up(batches)), "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
