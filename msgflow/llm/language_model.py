@@ -90,9 +90,9 @@ class LogFrequencyFilter:
         self.bits = bits
 
     @staticmethod
-    def _place(hashes: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+    def _place(hashes: np.ndarray, level: int, probe: int, size: int | np.ndarray) -> np.ndarray:
         own = mix(hashes + np.array([level], dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
-        return ((own + np.uint64(probe) * (mix(own) | np.uint64(1))) >> np.uint64(8)) % np.uint64(size)
+        return ((own + np.uint64(probe) * (mix(own) | np.uint64(1))) >> np.uint64(8)) % np.asarray(size, dtype=np.uint64)
 
     @classmethod
     def build(cls, hashes: np.ndarray, levels: np.ndarray) -> LogFrequencyFilter:
@@ -104,12 +104,17 @@ class LogFrequencyFilter:
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """Level of each hash, 0 if it was not entered; rarely too high, never too low."""
-        found, asked, level = np.zeros(len(hashes), dtype=np.uint8), np.arange(len(hashes)), 0
+        return self.levels_in(self.bits, hashes, np.zeros(len(hashes), dtype=np.int64), np.full(len(hashes), 8 * len(self.bits)))
+
+    @classmethod
+    def levels_in(cls, held: np.ndarray, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """``levels`` of hashes whose filters lie side by side: for each hash its filter's first byte in ``held`` and size in bits."""
+        found, asked, level = np.zeros(len(hashes), dtype=np.uint8), np.flatnonzero(sizes), 0
         while len(asked):
             level += 1
             for probe in range(PROBES):
-                place = self._place(hashes[asked], level, probe, 8 * len(self.bits))
-                asked = asked[(self.bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                place = cls._place(hashes[asked], level, probe, sizes[asked])
+                asked = asked[(held[starts[asked] + (place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
             found[asked] = level
         return found
 
@@ -165,7 +170,10 @@ def _look_up(name: str, layout: list[tuple[str, int, list[int]]], parts: int) ->
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.memmap(SparkFiles.get(name), dtype=np.uint8, mode="r").view(np.ndarray) if layout else None
         words = {part: (held[a:b].view(np.uint64), held[b:c].view(np.int64)) for kind, part, (a, b, c) in layout if kind == "word"}
-        filters = {part: LogFrequencyFilter(held[b:c]) for kind, part, (_, b, c) in layout if kind == "pair"}
+        starts, bits = np.zeros((2, parts), dtype=np.int64)
+        for kind, part, (_, low, high) in layout:
+            if kind == "pair":
+                starts[part], bits[part] = low, 8 * (high - low)
         for whole in batches:
             for low in range(0, len(whole), ROWS):
                 batch = whole.slice(low, ROWS)
@@ -181,12 +189,10 @@ def _look_up(name: str, layout: list[tuple[str, int, list[int]]], parts: int) ->
                     at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
                     found[cuts[part] : cuts[part + 1]] = np.where(known[at] == asked, counted[at], 0)
                 counts += found[which]
-                both = pairs(own)
-                order = np.argsort(_part_of(both, parts), kind="stable")
-                cuts = np.searchsorted(_part_of(both, parts)[order], np.arange(parts + 1))
-                for part, kept in filters.items():
-                    mine = order[cuts[part] : cuts[part + 1]]
-                    levels[mine] = kept.levels(both[mine])
+                # Frequent pairs have many levels to ask for, so each distinct pair is asked once.
+                distinct, which = np.unique(pairs(own), return_inverse=True)
+                part = _part_of(distinct, parts)
+                levels = np.maximum(levels, LogFrequencyFilter.levels_in(held, distinct, starts[part], bits[part])[which])
                 cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), cut(counts), cut(levels)], ["doc_id", "text", "counts", "levels"])
 
