@@ -29,6 +29,7 @@ from msgflow.operators.relational import (
     replay_copies,
     with_lookup_keys,
 )
+from msgflow.sources.tables import ClusteredTable
 
 UNIT_COLUMNS = DECLARATION_UNITS.columns
 CHECK_COLUMNS = ["res_1", "res_2", "ORG_MSG_NO", "res_3"]
@@ -108,14 +109,17 @@ def check_approval(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     return expand_flag(counted, "appr", "res_3")
 
 
-def narrowed(table: DataFrame, table_keys: list[str], rows: DataFrame, row_keys: list[str]) -> DataFrame:
+def narrowed(table: DataFrame | ClusteredTable, table_keys: list[str], rows: DataFrame, row_keys: list[str]) -> DataFrame:
     """The rows of ``table`` whose keys occur in ``rows`` (a semi-join against
     the non-NULL keys of ``rows``; repeated keys do no harm to a semi-join,
     so they are not removed first).
 
     For a small batch of units against large reference tables this keeps
-    the aggregation of the reference side to the keys the batch can match.
+    the aggregation of the reference side to the keys the batch can match. Of a
+    clustered table only the parts that hold such keys are read.
     """
+    if isinstance(table, ClusteredTable):
+        table = table.matching(table_keys, rows, row_keys)
     keys = rows.select(*[F.col(r).alias(t) for r, t in zip(row_keys, table_keys)]).where(
         reduce_and([F.col(t).isNotNull() for t in table_keys])
     )

@@ -37,7 +37,7 @@ from msgflow.operators.layouts import (
 from msgflow.operators.relational import partition_totals, preview
 from msgflow.session import new_run_dir
 from msgflow.sinks.topics import messages_of_rows, publish_keyed, write_messages
-from msgflow.sources.tables import Catalog
+from msgflow.sources.tables import Catalog, ClusteredTable, write_clustered
 from msgflow.sources.topics import RECORD_COLUMNS, Topic, decode_records, scan_topic, stream_topic, topic_table
 from msgflow.streaming.jobs import batch_job
 from msgflow.streaming.runner import BatchOutputs, StreamJob
@@ -339,6 +339,29 @@ def _read_back(spark: SparkSession, sink: Topic, written: DataFrame) -> DataFram
 RECORD_DDL = "topic string, partition int, offset bigint, timestamp timestamp, value string"
 
 
+# The keys by which the checks look up each reference table.
+LOOKUP_KEYS = {
+    CERTIFICATES: [checks.CERTIFICATE_KEYS],
+    SCHEDULE: [checks.SCHEDULE_KEYS],
+    RECEIPTS: [["AA_RCP_NO"], ["ORG_MSG_NO"]],
+}
+
+
+def cluster_reference_tables(spark: SparkSession, folder: str, target: str, clusters: int = 256) -> dict[str, ClusteredTable]:
+    """Store the reference tables of the checks by their lookup keys under ``target``.
+
+    Pass the result as ``Catalog(clustered=...)`` to a streaming job, whose micro-batches
+    then read what can match them instead of whole tables.
+    """
+    found = {}
+    for name, key_sets in LOOKUP_KEYS.items():
+        copies = {tuple(keys): f"{target}/{name}-by-{'-'.join(keys)}" for keys in key_sets}
+        for keys, path in copies.items():
+            write_clustered(Catalog(spark, folder).table(name), keys, path, clusters)
+        found[name] = ClusteredTable(spark, copies, clusters)
+    return found
+
+
 def validation_job(
     spark: SparkSession,
     folder: str,
@@ -368,7 +391,7 @@ def validation_job(
         try:
             units = unnest(parsed.where(F.col(STATUS) == OK), DECLARATION_UNITS)
             checked = checks.validate_declarations(
-                units, cat.table(CERTIFICATES), cat.table(SCHEDULE), cat.table(RECEIPTS), narrow=True
+                units, *[cat.lookup_table(name) for name in (CERTIFICATES, SCHEDULE, RECEIPTS)], narrow=True
             )
             outputs.write("rows", checked, batch_id)
             outputs.write("quarantine", rejected(parsed).select(*RECORD_COLUMNS), batch_id)
@@ -453,7 +476,7 @@ def validations_publishing_job(
     cat = _catalog(spark, folder, catalog)
 
     def check(units: DataFrame) -> DataFrame:
-        tables = [cat.table(name) for name in (CERTIFICATES, SCHEDULE, RECEIPTS)]
+        tables = [cat.lookup_table(name) for name in (CERTIFICATES, SCHEDULE, RECEIPTS)]
         return checks.validate_declarations(units, *tables, narrow=True)
 
     return _publishing_job(spark, cat, check, sink, run_dir or new_run_dir(spark, "publish_validations"))
@@ -487,7 +510,7 @@ def certificate_publishing_job(
     cat = _catalog(spark, folder, catalog)
 
     def check(units: DataFrame) -> DataFrame:
-        certificates = checks.narrowed(cat.table(CERTIFICATES), checks.CERTIFICATE_KEYS, units, checks.UNIT_KEYS)
+        certificates = checks.narrowed(cat.lookup_table(CERTIFICATES), checks.CERTIFICATE_KEYS, units, checks.UNIT_KEYS)
         return checks.check_certificate(units, certificates)
 
     return _publishing_job(spark, cat, check, sink, run_dir or new_run_dir(spark, "publish_certificate_checks"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from msgflow.sources.topics import Topic
 
@@ -61,6 +62,42 @@ def read_table(spark: SparkSession, source: TableSource) -> DataFrame:
     return spark.read.format(source.format).options(**source.options).load(source.path)
 
 
+CLUSTER = "_cluster"
+
+
+def _cluster(columns: Sequence[str], clusters: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in columns]), F.lit(clusters)).cast("int")
+
+
+def write_clustered(table: DataFrame, keys: Sequence[str], path: str, clusters: int = 256) -> None:
+    """Store a copy of ``table`` with rows of equal ``keys`` in the same one of ``clusters`` folders.
+
+    Within a file rows are in order of the keys. A key with very many rows is spread over several files.
+    """
+    placed = table.withColumn(CLUSTER, _cluster(keys, clusters)).hint("rebalance", CLUSTER)
+    placed.sortWithinPartitions(CLUSTER, *keys).write.partitionBy(CLUSTER).parquet(path)
+
+
+@dataclass(frozen=True)
+class ClusteredTable:
+    """A table stored by :func:`write_clustered`, once for each set of keys it is looked up by.
+
+    Small sets of rows, such as micro-batches, then read only the folders that
+    their keys fall into, however large the table is.
+    """
+
+    spark: SparkSession
+    copies: Mapping[tuple[str, ...], str]
+    clusters: int = 256
+
+    def matching(self, keys: Sequence[str], rows: DataFrame, row_keys: Sequence[str]) -> DataFrame:
+        """The part of the table that can hold the keys of ``rows``; the rest is not read."""
+        # At most one number per cluster comes to the driver.
+        found = rows.select(_cluster(row_keys, self.clusters).alias(CLUSTER)).distinct().collect()
+        table = self.spark.read.parquet(self.copies[tuple(keys)])
+        return table.where(F.col(CLUSTER).isin([row[0] for row in found])).drop(CLUSTER)
+
+
 class Catalog:
     """Names of tables and topics mapped to their sources.
 
@@ -75,11 +112,13 @@ class Catalog:
         folder: str | None = None,
         tables: Mapping[str, TableSource] | None = None,
         topics: Mapping[str, Topic] | None = None,
+        clustered: Mapping[str, ClusteredTable] | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self.tables = dict(tables or {})
         self.topics = dict(topics or {})
+        self.clustered = dict(clustered or {})
 
     def _path(self, name: str) -> str:
         if self.folder is None:
@@ -92,5 +131,9 @@ class Catalog:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source(name))
 
+    def lookup_table(self, name: str) -> DataFrame | ClusteredTable:
+        """The table for looking up a few keys: its clustered copy if there is one."""
+        return self.clustered.get(name) or self.table(name)
+
     def topic(self, name: str) -> Topic:
         return self.topics.get(name) or Topic.files(self._path(name))

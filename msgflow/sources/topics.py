@@ -40,7 +40,8 @@ class Topic:
 
     ``format`` is ``kafka`` (``options`` carry ``kafka.bootstrap.servers`` and
     ``subscribe``) or a file format such as ``parquet`` (``path`` names the
-    record files; a glob is allowed).
+    record files; a glob is allowed). :meth:`documents` and :meth:`lines` read
+    messages from text files.
     """
 
     format: str
@@ -55,6 +56,16 @@ class Topic:
     def files(cls, path: str, format: str = "parquet") -> Topic:
         return cls(format, path, {})
 
+    @classmethod
+    def documents(cls, path: str) -> Topic:
+        """A message per file, such as a JSON document that spans many lines."""
+        return cls("text", path, {"wholetext": "true"})
+
+    @classmethod
+    def lines(cls, path: str) -> Topic:
+        """A message per line of text files, such as JSON lines."""
+        return cls("text", path, {})
+
     @property
     def is_kafka(self) -> bool:
         return self.format == "kafka"
@@ -63,6 +74,10 @@ class Topic:
     def name(self) -> str | None:
         return self.options.get("subscribe")
 
+    @property
+    def is_text(self) -> bool:
+        return self.format == "text"
+
     def stream_path(self) -> str:
         """Path for the file stream source, which needs a folder or a glob."""
         path = self.path or ""
@@ -140,11 +155,31 @@ def scan_topic(
             return spark.createDataFrame([], RECORD_SCHEMA)
         return spark.read.format("kafka").options(**opts).load()
     records = spark.read.format(topic.format).options(**topic.options).load(topic.path)
+    if topic.is_text:
+        records = text_records(records)
     cond = _offset_range(starting, ending)
     records = records if cond is None else records.where(cond)
     return spread(records, wanted)
 
 
+def text_records(texts: DataFrame) -> DataFrame:
+    """Texts read from files as topic records.
+
+    The file's path stands for the topic and its time of change for the broker's. So
+    every job that reads a topic also reads files, and what it sets aside tells the file
+    and the byte from which the task read it.
+    """
+    return texts.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.col("_metadata.file_path").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.col("_metadata.file_modification_time").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     """``df`` redistributed round-robin when it has fewer than
     ``min_partitions`` partitions; otherwise unchanged (no shuffle)."""
@@ -188,10 +223,12 @@ def stream_topic(
     """
     if topic.is_kafka:
         return spark.readStream.format("kafka").options(**kafka_stream_options(topic, starting, max_per_trigger)).load()
-    reader = spark.readStream.format(topic.format).schema(RECORD_SCHEMA).options(**topic.options)
+    reader = spark.readStream.format(topic.format).options(**topic.options)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.load(topic.stream_path())
+    if topic.is_text:
+        return text_records(reader.load(topic.stream_path()))
+    return reader.schema(RECORD_SCHEMA).load(topic.stream_path())
 
 
 def topic_table(spark: SparkSession, name: str, topic: Topic) -> DataFrame:
