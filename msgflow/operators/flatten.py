@@ -52,12 +52,12 @@ def is_one_object(text: Column) -> Column:
     Spark's JSON readers stop after the first complete value and ignore what
     follows. So the text is scanned inside an array and inside an object: what
     would close the one too early is not valid in the other. These scans take single
-    quotes for double ones, so a text with single quotes is also parsed strictly.
+    quotes for double ones, so there may be none outside strings.
     """
-    strict = F.from_json(text, f"{CORRUPT} string, _any string", {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})[CORRUPT].isNull()
+    outside = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "")
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     inside = F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull()
-    return F.coalesce(text.rlike(r"^\s*\{") & alone & inside & (~text.contains("'") | strict), F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & inside & (~text.contains("'") | ~outside.contains("'")), F.lit(False))
 
 
 def parse_messages(
