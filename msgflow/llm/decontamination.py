@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.llm.tables import staged
+from msgflow.llm.tables import keeping_columns, staged
 from msgflow.llm.words import SHINGLE_WORDS, shingle_rows, word_hashes
 
 CONTAINMENT_PERCENT = 75
@@ -110,6 +110,10 @@ def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataF
 
     Rows without ``doc_id`` are judged each by its own text.
     """
+    return keeping_columns(lambda rows: _clean(rows, benchmark), documents, "doc_id", "text")
+
+
+def _clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     known, unnamed = documents.where("doc_id is not null"), documents.where("doc_id is null")
     hits = contained_items(known, benchmark).select(F.col("doc_id").alias("_hit")).distinct()
     clean = known.join(hits, F.col("doc_id") == F.col("_hit"), "left_anti")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from msgflow.llm.tables import broadcast_ids, staged
+from msgflow.llm.tables import broadcast_ids, keeping_columns, staged
 
 SOURCE_WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating; NULL last
 MIX_PERCENT = 150  # size of the mix in percent of all sizes
@@ -103,8 +103,8 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     of it is taken. Texts without words are left out.
     """
     copies = F.round(F.try_divide("taken", "size")).cast("int")
-    mixed = mix_sources(documents).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(0)))))
-    return mixed.select(*documents.columns)
+    repeated = lambda rows: mix_sources(rows).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(0)))))
+    return keeping_columns(repeated, documents, "doc_id", "text", "source")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

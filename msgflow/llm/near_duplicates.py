@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.llm.graph import components
-from msgflow.llm.tables import broadcast_ids, join_grouped, staged
+from msgflow.llm.tables import broadcast_ids, join_grouped, keeping_columns, staged
 from msgflow.llm.words import mix, shingle_rows, word_hashes
 
 BINS = 128
@@ -225,10 +225,26 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row for each group of near-duplicates: that of the smallest ``doc_id``.
+    """``documents`` with one row for each group of near-duplicates, by default that of the smallest ``doc_id``.
 
-    Of rows that repeat a kept ``doc_id`` one stays. Rows without ``doc_id`` all stay.
+    Rows that share a ``doc_id`` are told apart by their texts: each text is judged by itself, and one
+    row stays of those that have both in common. Rows without ``doc_id`` all stay.
     """
+    return keeping_columns(_one_of_each_text, documents, "doc_id", "text")
+
+
+def _one_of_each_text(documents: DataFrame) -> DataFrame:
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    repeated = staged(repeated.select(F.col("doc_id").alias("_repeated")), "repeated-ids")
+    if repeated.isEmpty():
+        return _one_of_each_group(documents)
+    rows = documents.join(broadcast_ids(repeated), F.col("doc_id") == F.col("_repeated"), "left")
+    own = F.when(F.col("_repeated").isNotNull(), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    kept = _one_of_each_group(rows.select(own.alias("doc_id"), "text", F.struct("doc_id", "_rest").alias("_row")))
+    return kept.select("_row.doc_id", "text", "_row._rest")
+
+
+def _one_of_each_group(documents: DataFrame) -> DataFrame:
     found = near_duplicates(documents).where("doc_id is not null")
     rows = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.first("kept").alias("kept")).where("rows > 1 or not kept")
     other = staged(rows.select(F.col("doc_id").alias("_other"), "kept"), "duplicates")

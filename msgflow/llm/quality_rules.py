@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow.llm.labels import held_out, training_sample
-from msgflow.llm.tables import staged
+from msgflow.llm.tables import keeping_columns, staged
 
 TRAINING_ROWS = 20_000
 TREES = 20
@@ -100,7 +100,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int =
 
 def accepted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` whose quality score is good enough, with their own columns."""
-    return score_quality(documents, labels).where(F.col("quality_score") >= ACCEPTED).select(*documents.columns)
+    good = lambda rows: score_quality(rows, labels).where(F.col("quality_score") >= ACCEPTED)
+    return keeping_columns(good, documents, "doc_id", "text")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def keeping_columns(step: Callable[[DataFrame], DataFrame], documents: DataFrame, *needed: str) -> DataFrame:
+    """What ``step`` leaves of ``documents``, with all their columns as they were.
+
+    The step sees the ``needed`` columns only; the others travel in one struct, so none of
+    them can clash with a column that the step adds.
+    """
+    named = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    others = [c for c in documents.columns if c not in needed]
+    rest = F.struct(*map(named, others)) if others else F.lit(None)
+    rows = step(documents.select(*needed, rest.alias("_rest")))
+    return rows.select(*[named(c) if c in needed else F.col("_rest").getField(c).alias(c) for c in documents.columns])
+
+
 def join_grouped(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``groups``, which has one row per ``key``.
 
