@@ -141,9 +141,8 @@ def validate_declarations(
     receipt is an approval). Columns of ``units`` beyond the 22 unit columns
     are carried to the end.
 
-    The certificate and clearance lookups use the same unit keys, so the
-    units are shuffled once for both; the repetitions of all lookups are
-    replayed in one final step. With ``narrow`` (for micro-batches) each
+    Each lookup shuffles the units by its keys; the repetitions of all lookups
+    are replayed in one final step. With ``narrow`` (for micro-batches) each
     reference table is first cut down to the keys the units can match.
     """
     extra = [c for c in units.columns if c not in UNIT_COLUMNS]
