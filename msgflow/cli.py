@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgflow.plans import declarations, followups, messages, monitoring, receipts, tracking, users
+from msgflow.plans import archive, corrections, declarations, followups, messages, monitoring, receipts, tracking, users, voyages
 from msgflow.session import build_session
 from msgflow.streaming.runner import StreamJob
 
@@ -26,7 +26,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes a session and a table folder, by name."""
     found: dict[str, Job] = {}
-    for module in (declarations, receipts, tracking, messages, users, monitoring, followups):
+    for module in (declarations, receipts, tracking, messages, users, monitoring, followups, voyages, corrections, archive):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found
@@ -34,7 +34,7 @@ def jobs() -> dict[str, Job]:
 
 def streams() -> dict[str, Callable[..., StreamJob]]:
     """Every job that can be kept running, by name."""
-    return {name: job for module in (declarations, receipts, tracking, messages) for name, job in module.STREAMS.items()}
+    return {name: job for module in (declarations, receipts, tracking, messages, archive) for name, job in module.STREAMS.items()}
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -57,6 +57,33 @@ DECLARATION_UNITS = Layout(
 # The number of each declared cargo, also of those without units.
 DECLARED_CARGOES = Layout(leaves=(Leaf("MsaDeclAudtNo", f"{_CARGO}.MsaDeclAudtNo"),), strict=False)
 
+# Declared units with the ship's times in port. Accepts the same messages as the 22 columns
+# above; the parts below it are read from messages parsed with it.
+PORT_UNITS = Layout(
+    leaves=(
+        Leaf("VslImoNo", f"{_VESSEL}.VslImoNo"),
+        Leaf("voyage", f"{_VESSEL}.Voyage"),
+        Leaf("ArrivalDate", f"{_VESSEL}.ArrivalDate"),
+        Leaf("EstDeptDate", f"{_VESSEL}.EstDeptDate"),
+        Leaf("billNo", f"{_BILL}.VslVoyageBlNo"),
+        Leaf("MsaDeclAudtNo", f"{_CARGO}.MsaDeclAudtNo"),
+        Leaf("DgClass", f"{_CARGO}.DgClass"),
+        Leaf("ctnNo", f"{_UNIT}.UnitIdNo"),
+        Leaf("CtnrGrossWt", f"{_UNIT}.CtnrGrossWt"),
+    ),
+    required=DECLARATION_UNITS.required,
+    text_arrays=DECLARATION_UNITS.text_arrays,
+)
+
+
+def _part(*columns: str) -> Layout:
+    return Layout(leaves=tuple(leaf for leaf in PORT_UNITS.leaves if leaf.name in columns), strict=False)
+
+
+# Bills and cargoes, also those without units.
+PORT_BILLS = _part("VslImoNo", "billNo")
+PORT_CARGOES = _part("VslImoNo", "voyage", "EstDeptDate", "MsaDeclAudtNo")
+
 # The report's 19 columns: SQL unnesting semantics, no defaults.
 DECLARATION_REPORT = Layout(
     leaves=(
