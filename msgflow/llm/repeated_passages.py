@@ -5,7 +5,10 @@ grams inside it. Equal windows have equal representatives, and neighbouring
 windows mostly share theirs, so a text becomes a short list of runs. Only runs
 whose representative occurs more than once can hold repeated windows; only
 their bytes are brought together, by representative, and compared window by
-window. The outcome is exact up to equal 64-bit hashes.
+window. A representative with very many runs, such as that of a line which
+stands in a large share of all documents, would bring too much together; its
+windows are spread by their own hashes instead. The outcome is exact up to
+equal 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,7 @@ WINDOW = 100
 GRAM = 24
 KEY_BITS = 48  # of a representative; equal ones only make windows meet, which are then compared in full
 SEGMENT = 1 << 20  # windows represented at a time
+COMMON = 100_000  # runs from which on the windows of a representative are spread
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,19 +92,47 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(_keys(keys), pa.int64()), ids, pa.array(again)], ["key", "id", "again"])
 
 
+def _spread_windows(found: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Columns of the rows for windows given by hash, document and start.
+
+    Of equal windows the first goes on under its hash, to be compared with those of other tasks. The
+    others are repeats already; a frequent passage thus costs one row per window and batch. Their
+    starts are passed on with empty content.
+    """
+    hashes, ids, starts = (np.concatenate(c) for c in zip(*found))
+    order = np.lexsort((starts, ids, hashes))
+    hashes, ids, starts = hashes[order], ids[order], starts[order]
+    first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    yield _keys(hashes[first]), ids[first], starts[first], np.ones(first.sum(), dtype=np.int64), [h.tobytes() for h in hashes[first]]
+    order = np.lexsort((starts[~first], ids[~first]))
+    ids, starts = ids[~first][order], starts[~first][order]
+    begins = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (starts[1:] != starts[:-1] + 1)])[: len(ids)])
+    yield ids[begins], ids[begins], starts[begins], np.diff(np.append(begins, len(ids))), [b""] * len(begins)
+
+
 def _bytes_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes of the runs with a shared representative; finding runs anew is cheaper than shuffling their places."""
+    """Runs with a shared representative: their bytes, or their windows if it is a common one.
+
+    ``shared`` holds representatives, common ones as negative numbers. Finding runs anew is cheaper than shuffling their places.
+    """
+    rows = lambda *columns: pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:-1]), pa.array(columns[-1], pa.binary())], ["key", "id", "start", "windows", "content"])
     for batch in batches:
+        common = []
         for doc_id, text, shared in zip(*(batch.column(c) for c in ("id", "text", "shared"))):
             if not shared.is_valid:
                 continue
             data = text.as_py().encode()
-            keys, starts, windows, _ = window_runs(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]))
-            keys = _keys(keys)
-            held = np.isin(keys, shared.values.to_numpy())
+            flat = np.frombuffer(data, dtype=np.uint8)
+            keys, starts, windows, _ = window_runs(flat, np.array([0, len(data)]))
+            keys, wanted = _keys(keys), shared.values.to_numpy()
+            held = np.isin(keys, wanted)
             content = [data[a : a + n + WINDOW - 1] for a, n in zip(starts[held].tolist(), windows[held].tolist())]
-            columns = [keys[held], np.full(len(content), doc_id.as_py()), starts[held]]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(content, pa.binary())], ["key", "id", "start", "content"])
+            yield rows(keys[held], np.full(len(content), doc_id.as_py()), starts[held], windows[held], content)
+            spread = np.isin(~keys, wanted)
+            for a, n in zip(starts[spread].tolist(), windows[spread].tolist()):
+                common.append((gram_hashes(flat[a : a + n + WINDOW - 1], WINDOW), np.full(n, doc_id.as_py()), np.arange(a, a + n)))
+        if common:
+            yield from (rows(*columns) for columns in _spread_windows(common))
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,12 +141,21 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for low in range(0, len(whole), 10_000):
             batch = whole.slice(low, 10_000)
+            known = np.asarray(pc.binary_length(batch.column("content"))) == 0
+            if known.any():
+                ids, start, windows = (batch.column(c).to_numpy()[known] for c in ("id", "start", "windows"))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, start, start + windows + WINDOW - 1)], ["id", "low", "high"])
+                batch = batch.filter(pa.array(~known))
+                if not len(batch):
+                    continue
             data, first = utf8(batch.column("content"))
-            counts = np.diff(first) - WINDOW + 1
+            hashed = np.diff(first) < WINDOW
+            counts = np.where(hashed, 1, np.diff(first) - WINDOW + 1)
             at = gather(np.arange(len(data)), first[:-1], counts)
             row = np.repeat(np.arange(len(batch)), counts)
             keys = batch.column("key").to_numpy()
-            found = gram_hashes(data, WINDOW)[at]
+            found = gram_hashes(np.concatenate([data, np.zeros(WINDOW, dtype=np.uint8)]), WINDOW)[at]
+            found[hashed[row]] = gather(data, first[:-1][hashed], np.diff(first)[hashed]).view(np.uint64)
             order = np.argsort(found, kind="stable")
             repeated = np.zeros(len(found), dtype=bool)
             repeated[order[1:]] = found[order[1:]] == found[order[:-1]]
@@ -150,7 +192,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, kind)], ["doc_id", "kept", "n_bytes", "spans"])
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, common: int = COMMON) -> DataFrame:
     """Texts without what earlier text already has.
 
     A byte goes if it lies in 100 bytes that also start earlier: in a document
@@ -159,15 +201,17 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     (``low`` and ``high`` of every removed stretch). A NULL text is empty. A
     ``doc_id`` that occurs in several rows is one document, and is returned once;
     rows without ``doc_id`` have no place in the order and stay whole. Other
-    columns are ignored.
+    columns are ignored. ``common`` is the number of runs from which on those of
+    one representative are spread; it does not change the result.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     known = rows.where("id is not null")
     texts = known.groupBy("id").agg(F.max("text").alias("text"))  # read twice below in the same form, so shuffled once
     runs = known.mapInArrow(_runs, "key long, id long, again boolean")
-    shared = runs.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("inside")).where("n > 1 or inside").select("key")
-    shared = join_grouped(runs.select("key", "id"), shared, "key").groupBy("id").agg(F.collect_set("key").alias("shared"))
-    content = texts.join(shared, "id", "left").mapInArrow(_bytes_of_runs, "key long, id long, start long, content binary")
+    shared = runs.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("inside")).where("n > 1 or inside")
+    shared = shared.select("key", F.when(F.col("n") > common, -1 - F.col("key")).otherwise(F.col("key")).alias("shared"))
+    shared = join_grouped(runs.select("key", "id"), shared, "key").groupBy("id").agg(F.collect_set("shared").alias("shared"))
+    content = texts.join(shared, "id", "left").mapInArrow(_bytes_of_runs, "key long, id long, start long, windows long, content binary")
     ordered = content.repartition("key").sortWithinPartitions("key", "id", "start")
     ranges = ordered.mapInArrow(_repeats, "id long, low long, high long").groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     none = rows.where("id is null").withColumn("ranges", F.lit(None).cast("array<struct<low: long, high: long>>"))
