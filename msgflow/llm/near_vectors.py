@@ -3,8 +3,10 @@
 Each pass draws its own random hyperplanes. The sides on which a vector lies,
 written one after the other, are its key; vectors are ordered by it, and each
 is compared with the rows of a window before it. Close vectors share long key
-prefixes and meet in some pass with near certainty. Links found in any pass
-are united to components. Since every link lies inside one component, links
+prefixes and meet in some pass with near certainty. How long a prefix must be
+depends on how crowded a direction is, so every comparison also notes the
+chance that a link was missed, and vectors for which it stays too high go
+through further passes. Links found in any pass are united to components. Since every link lies inside one component, links
 are then counted there, block against block.
 """
 
@@ -12,9 +14,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +31,27 @@ MISSED = 1e-4  # share of pairs at the threshold that may meet in no pass
 BLOCK = 1024
 
 
-def passes_needed(vectors: int) -> int:
+def passes_needed(vectors: int, window: int = WINDOW) -> int:
     """Passes after which a pair at the threshold has met with probability 1 - MISSED.
 
     A hyperplane parts such a pair with probability angle / pi; a window holds
-    the vectors that share about log2(vectors / WINDOW) leading signs.
+    the vectors that share about log2(vectors / window) leading signs.
     """
-    shared = max(math.log2(max(vectors, 2) / WINDOW), 0) + 1
+    shared = max(math.log2(max(vectors, 2) / window), 0) + 1
     met = (1 - math.acos(COSINE) / math.pi) ** shared
     return math.ceil(math.log(MISSED) / math.log(1 - met)) if met < 1 - MISSED else 1
 
 
+def _chance_missed(keys: np.ndarray, farthest: int) -> np.ndarray:
+    """Logarithm of the chance that a link at the threshold lies beyond the key ``farthest``.
+
+    What shares more leading signs with a vector than the end of its window does lies inside it.
+    """
+    apart = np.bitwise_xor(keys, farthest)
+    shared = 63 - np.where(apart > 0, np.floor(np.log2(np.maximum(apart, 1))) + 1, 0)
+    return np.log1p(-((1 - math.acos(COSINE) / math.pi) ** (shared + 1)))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     """Unit vectors in double precision."""
     rows = np.asarray(column.flatten(), dtype=np.float64).reshape(len(column), -1)
@@ -46,11 +60,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
-def _keys(passes: int) -> object:
+def _keys(first: int, passes: int) -> object:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _matrix(batch.column("vector"))
-            for turn in range(passes):
+            for turn in range(first, first + passes):
                 planes = np.random.default_rng(turn).standard_normal((rows.shape[1], 63))
                 key = (rows @ planes > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), turn, dtype=np.int32)), pa.array(key), *batch.columns], ["turn", "key", *batch.schema.names])
@@ -58,33 +72,51 @@ def _keys(passes: int) -> object:
     return keys
 
 
-def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that hold together what is close within each window of the sorted rows."""
-    turn, ids, rows = None, np.zeros(0, dtype=np.int64), None
-    for whole in batches:
-        for low in range(0, len(whole), WINDOW):
-            part = whole.slice(low, WINDOW)
-            turns = part.column("turn").to_numpy()
-            for now in np.unique(turns):
-                mine = np.flatnonzero(turns == now)
-                new_ids, new = part.column("vec_id").to_numpy()[mine], _matrix(part.column("vector").take(pa.array(mine)))
-                if now != turn:
-                    turn, ids, rows = now, new_ids[:0], new[:0]
-                every, held = np.concatenate([ids, new_ids]), np.concatenate([rows, new])
-                close = held @ new.T >= COSINE
-                close[len(ids) + np.arange(len(new)), np.arange(len(new))] = False
-                # Of the links in a window only those that join what is not joined yet are passed on.
-                links, seen = [], np.arange(len(every))
-                for at in np.flatnonzero(close.any(axis=0)):
-                    near = np.flatnonzero(close[:, at])
-                    near = near[np.unique(seen[near], return_index=True)[1]]
-                    own = seen[len(ids) + at]
-                    for other in near[seen[near] != own]:
-                        links.append((every[len(ids) + at], every[other]))
-                        seen[seen == seen[other]] = own
-                if links:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
-                ids, rows = every[-WINDOW:], held[-WINDOW:]
+def _output(a: object, b: object, missed: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(missed, pa.float64())], ["a", "b", "missed"])
+
+
+def _sweep(window: int) -> object:
+    """Links that hold together what is close within each window of the sorted rows.
+
+    For every vector there is also a row without ``b``, with the chance that this pass missed a link
+    to an earlier one (``missed``, a logarithm). Where a partition begins, the rows before it are unknown.
+    """
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn, ids, rows, keys = None, np.zeros(0, dtype=np.int64), None, np.zeros(0, dtype=np.int64)
+        complete = TaskContext.get().partitionId() == 0  # whether the window reaches back to the first row of the pass
+        for whole in batches:
+            for low in range(0, len(whole), window):
+                part = whole.slice(low, window)
+                turns = part.column("turn").to_numpy()
+                for now in np.unique(turns):
+                    mine = np.flatnonzero(turns == now)
+                    new_ids, new_keys = (part.column(c).to_numpy()[mine] for c in ("vec_id", "key"))
+                    new = _matrix(part.column("vector").take(pa.array(mine)))
+                    if now != turn:
+                        complete = complete or turn is not None
+                        turn, ids, rows, keys = now, new_ids[:0], new[:0], new_keys[:0]
+                    every, held, keys = np.concatenate([ids, new_ids]), np.concatenate([rows, new]), np.concatenate([keys, new_keys])
+                    missed = np.full(len(new), math.log(MISSED)) if complete else _chance_missed(new_keys, keys[0]) if len(ids) else np.zeros(len(new))
+                    yield _output(new_ids, [None] * len(new), missed)
+                    close = held @ new.T >= COSINE
+                    close[len(ids) + np.arange(len(new)), np.arange(len(new))] = False
+                    # Of the links in a window only those that join what is not joined yet are passed on.
+                    links, seen = [], np.arange(len(every))
+                    for at in np.flatnonzero(close.any(axis=0)):
+                        near = np.flatnonzero(close[:, at])
+                        near = near[np.unique(seen[near], return_index=True)[1]]
+                        own = seen[len(ids) + at]
+                        for other in near[seen[near] != own]:
+                            links.append((every[len(ids) + at], every[other]))
+                            seen[seen == seen[other]] = own
+                    if links:
+                        yield _output(*zip(*links), [None] * len(links))
+                    complete = complete and len(every) <= window
+                    ids, rows, keys = every[-window:], held[-window:], keys[-window:]
+
+    return sweep
 
 
 def _count(table: pa.Table) -> pa.Table:
@@ -104,7 +136,32 @@ def _count(table: pa.Table) -> pa.Table:
     return pa.table({"vec_id": pa.array(np.concatenate(ids), pa.int64()), "links": pa.array(np.concatenate(links), pa.int64())})
 
 
-def near_vectors(embeddings: DataFrame) -> DataFrame:
+def _links_found(vectors: DataFrame, window: int) -> DataFrame:
+    """Links that join what is close among distinct vectors of one length.
+
+    Passes are repeated for the vectors whose chance of a missed link is above MISSED, until there
+    are none or until a round joins nothing new, as among vectors that are all close to each other.
+    Each round has as many passes as all before it, so that a round without news says much.
+    """
+    rest, first, results, joined = vectors, 0, [], None
+    while True:
+        passes = max(passes_needed(rest.count(), window), first)
+        keyed = rest.mapInArrow(_keys(first, passes), "turn int, key long, vec_id long, vector array<double>")
+        ordered = staged(keyed, "projections").repartitionByRange("turn", "key", "vec_id").sortWithinPartitions("turn", "key", "vec_id")
+        results.append(staged(ordered.mapInArrow(_sweep(window), "a long, b long, missed double"), "sweeps"))
+        found = reduce(DataFrame.union, results)
+        links = found.where("b is not null").select("a", "b")
+        chances = found.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("missed").alias("missed"))
+        crowded = staged(chances.where(F.col("missed") > math.log(MISSED) + 1e-9).select("vec_id"), "crowded-vectors")
+        if crowded.isEmpty():
+            return links
+        before, joined = joined, components(links).count()  # each link between two components adds one
+        if joined == before:
+            return links
+        rest, first = vectors.join(crowded, "vec_id", "left_semi"), first + passes
+
+
+def near_vectors(embeddings: DataFrame, window: int = WINDOW) -> DataFrame:
     """Links and component of every vector.
 
     Reads ``vec_id`` and ``embedding``, other columns are ignored. Two vectors
@@ -113,7 +170,8 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
     ``vec_id`` reachable) and ``kept`` (whether that is the vector itself).
     Vectors that are NULL, empty or zero or hold NULL or non-finite components
     link with nothing, nor do vectors of different lengths. Equal vectors are
-    compared once and counted by their number.
+    compared once and counted by their number. ``window`` is how many vectors
+    each is compared with in a pass; with fewer, there are more passes.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
@@ -121,15 +179,10 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
     groups = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     unique = staged(groups.select("vec_id", "copies", "vector"), "distinct-vectors")
 
-    links = None
-    for width, count in unique.groupBy(F.size("vector")).count().collect():
-        alike = unique.where(F.size("vector") == width).select("vec_id", "vector")
-        keyed = alike.mapInArrow(_keys(passes_needed(count)), "turn int, key long, vec_id long, vector array<double>")
-        found = staged(keyed, "projections").repartitionByRange("turn", "key", "vec_id").sortWithinPartitions("turn", "key", "vec_id")
-        found = found.mapInArrow(_sweep, "a long, b long")
-        links = found if links is None else links.union(found)
-    spark = embeddings.sparkSession
-    found = components(links if links is not None else spark.createDataFrame([], "a long, b long"))
+    links = embeddings.sparkSession.createDataFrame([], "a long, b long")
+    for (width,) in unique.select(F.size("vector")).distinct().collect():
+        links = links.union(_links_found(unique.where(F.size("vector") == width).select("vec_id", "vector"), window))
+    found = components(links)
     found = staged(found.union(found.select("component", "component").distinct()), "vector-components")
 
     members = unique.join(found.withColumnRenamed("id", "vec_id"), "vec_id")

@@ -182,6 +182,24 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
 
 
+def test_near_vectors_in_a_crowded_direction(spark):
+    # A third of the vectors point much the same way, and far more of them than a window holds.
+    rng = np.random.default_rng(8)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1)[:, None]
+    crowd = unit(0.35 * unit(rng.standard_normal((1000, 32))) + unit(rng.standard_normal((1, 32))))
+    base = np.concatenate([crowd, unit(rng.standard_normal((2000, 32)))])
+    side = rng.standard_normal(base.shape)
+    side = unit(side - (side * base).sum(axis=1)[:, None] * base)
+    near = 0.952 * base + math.sqrt(1 - 0.952**2) * side
+    rows = np.concatenate([base, near])
+    close = unit(rows) @ unit(rows).T >= 0.95
+    data = [(i, row.tolist()) for i, row in enumerate(rows)]
+    got = {r["vec_id"]: r for r in near_vectors.near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>"), window=64).collect()}
+    found = sum(got[i]["component_id"] == got[i + len(base)]["component_id"] for i in range(len(base)))
+    assert found >= 0.999 * len(base)
+    assert sum(r["n_links"] for r in got.values()) >= 0.999 * (close.sum() - len(rows))
+
+
 def test_archives_round_trip(spark):
     page = "<p>é\r\n\r\nWARC/1.1</p>"
     data = [(1, "http://www.b.org:80/x#y", page, "z"), (2, None, None, "z"), (3, "https://a.b.org/", page, "z"), (4, "b.org", "", "z"), (5, "http://b.org/x", page * 90_000, "z"), (6, "http://b.org/a\nb", page, "z")]
@@ -204,7 +222,8 @@ def test_merge_runs():
         assert list(web_archive.merge_runs([iter(r) for r in runs])) == sorted(sum(runs, []))
 
 
-def test_repeats_equal_brute_force(spark, rows, empty):
+@pytest.mark.parametrize("common", [repeated_passages.COMMON, 5, 0])
+def test_repeats_equal_brute_force(spark, rows, empty, common):
     rng = random.Random(2)
     source = made_up(rng, 300)
     cut = lambda: source[(a := rng.randint(0, 1500)) : a + rng.choice([40, 99, 100, 101, 250])]
@@ -219,7 +238,7 @@ def test_repeats_equal_brute_force(spark, rows, empty):
                 gone[at : at + 100] = True
             seen.add(window)
         expected[i] = (np.frombuffer(raw, dtype=np.uint8)[~gone].tobytes(), len(raw))
-    got = repeated_passages.without_repeats(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    got = repeated_passages.without_repeats(spark.createDataFrame(data, "doc_id long, text string"), common).collect()
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"]) for r in got} == expected
     assert repeated_passages.without_repeats(empty).collect() == []
 
