@@ -80,12 +80,13 @@ def _sweep(window: int) -> object:
     """Links that hold together what is close within each window of the sorted rows.
 
     For every vector there is also a row without ``b``, with the chance that this pass missed a link
-    to an earlier one (``missed``, a logarithm). Where a partition begins, the rows before it are unknown.
+    of it (``missed``, a logarithm), judged by the rows before it or, where a pass begins, by those after.
+    Where a partition begins within a pass, the rows before are unknown and the pass counts for nothing.
     """
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn, ids, rows, keys = None, np.zeros(0, dtype=np.int64), None, np.zeros(0, dtype=np.int64)
-        complete = TaskContext.get().partitionId() == 0  # whether the window reaches back to the first row of the pass
+        begins = TaskContext.get().partitionId() == 0  # whether the next new pass is seen from its first row on
         for whole in batches:
             for low in range(0, len(whole), window):
                 part = whole.slice(low, window)
@@ -95,10 +96,10 @@ def _sweep(window: int) -> object:
                     new_ids, new_keys = (part.column(c).to_numpy()[mine] for c in ("vec_id", "key"))
                     new = _matrix(part.column("vector").take(pa.array(mine)))
                     if now != turn:
-                        complete = complete or turn is not None
+                        begins = begins or turn is not None
                         turn, ids, rows, keys = now, new_ids[:0], new[:0], new_keys[:0]
                     every, held, keys = np.concatenate([ids, new_ids]), np.concatenate([rows, new]), np.concatenate([keys, new_keys])
-                    missed = np.full(len(new), math.log(MISSED)) if complete else _chance_missed(new_keys, keys[0]) if len(ids) else np.zeros(len(new))
+                    missed = _chance_missed(new_keys, keys[0] if len(ids) else keys[-1]) if len(ids) or begins else np.zeros(len(new))
                     yield _output(new_ids, [None] * len(new), missed)
                     close = held @ new.T >= COSINE
                     close[len(ids) + np.arange(len(new)), np.arange(len(new))] = False
@@ -113,7 +114,6 @@ def _sweep(window: int) -> object:
                             seen[seen == seen[other]] = own
                     if links:
                         yield _output(*zip(*links), [None] * len(links))
-                    complete = complete and len(every) <= window
                     ids, rows, keys = every[-window:], held[-window:], keys[-window:]
 
     return sweep
