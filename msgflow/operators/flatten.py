@@ -316,3 +316,13 @@ def rejected(parsed: DataFrame, value: str = "value") -> DataFrame:
     cols = [c for c in parsed.columns if c not in (MESSAGE, TEXT, STATUS)]
     out = [F.col(TEXT).alias(c) if c == value else F.col(c) for c in cols]
     return parsed.where(F.col(STATUS).isin(MALFORMED, UNUSABLE)).select(*out)
+
+
+def slim(parsed: DataFrame, value: str = "value") -> DataFrame:
+    """Classified records with only what :func:`unnest` and :func:`rejected` read of them, for storing.
+
+    Accepted records keep their message and rejected ones their text; the payload itself is left out.
+    """
+    accepted, left_out = F.col(STATUS) == OK, F.col(STATUS).isin(MALFORMED, UNUSABLE)
+    kept = {value: F.lit(None).cast("string"), TEXT: F.when(left_out, F.col(TEXT)), MESSAGE: F.when(accepted, F.col(MESSAGE))}
+    return parsed.select(*[kept[c].alias(c) if c in kept else F.col(c) for c in parsed.columns])

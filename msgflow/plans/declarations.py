@@ -25,6 +25,7 @@ from msgflow.operators.flatten import (
     quarantine,
     rejected,
     route_messages,
+    slim,
     unnest,
 )
 from msgflow.operators.layout import Layout, Leaf
@@ -387,7 +388,7 @@ def validation_job(
     outputs = BatchOutputs(f"{root}/out")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch, DECLARATION_UNITS, DECLARATION_ROUTE).persist()
+        parsed = slim(parse_messages(batch, DECLARATION_UNITS, DECLARATION_ROUTE)).persist()
         try:
             units = unnest(parsed.where(F.col(STATUS) == OK), DECLARATION_UNITS)
             checked = checks.validate_declarations(

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgflow.operators.flatten import OK, STATUS, parse_messages, rejected, unnest
+from msgflow.operators.flatten import OK, STATUS, parse_messages, rejected, slim, unnest
 from msgflow.operators.layout import Layout
 from msgflow.sources.topics import RECORD_COLUMNS
 from msgflow.streaming.runner import BatchOutputs, StreamJob, start_batches
@@ -26,7 +26,7 @@ def flatten_job(stream: DataFrame, layout: Layout, root: str) -> StreamJob:
     outputs = BatchOutputs(f"{root}/out")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch, layout).persist()
+        parsed = slim(parse_messages(batch, layout)).persist()
         try:
             outputs.write("rows", unnest(parsed.where(F.col(STATUS) == OK), layout), batch_id)
             outputs.write("quarantine", rejected(parsed).select(*RECORD_COLUMNS), batch_id)

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from msgflow.plans import declarations, messages, receipts, tracking
 from msgflow.session import new_run_dir
@@ -198,3 +199,16 @@ def test_batch_outputs_read_one_committed_attempt(spark, run_dir):
     replay.commit(1)
     got = again.read(spark, "out")
     assert sorted((r["batch_id"], r["x"]) for r in got.collect()) == [(0, 0), (0, 1), (0, 2), (1, 0)]
+
+
+@pytest.mark.parametrize("name", ["declaration_stream_quarantine"])
+def test_batches_hold_accepted_messages_without_their_text(spark, data_root, monkeypatch, name):
+    held, persist = [], DataFrame.persist
+
+    def watched(batch, *args):
+        held.append(tuple(batch.where("_status = 'ok'").selectExpr("count(_msg) > 0", "count(_text)", "count(value)").first()))
+        return persist(batch, *args)
+
+    monkeypatch.setattr(DataFrame, "persist", watched)
+    getattr(declarations, name)(spark, f"{data_root}/sf0.001").count()
+    assert held == [(True, 0, 0)]
