@@ -201,7 +201,7 @@ def test_batch_outputs_read_one_committed_attempt(spark, run_dir):
     assert sorted((r["batch_id"], r["x"]) for r in got.collect()) == [(0, 0), (0, 1), (0, 2), (1, 0)]
 
 
-@pytest.mark.parametrize("name", ["declaration_stream_quarantine", "publish_certificate_checks", "publish_validations"])
+@pytest.mark.parametrize("name", ["declaration_stream_quarantine", "publish_certificate_checks", "publish_validations", "validate_declarations_stream"])
 def test_batches_hold_accepted_messages_without_their_text(spark, data_root, monkeypatch, name):
     held, persist = [], DataFrame.persist
 
