@@ -9,6 +9,7 @@ from msgflow.operators.layouts import PORT_BILLS
 from msgflow.operators.relational import attach_counts, own_shuffle
 from msgflow.plans.declarations import CERTIFICATES, flatten_declarations
 from msgflow.plans.voyages import declared
+from msgflow.session import new_run_dir
 from msgflow.sources.tables import Catalog
 
 BILLS = "bl_status"
@@ -60,21 +61,32 @@ def _clues(text: Column) -> Column:
     return F.array_distinct(F.concat(F.coalesce(short, none), F.coalesce(ends, none)))
 
 
+def _alike(wanted: DataFrame, offered: DataFrame, same: str, other: str) -> DataFrame:
+    """Pairs that agree in ``same`` and differ by one character at most in ``other``.
+
+    Rows whose ``same`` the other table lacks are left out before the clues of the rest are shuffled.
+    """
+
+    def clued(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+        shared = rows.join(others.select(same).distinct(), same, "left_semi")
+        return shared.select(F.struct("container", "certificate").alias(name), F.explode(_clues(F.col(other))).alias(f"{name}_clue"))
+
+    left, right = clued(wanted, offered, "wanted"), clued(offered, wanted, "offered")
+    keys = [[F.col(f"{name}.{same}"), F.col(f"{name}_clue")] for name in ("wanted", "offered")]
+    met = left.join(right, (keys[0][0] == keys[1][0]) & (keys[0][1] == keys[1][1]) & own_shuffle(same, *keys))
+    # With a threshold, texts further apart give -1 at once.
+    mistakes = F.levenshtein(f"wanted.{other}", f"offered.{other}", 1)
+    return met.select("wanted", "offered", mistakes.alias("mistakes")).where("mistakes >= 0")
+
+
 def near_numbers(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """Pairs of numbers that differ by one character at most.
 
     Both tables have ``container`` and ``certificate`` in their plain form, each pair once. Returns
-    both pairs and ``mistakes``. Only rows that share a clue meet, so the work follows the number of
-    near spellings, not that of all pairs.
+    both pairs and ``mistakes``. One of the two numbers always agrees, and only rows that share it and
+    a clue of the other one meet, so the work follows the number of near spellings, not that of all pairs.
     """
-    clues = F.explode(_clues(F.concat("container", F.lit("\n"), "certificate"))).alias("clue")
-    left = wanted.select(F.struct("container", "certificate").alias("wanted"), clues)
-    right = offered.select(F.struct("container", "certificate").alias("offered"), clues.alias("other"))
-    met = left.join(right, (F.col("clue") == F.col("other")) & own_shuffle("clues", [F.col("clue")], [F.col("other")]))
-    # With a threshold, texts further apart give -1 at once.
-    container, certificate = (F.levenshtein(f"wanted.{c}", f"offered.{c}", 1) for c in ("container", "certificate"))
-    near = met.where((container >= 0) & (certificate >= 0) & (container + certificate <= 1))
-    return near.select("wanted", "offered", (container + certificate).alias("mistakes")).distinct()
+    return _alike(wanted, offered, "container", "certificate").union(_alike(wanted, offered, "certificate", "container")).distinct()
 
 
 def suggest_certificates(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
@@ -87,7 +99,10 @@ def suggest_certificates(spark: SparkSession, folder: str, catalog: Catalog | No
     certificates = (catalog or Catalog(spark, folder)).table(CERTIFICATES).select(*OFFERED).where("CTNR_NO IS NOT NULL AND CTNR_PACKING_CERT_NO IS NOT NULL").distinct()
     same = (F.col("ctnNo") == F.col("CTNR_NO")) & (F.col("CertCtnrztnNo") == F.col("CTNR_PACKING_CERT_NO"))
     plain = lambda rows, columns, name: rows.withColumn(name, F.struct(*[_plain(c).alias(n) for c, n in zip(columns, ("container", "certificate"))]))
-    wanted = plain(units.join(certificates, same, "left_anti"), WRITTEN, "wanted")
+    # Stored, since the search reads the units several times and would parse all messages for each.
+    staged = f"{new_run_dir(spark, 'uncertified_units')}/units"
+    plain(units.join(certificates, same, "left_anti"), WRITTEN, "wanted").write.parquet(staged)
+    wanted = spark.read.parquet(staged)
     offered = plain(certificates, OFFERED, "offered")
     near = near_numbers(wanted.select("wanted.*").distinct(), offered.select("offered.*").distinct())
     return wanted.join(near, "wanted").join(offered, "offered").select("billNo", *WRITTEN, "CTNR_PACKING_CERT_NO", "CTNR_NO", "mistakes")

@@ -3,6 +3,7 @@
 import random
 from decimal import Decimal
 
+from msgflow.plans import corrections
 from msgflow.plans.corrections import near_numbers
 from msgflow.plans.voyages import decisions_around, unit_changes
 
@@ -62,3 +63,8 @@ def test_near_spellings(spark):
     found = near_numbers(table, table).collect()
     expected = {(a, b, distance(a[0], b[0]) + distance(a[1], b[1])) for a in numbers for b in numbers}
     assert sorted((tuple(r.wanted), tuple(r.offered), r.mistakes) for r in found) == sorted(e for e in expected if e[2] <= 1)
+
+
+def test_search_for_certificates_parses_messages_once(spark, sf001):
+    plan = corrections.suggest_certificates(spark, sf001)._jdf.queryExecution().toString()
+    assert "from_json" not in plan and "LeftSemi" in plan
