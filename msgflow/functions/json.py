@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 # A bare number with more digits, or a larger exponent, than a double surely keeps.
 LONG_NUMBER = r"-?(?:[0-9.]{17,}+|[0-9.]++[eE][+-]?[0-9]{3,})"
-HAS_LONG_NUMBER = rf"[:,\[]\s*{LONG_NUMBER}"
+# The look at the next character passes over strings quickly.
+HAS_LONG_NUMBER = rf"[:,\[](?=[\s0-9.-])\s*{LONG_NUMBER}"
 # All that may stand between two such numbers: punctuation, whole strings, other numbers.
 _BETWEEN = rf'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-(?![0-9])|(?!{LONG_NUMBER})-?[0-9][0-9.eE+-]*+)*+'
 

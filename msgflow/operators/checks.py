@@ -22,7 +22,6 @@ from msgflow.operators.relational import (
     expand_flag,
     flag,
     latest_per_key,
-    lookup,
     lookup_value,
     rank_by_recency,
     reduce_and,
@@ -141,8 +140,9 @@ def validate_declarations(
     receipt is an approval). Columns of ``units`` beyond the 22 unit columns
     are carried to the end.
 
-    Each lookup shuffles the units by its keys; the repetitions of all lookups
-    are replayed in one final step. With ``narrow`` (for micro-batches) each
+    Each lookup shuffles the units by its keys. Receipts get the decisions on their
+    declarations before they are looked up, so that the wide rows of the units move once for both. The
+    repetitions of all lookups are replayed in one final step. With ``narrow`` (for micro-batches) each
     reference table is first cut down to the keys the units can match.
     """
     extra = [c for c in units.columns if c not in UNIT_COLUMNS]
@@ -156,15 +156,13 @@ def validate_declarations(
     counted = attach_flag_counts(counted, UNIT_KEYS, schedule, SCHEDULE_KEYS, clearance_passed(), "clear", unit_keys)
     counted = counted.drop(*unit_keys)
     by_number = narrowed(receipts, ["AA_RCP_NO"], units, ["vesselDeclarationPreNo"]) if narrow else receipts
-    # Repeated receipt rows are kept as a count and replayed with the flags
-    # at the end, so the approval lookup shuffles each unit row once.
-    resolved = lookup(
-        counted, ["vesselDeclarationPreNo"], by_number, ["AA_RCP_NO"], {"ORG_MSG_NO": "ORG_MSG_NO"}, "rcpt", replay=False
-    )
     # Narrowed by declaration number, not receipt number, so that the newest
     # decided receipt is chosen among all receipts of that declaration.
     by_declaration = narrowed(receipts, ["ORG_MSG_NO"], by_number, ["ORG_MSG_NO"]) if narrow else receipts
-    approved = attach_counts(resolved, ["ORG_MSG_NO"], latest_decision_counts(by_declaration), "appr")
+    # Repeated receipt rows are kept as a count and replayed with the flags at the end.
+    numbers = by_number.where(F.col("AA_RCP_NO").isNotNull()).groupBy(F.col("AA_RCP_NO").alias("rcpt_r0"), "ORG_MSG_NO").agg(F.count(F.lit(1)).alias("rcpt_c"))
+    decided = attach_counts(numbers, ["ORG_MSG_NO"], latest_decision_counts(by_declaration), "appr")
+    approved = attach_counts(counted, ["vesselDeclarationPreNo"], decided, "rcpt").withColumn("rcpt_c", F.coalesce("rcpt_c", F.lit(1)))
     out = expand_flag(expand_flag(expand_flag(approved, "cert", "res_1"), "clear", "res_2"), "appr", "res_3")
     return replay_copies(out, "rcpt").select(*UNIT_COLUMNS, *CHECK_COLUMNS, *extra)
 

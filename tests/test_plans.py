@@ -117,3 +117,14 @@ def test_hot_lookup_key_is_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_decisions_join_receipts_before_the_units(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joins = [line for line in plan_of(declarations.validate_declarations(spark, sf001)).splitlines() if "SortMergeJoin" in line]
+        assert "rcpt_k0" in joins[0]  # the last join that the units pass
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
