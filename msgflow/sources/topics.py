@@ -31,6 +31,9 @@ RECORD_SCHEMA = T.StructType(
 # What is kept of a record that is set aside, the payload as text.
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
+# The columns of Spark's source of whole files.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 Offsets = Mapping[int, int] | str | None
 
 
@@ -57,9 +60,13 @@ class Topic:
         return cls(format, path, {})
 
     @classmethod
-    def documents(cls, path: str) -> Topic:
-        """A message per file, such as a JSON document that spans many lines."""
-        return cls("text", path, {"wholetext": "true"})
+    def documents(cls, path: str, compressed: bool = True) -> Topic:
+        """A message per file, such as a JSON document that spans many lines.
+
+        Files whose names end in ``.gz`` and the like are unpacked. If there are none,
+        ``compressed=False`` reads very many small files several times faster.
+        """
+        return cls("text", path, {"wholetext": "true"}) if compressed else cls("binaryFile", path)
 
     @classmethod
     def lines(cls, path: str) -> Topic:
@@ -76,7 +83,7 @@ class Topic:
 
     @property
     def is_text(self) -> bool:
-        return self.format == "text"
+        return self.format in ("text", "binaryFile")
 
     def stream_path(self) -> str:
         """Path for the file stream source, which needs a folder or a glob."""
@@ -171,7 +178,7 @@ def text_records(texts: DataFrame) -> DataFrame:
     """
     return texts.select(
         F.lit(None).cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
+        F.col("content" if "content" in texts.columns else "value").cast("binary").alias("value"),
         F.col("_metadata.file_path").alias("topic"),
         F.lit(0).alias("partition"),
         F.col("_metadata.file_block_start").alias("offset"),
@@ -226,6 +233,8 @@ def stream_topic(
     reader = spark.readStream.format(topic.format).options(**topic.options)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    if topic.format == "binaryFile":
+        reader = reader.schema(FILE_SCHEMA)
     if topic.is_text:
         return text_records(reader.load(topic.stream_path()))
     return reader.schema(RECORD_SCHEMA).load(topic.stream_path())

@@ -28,6 +28,20 @@ def test_documents_and_lines(spark, tmp_path):
     assert as_multiset(rows(streamed)) == as_multiset(rows(found))
 
 
+def test_documents_that_are_not_compressed(spark, tmp_path):
+    # Made-up receipts: one over several lines, one cut off, one empty file, one that is not UTF-8.
+    message = receipt()
+    message = message if isinstance(message, str) else json.dumps(message)
+    (tmp_path / "a.json").write_text(json.dumps(json.loads(message), indent=2))
+    (tmp_path / "bad.json").write_text(message[:40] + "\n")
+    (tmp_path / "empty.json").write_text("")
+    (tmp_path / "bytes.json").write_bytes(b"\xff\xfe{")
+    any_files, plain = (Catalog(spark, topics={"receipt_msgs": Topic.documents(f"{tmp_path}/*.json", **how)}) for how in ({}, {"compressed": False}))
+    for job in (receipts.flatten_receipts, receipts.quarantine_bad_receipts, receipts.flatten_receipts_stream):
+        found = rows(job(spark, "", catalog=plain))
+        assert as_multiset(found) == as_multiset(rows(job(spark, "", catalog=any_files))) and found
+
+
 def test_clustered_tables_give_the_same_checks(spark, data_root, run_dir):
     for name in ("sf0.001", "odd"):
         folder = f"{data_root}/{name}"
