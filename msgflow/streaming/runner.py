@@ -33,8 +33,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from msgflow.sources.topics import spread
-
 DEFAULT_TRIGGER = "5 seconds"
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
@@ -102,18 +100,19 @@ def start_batches(
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
-    min_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``process(batch, batch_id)`` for every micro-batch.
 
-    A batch read from few input splits is first spread over at least
-    ``min_partitions`` tasks (default: the cluster's parallelism), so that
-    parsing a large batch is not left to one task.
+    The records are first dealt evenly into partitions of the advised size, so
+    that a larger batch makes more tasks and not larger ones, however few
+    files, row groups or topic partitions it is read from.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        wanted = min_partitions or batch.sparkSession.sparkContext.defaultParallelism
-        process(spread(batch, wanted), batch_id)
+        # Batches have a session of their own. Without this setting, a stored batch is always cut into as many
+        # partitions as a shuffle has.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        process(batch.hint("rebalance"), batch_id)
 
     return (
         df.writeStream.foreachBatch(run)

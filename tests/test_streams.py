@@ -1,7 +1,9 @@
 """Streams give the batch result, and a restart neither loses nor repeats rows."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from msgflow.plans import declarations, messages, receipts, tracking
@@ -212,3 +214,26 @@ def test_batches_hold_accepted_messages_without_their_text(spark, data_root, mon
     monkeypatch.setattr(DataFrame, "persist", watched)
     getattr(declarations, name)(spark, f"{data_root}/sf0.001").count()
     assert held == [(True, 0, 0)]
+
+
+@pytest.mark.parametrize("name", ["validate_declarations_stream"])
+def test_no_task_holds_most_of_a_batch(spark, sf001, tmp_path, monkeypatch, name):
+    # One file holds nearly all records; there are as many input splits as cores.
+    table = pq.read_table(f"{sf001}/declaration_msgs.parquet")
+    for i in range(16):
+        pq.write_table(table.slice(i, 1) if i else pa.concat_tables([table.slice(0, 1), table.slice(16)]), f"{tmp_path}/part-{i}.parquet")
+    held, persist = [], DataFrame.persist
+
+    def watched(batch, *args):
+        stored = persist(batch, *args)
+        held.extend(r["count"] for r in stored.groupBy(F.spark_partition_id()).count().collect())
+        return stored
+
+    monkeypatch.setattr(DataFrame, "persist", watched)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+    try:
+        catalog = Catalog(spark, sf001, topics={"declaration_msgs": Topic.files(str(tmp_path))})
+        getattr(declarations, name)(spark, sf001, catalog=catalog)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert sum(held) == table.num_rows and max(held) < table.num_rows / 2
