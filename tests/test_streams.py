@@ -216,7 +216,7 @@ def test_batches_hold_accepted_messages_without_their_text(spark, data_root, mon
     assert held == [(True, 0, 0)]
 
 
-@pytest.mark.parametrize("name", ["validate_declarations_stream"])
+@pytest.mark.parametrize("name", ["validate_declarations_stream", "publish_validations"])
 def test_no_task_holds_most_of_a_batch(spark, sf001, tmp_path, monkeypatch, name):
     # One file holds nearly all records; there are as many input splits as cores.
     table = pq.read_table(f"{sf001}/declaration_msgs.parquet")
