@@ -8,6 +8,7 @@ both; only the :class:`Topic` changes.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -34,6 +35,9 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 # The columns of Spark's source of whole files.
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+# Opening a document takes about as long as parsing so much of one.
+OPENING_COST = "32k"
+
 Offsets = Mapping[int, int] | str | None
 
 
@@ -85,6 +89,10 @@ class Topic:
     def is_text(self) -> bool:
         return self.format in ("text", "binaryFile")
 
+    @property
+    def is_documents(self) -> bool:
+        return self.format == "binaryFile" or self.is_text and "wholetext" in self.options
+
     def stream_path(self) -> str:
         """Path for the file stream source, which needs a folder or a glob."""
         path = self.path or ""
@@ -161,14 +169,37 @@ def scan_topic(
         if opts is None:
             return spark.createDataFrame([], RECORD_SCHEMA)
         return spark.read.format("kafka").options(**opts).load()
-    records = spark.read.format(topic.format).options(**topic.options).load(topic.path)
-    if topic.is_text:
-        records = text_records(records)
+    if topic.is_documents:
+        records = _scan_documents(spark, topic)
+    else:
+        records = spark.read.format(topic.format).options(**topic.options).load(topic.path)
+        if topic.is_text:
+            records = text_records(records)
     cond = _offset_range(starting, ending)
     records = records if cond is None else records.where(cond)
     return spread(records, wanted)
 
 
+def _scan_documents(spark: SparkSession, topic: Topic) -> DataFrame:
+    """Records of documents, with many small files in each task.
+
+    Spark fills its tasks as if opening a file took as long as reading 4 MB, so very
+    many small files make nearly as many tasks. The session in which files are opened
+    sets that cost. It is a session of its own here, and the caller's settings stay as they are.
+    """
+    opener = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            opener.conf.set(key, value)
+    opener.conf.set("spark.sql.files.openCostInBytes", OPENING_COST)
+    view = f"documents_{uuid.uuid4().hex}"
+    text_records(opener.read.format(topic.format).options(**topic.options).load(topic.path)).createGlobalTempView(view)
+    try:
+        return spark.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def text_records(texts: DataFrame) -> DataFrame:
     """Texts read from files as topic records.
 

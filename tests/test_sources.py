@@ -2,9 +2,11 @@
 
 import json
 
+import pytest
+
 from msgflow.plans import declarations, receipts
 from msgflow.sources.tables import Catalog, ClusteredTable, write_clustered
-from msgflow.sources.topics import Topic
+from msgflow.sources.topics import Topic, scan_topic
 from tests.brute import as_multiset
 from tests.test_edge_cases import receipt
 from tests.test_streams import rows
@@ -42,6 +44,25 @@ def test_documents_that_are_not_compressed(spark, tmp_path):
         assert as_multiset(found) == as_multiset(rows(job(spark, "", catalog=any_files))) and found
 
 
+@pytest.mark.parametrize("compressed", [True, False])
+def test_a_task_reads_many_small_documents(spark, tmp_path, compressed):
+    for i in range(400):
+        (tmp_path / f"{i}.json").write_text(f'{{"n": {i}}}')
+    changed = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "4m"}
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        found = scan_topic(spark, Topic.documents(str(tmp_path), compressed=compressed))
+        assert found.rdd.getNumPartitions() <= 8
+        assert {bytes(r["value"]) for r in found.collect()} == {f'{{"n": {i}}}'.encode() for i in range(400)}
+        assert {key: spark.conf.get(key) for key in changed} == changed
+        assert not [t for t in spark.catalog.listTables("global_temp") if t.name.startswith("documents_")]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_clustered_tables_give_the_same_checks(spark, data_root, run_dir):
     for name in ("sf0.001", "odd"):
         folder = f"{data_root}/{name}"
